@@ -36,16 +36,15 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     slots = local_table(df.sparkSession, rows, ddl)
 
     inputs, outputs = ([f"{kind}{at}" for at in range(len(edges))] for kind in ("value", "bucket"))
-    # `Bucketizer` wants NaN for missing values, and sends them to a bucket that no bin refers to.
-    values = df.selectExpr(
-        *(f"ifnull({as_number(name)}, double('NaN')) AS {own}" for name, own in zip(edges, inputs))
-    )
+    # `Bucketizer` wants NaN for missing values, which it sends to a bucket that no bin refers to.
+    # It also orders -0.0 below 0.0, and adding zero removes that sign.
+    values = df.selectExpr(*(f"ifnull({as_number(c)} + 0, double('NaN'))" for c in edges))
     bucketed = Bucketizer(
         splitsArray=[[-math.inf, *own] for own in splits],
         inputCols=inputs,
         outputCols=outputs,
         handleInvalid="keep",
-    ).transform(values)
+    ).transform(values.toDF(*inputs))
     buckets = F.array(*outputs).cast("array<int>")
     counts = (
         bucketed.select(F.posexplode(buckets).alias("position", "bucket"))
