@@ -9,6 +9,10 @@ class MissingInputError(RiskloomError, FileNotFoundError):
     """A file, table, column or saved stage that a job needs is not there."""
 
 
+class OccupiedOutputError(RiskloomError):
+    """Writing an output would destroy the job's own input, or files that no job wrote."""
+
+
 class NothingToFitError(RiskloomError):
     """The loans lack an outcome class, or no feature is strong enough to build a model on."""
 

@@ -1,4 +1,7 @@
-"""Aggregates that most reports share. Counts are 0 rather than null over no rows."""
+"""Aggregates that most reports share. Counts are 0 rather than null over no rows.
+
+Where a `weight` column is named, each row stands for that many loans.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,20 +10,28 @@ from riskloom import policy
 from riskloom.functions.sqltext import quoted
 
 
-def class_counts(label: str = policy.LABEL) -> list[Column]:
+def count_loans(condition: Column, weight: str | None = None) -> Column:
+    """The number of loans that meet the condition."""
+    if weight is None:
+        return F.count_if(condition)
+    return F.zeroifnull(F.sum(F.when(condition, F.col(weight))))
+
+
+def class_counts(label: str = policy.LABEL, weight: str | None = None) -> list[Column]:
     """The columns `goods` and `bads`."""
-    return [_count_class(label, 0).alias("goods"), _count_class(label, 1).alias("bads")]
+    goods, bads = (count_loans(_is_class(label, value), weight) for value in (0, 1))
+    return [goods.alias("goods"), bads.alias("bads")]
 
 
 def loans_and_defaults(label: str = policy.LABEL) -> list[Column]:
     """The columns `loans` and `defaults`."""
-    return [F.count("*").alias("loans"), _count_class(label, 1).alias("defaults")]
+    return [F.count("*").alias("loans"), count_loans(_is_class(label, 1)).alias("defaults")]
 
 
 def approved_count(cutoff: int = policy.APPROVAL_CUTOFF) -> Column:
     """The column `approved`: loans whose score reaches the cutoff."""
-    return F.count_if(F.col("credit_score") >= cutoff).alias("approved")
+    return count_loans(F.col("credit_score") >= cutoff).alias("approved")
 
 
-def _count_class(label: str, value: int) -> Column:
-    return F.expr(f"count_if({quoted(label)} = {value})")
+def _is_class(label: str, value: int) -> Column:
+    return F.expr(f"{quoted(label)} = {value}")

@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 ISSUE_MONTH = r"(?i)\A(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}\z"
 
+# The spellings of "missing" that spreadsheets and data frame libraries write.
+NULL_TOKENS = (
+    *("", "n/a", "N/A", "NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+
+def unless_missing(text: Column) -> Column:
+    """The text, or null if it is one of the `NULL_TOKENS`."""
+    return F.when(~text.isin(*NULL_TOKENS), text)
+
 
 def decimal_text(text: Column) -> Column:
     """The text if it is a plain decimal number, else null."""

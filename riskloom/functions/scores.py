@@ -25,8 +25,9 @@ def raw_score(
     base_odds: float = policy.BASE_ODDS,
 ) -> Column:
     """Points that rise by a fixed step each time the odds of repayment double."""
-    p = clamp(nan_to_null(probability), PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
-    return base_score + points_to_double_odds * F.log2((1 / base_odds) * (1 - p) / p)
+    p = F.least(F.greatest(probability, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))
+    points = base_score + points_to_double_odds * F.log2((1 / base_odds) * (1 - p) / p)
+    return F.when(nan_to_null(probability).isNotNull(), points)
 
 
 def credit_score(raw: Column, raw_min: float | None, raw_max: float | None) -> Column:

@@ -91,7 +91,9 @@ class BinCounts:
         return FeatureBins(self.feature, self.cuts, self.woes)
 
 
-def bin_rows(spark: SparkSession, features: Iterable[BinCounts], missing: bool = False) -> DataFrame:
+def bin_rows(
+    spark: SparkSession, features: Iterable[BinCounts], missing: bool = False
+) -> DataFrame:
     """One row per bin, with null outer edges. With `missing`, missing values form bin 0."""
     rows = []
     for counts in features:

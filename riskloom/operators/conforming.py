@@ -38,10 +38,8 @@ def typed_loans(closed: DataFrame, *also: str) -> DataFrame:
 
     Numbers round half away from zero. What is absent, unreadable or too large becomes null.
     """
-    sources = _sources(closed)
-    typed = (
-        sources.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in LOAN_TABLE.items()
-    )
+    sources = dict.fromkeys(LOAN_TABLE, F.lit(None)) | _sources(closed)
+    typed = (sources[name].try_cast(kind).alias(name) for name, kind in LOAN_TABLE.items())
     return closed.select(*typed, *also)
 
 

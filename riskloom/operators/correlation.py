@@ -44,7 +44,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Constancy is judged by the extremes, since rounding can leave a constant a tiny variance.
     both_vary = "min(min_a) < max(max_a) AND min(min_b) < max(max_b)"
     measured = parts.groupBy("pair").agg(
-        F.expr("bigint(sum(n)) AS pairs"), F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation")
+        F.expr("bigint(sum(n)) AS pairs"),
+        F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
     )
 
     names = [(pair, a, b) for pair, (a, b) in enumerate(product(columns, repeat=2))]
@@ -78,13 +79,16 @@ def _task_moments(values: DataFrame) -> DataFrame:
         for batch in batches:
             x = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
             present = ~np.isnan(x)
-            for b, rows in enumerate(present):
-                shared = x if rows.all() else x[:, rows]
-                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(shared, axis=1, initial=np.inf))
-                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(shared, axis=1, initial=-np.inf))
+
+            # Extremes only have to show whether a column varies, so they are dropped once it has.
+            for a in np.flatnonzero((low >= high).any(axis=1)):
+                shared = np.where(present, x[a], np.nan)
+                low[a] = np.fmin(low[a], np.fmin.reduce(shared, axis=1, initial=np.inf))
+                high[a] = np.fmax(high[a], np.fmax.reduce(shared, axis=1, initial=-np.inf))
 
             # Centring on the batch's medians keeps the sums of squares from cancelling.
-            centre = np.array([[np.median(v[ok]) if ok.any() else 0.0] for v, ok in zip(x, present)])
+            medians = [np.median(own[ok]) if ok.any() else 0.0 for own, ok in zip(x, present)]
+            centre = np.array(medians)[:, None]
             centred, weights = np.where(present, x - centre, 0.0), present.astype(float)
             count, sums = weights @ weights.T, centred @ weights.T
             shift = sums / np.maximum(count, 1)

@@ -10,7 +10,7 @@ from riskloom import policy
 from riskloom.operators.cleaning import CleaningRules, fit_cleaning
 from riskloom.operators.features import engineer, fit_caps, source_columns
 from riskloom.operators.frames import require_columns
-from riskloom.operators.scorecard import Scorecard, fit_scorecard
+from riskloom.operators.scorecard import Scorecard, encoded_patterns, fit_scorecard
 from riskloom.operators.selection import fit_bins, keep_informative
 from riskloom.operators.woe import encode
 
@@ -53,5 +53,5 @@ def fit_credit_model(
     log.info("Kept features with their Information Value: %s", information_values)
 
     bins = [counts.encoding() for counts in kept]
-    scorecard = fit_scorecard(encode(features, bins), bins, label)
+    scorecard = fit_scorecard(encoded_patterns(encode(features, bins), bins, label), bins, label)
     return CreditModel(cleaning, caps, scorecard, information_values)

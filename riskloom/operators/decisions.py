@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.numbers import percent, ratio_or_zero, round_half_even
-from riskloom.functions.outcomes import approved_count, loans_and_defaults
+from riskloom.functions.outcomes import approved_count, count_loans, loans_and_defaults
 from riskloom.functions.scores import predicted_class
 from riskloom.operators.frames import local_table, report_total, zero_filled
 from riskloom.operators.ordering import running_totals
@@ -109,16 +109,20 @@ def cutoff_sweep(
 
 
 def confusion_counts(
-    scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.5, label: str = policy.LABEL
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    threshold: float = 0.5,
+    label: str = policy.LABEL,
+    weight: str | None = None,
 ) -> DataFrame:
     """Right and wrong predictions of 'bad' and of 'good', in one row per group."""
     says_bad = predicted_class(F.col("predicted_proba"), threshold) == 1
     is_bad = F.col(label) == 1
     return scored.groupBy(*by).agg(
-        F.count_if(says_bad & is_bad).alias("true_bad"),
-        F.count_if(says_bad & ~is_bad).alias("false_bad"),
-        F.count_if(~says_bad & ~is_bad).alias("true_good"),
-        F.count_if(~says_bad & is_bad).alias("false_good"),
+        count_loans(says_bad & is_bad, weight).alias("true_bad"),
+        count_loans(says_bad & ~is_bad, weight).alias("false_bad"),
+        count_loans(~says_bad & ~is_bad, weight).alias("true_good"),
+        count_loans(~says_bad & is_bad, weight).alias("false_good"),
     )
 
 

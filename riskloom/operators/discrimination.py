@@ -38,14 +38,16 @@ def class_curve(
     by: Sequence[str] = (),
     probability: str = "predicted_proba",
     label: str = policy.LABEL,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group and distinct probability `threshold`: goods and bads at it, up to it and in all."""
     counts = (
         scored.where(F.col(probability).isNotNull() & ~F.isnan(probability))
         .groupBy(*by, F.col(probability).cast("double").alias("threshold"))
-        .agg(*class_counts(label))
+        .agg(*class_counts(label, weight))
     )
-    return running_totals(counts, ["threshold"], ["goods", "bads"], by)
+    classes = ["goods", "bads"]
+    return running_totals(counts, ["threshold"], classes, by, previous=classes)
 
 
 def ranking_metrics(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -70,23 +72,21 @@ def roc_curve(curve: DataFrame, thin: bool = True) -> DataFrame:
 
     With `thin`, an inner point is left out if the step that follows it repeats the step before.
     """
+    origin = curve.selectExpr(
+        "0L", "0L", "double(NULL)", "try_divide(0, sum(goods))", "try_divide(0, sum(bads))"
+    )
     if thin:
-        lowest_or_turning = "NOT (goods <=> previous.goods AND bads <=> previous.bads)"
+        lowest_or_turning = "NOT (goods <=> previous_goods AND bads <=> previous_bads)"
         highest = "cum_goods = total_goods AND cum_bads = total_bads"
         curve = curve.where(f"{lowest_or_turning} OR {highest}")
-    point = """named_struct(
-        'false_positives', total_goods - cum_goods + goods,
-        'true_positives', total_bads - cum_bads + bads,
-        'threshold', threshold)"""
-    origin = "named_struct('false_positives', 0L, 'true_positives', 0L, 'threshold', double(NULL))"
-    points = f"inline(IF(previous IS NULL, array({point}, {origin}), array({point})))"
-    return curve.selectExpr(points, "total_goods", "total_bads").selectExpr(
-        "false_positives",
-        "true_positives",
+    points = curve.selectExpr(
+        "total_goods - cum_goods + goods AS false_positives",
+        "total_bads - cum_bads + bads AS true_positives",
         "threshold",
         "try_divide(false_positives, total_goods) AS fpr",
         "try_divide(true_positives, total_bads) AS tpr",
     )
+    return points.union(origin)
 
 
 def grid_point(probability: Column, steps: int = KS_GRID_STEPS) -> Column:
@@ -130,12 +130,9 @@ def ks_curve(
 def headline_metrics(curve: DataFrame, ks_table: DataFrame) -> DataFrame:
     """One row with the exact AUC and Gini of a class curve and the KS of its `ks_curve`."""
     widest = ks_table.where("is_ks").agg(F.max(F.struct("gap", "threshold"))).scalar()
-    return (
-        ranking_metrics(curve)
-        .withColumn("widest", widest)
-        .selectExpr(
-            "loans", "defaults", "widest.gap AS ks", "widest.threshold AS ks_threshold", "auc", "gini"
-        )
+    metrics = ranking_metrics(curve).withColumn("widest", widest)
+    return metrics.selectExpr(
+        "loans", "defaults", "widest.gap AS ks", "widest.threshold AS ks_threshold", "auc", "gini"
     )
 
 

@@ -44,7 +44,8 @@ def source_columns(features: Iterable[str]) -> list[str]:
 
 def parse_loan_terms(loans: DataFrame, percent_columns: Sequence[str] = ("int_rate",)) -> DataFrame:
     """Turn the term and percentages into numbers where they are still text."""
-    return _parse_text(loans, {"term": term_months, **dict.fromkeys(percent_columns, percent_number)})
+    percentages = dict.fromkeys(percent_columns, percent_number)
+    return _parse_text(loans, {"term": term_months, **percentages})
 
 
 def coerce_numbers(loans: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -67,6 +68,7 @@ def cap_outliers(loans: DataFrame, caps: Mapping[str, float]) -> DataFrame:
         {
             name: F.when(nan_to_null(name) > cap, cap).otherwise(nan_to_null(name))
             for name, cap in caps.items()
+            if name in loans.columns
         }
     )
 

@@ -1,16 +1,16 @@
-"""Equal-width histograms: one scan for the ranges and one for the counts, for any number of them."""
+"""Equal-width histograms of any number of columns: one scan for ranges and one for counts."""
 
 import math
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.outcomes import loans_and_defaults
-from riskloom.functions.sqltext import as_number, double_literal
+from riskloom.functions.sqltext import as_number
+from riskloom.operators.bucketing import Lookup, look_up
 from riskloom.operators.frames import local_table, report_total, zero_filled
 
 
@@ -25,34 +25,23 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         margin = 0.5 if low == high else 0.0
         edges[name] = _even_edges(low - margin, high + margin, bins[name])
 
-    # Edges can coincide when the range is tiny. Only the last of the bins at one edge has a bucket.
-    rows, splits = [], []
-    for position, (name, own) in enumerate(edges.items()):
-        splits.append([*sorted(set(own[:-1])), math.inf])
-        for number, (lo, hi) in enumerate(pairwise(own), start=1):
-            bucket = splits[-1].index(lo) + 1 if lo < hi or number == bins[name] else None
-            rows.append((position, bucket, name, number, lo, hi))
-    ddl = "position int, bucket int, feature string, bin_no int, lo double, hi double"
+    rows = [
+        (position, name, *own_bin)
+        for position, (name, own) in enumerate(edges.items())
+        for own_bin in _numbered_bins(own)
+    ]
+    ddl = "position int, feature string, bin_no int, lo double, hi double"
     slots = local_table(df.sparkSession, rows, ddl)
 
-    inputs, outputs = ([f"{kind}{at}" for at in range(len(edges))] for kind in ("value", "bucket"))
-    # `Bucketizer` wants NaN for missing values, which it sends to a bucket that no bin refers to.
-    # It also orders -0.0 below 0.0, and adding zero removes that sign.
-    values = df.selectExpr(*(f"ifnull({as_number(c)} + 0, double('NaN'))" for c in edges))
-    bucketed = Bucketizer(
-        splitsArray=[[-math.inf, *own] for own in splits],
-        inputCols=inputs,
-        outputCols=outputs,
-        handleInvalid="keep",
-    ).transform(values.toDF(*inputs))
-    buckets = F.array(*outputs).cast("array<int>")
+    lookups = {f"_bin{at}": _bin_number(name, edges[name][1:-1]) for at, name in enumerate(edges)}
+    keys = ["position", "bin_no"]
     counts = (
-        bucketed.select(F.posexplode(buckets).alias("position", "bucket"))
-        .groupBy("position", "bucket")
+        look_up(df, lookups, "int")
+        .select(F.posexplode(F.array(*lookups).cast("array<int>")).alias(*keys))
+        .groupBy(*keys)
         .agg(F.count("*").alias("loans"))
     )
-    filled = zero_filled(slots, counts, ["position", "bucket"])
-    return filled.orderBy("position", "bin_no").drop("position", "bucket")
+    return zero_filled(slots, counts, keys).orderBy(*keys).select(*slots.columns[1:], "loans")
 
 
 def with_density(counts: DataFrame) -> DataFrame:
@@ -76,15 +65,12 @@ def default_rate_by_band(
         else:
             edges = [low - 0.001 * (high - low), *_even_edges(low, high, bands)[1:]]
 
-    passed = [f"int(value > {double_literal(edge)})" for edge in edges[1:-1]]
-    counts = (
-        loans.withColumn("value", F.expr(as_number(column)))
-        .where("value IS NOT NULL")
-        .groupBy(F.expr(" + ".join(["1", *passed])).alias("band_no"))
-        .agg(*loans_and_defaults(label))
-    )
-    rows = [(number, lo, hi) for number, (lo, hi) in enumerate(pairwise(edges), start=1)]
-    slots = local_table(loans.sparkSession, rows, "band_no int, lo double, hi double")
+    # A band that starts just above an edge leaves the edge itself to the band below.
+    band = _bin_number(column, [math.nextafter(edge, math.inf) for edge in edges[1:-1]])
+    banded = look_up(loans, {"band_no": band}, "int")
+    counts = banded.groupBy("band_no").agg(*loans_and_defaults(label))
+    ddl = "band_no int, lo double, hi double"
+    slots = local_table(loans.sparkSession, _numbered_bins(edges), ddl)
     return (
         zero_filled(slots, counts, ["band_no"])
         .withColumn("default_rate", F.try_divide("defaults", "loans"))
@@ -104,3 +90,12 @@ def _ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, flo
 def _even_edges(low: float, high: float, bins: int) -> list[float]:
     step = (high - low) / bins
     return [*(low + k * step for k in range(bins)), high]
+
+
+def _numbered_bins(edges: Sequence[float]) -> list[tuple[int, float, float]]:
+    return [(number, lo, hi) for number, (lo, hi) in enumerate(pairwise(edges), start=1)]
+
+
+def _bin_number(column: str, cuts: Sequence[float]) -> Lookup:
+    """Bins count from 1, so missing values go to a number that no bin has."""
+    return Lookup(column, cuts, range(1, len(cuts) + 2), missing=0)

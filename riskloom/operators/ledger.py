@@ -66,13 +66,15 @@ def score_by_employment(scores: DataFrame, loans: DataFrame) -> DataFrame:
         F.sum("predicted_proba").alias("proba_sum"),
     )
     matched = F.sum("scores")
+    mean_score = exact_quotient(F.sum("score_sum"), matched, places=1)
+    mean_percent = exact_quotient(F.sum("proba_sum") * 100, matched, places=2)
     return (
         per_loan.join(loans.select(policy.KEY, "emp_length"), policy.KEY)
         .groupBy("emp_length")
         .agg(
             matched.alias("total_loans"),
-            exact_quotient(F.sum("score_sum"), matched, places=1).alias("avg_credit_score"),
-            exact_quotient(F.sum("proba_sum") * 100, matched, places=2).alias("avg_default_prob_pct"),
+            mean_score.alias("avg_credit_score"),
+            mean_percent.alias("avg_default_prob_pct"),
         )
         .withColumn("sort_rank", report_rank("avg_credit_score"))
         .orderBy("sort_rank", "emp_length")

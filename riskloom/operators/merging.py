@@ -23,6 +23,7 @@ TRENDS = {
     "peak": (operator.lt, operator.gt),
     "valley": (operator.gt, operator.lt),
 }
+TREND_CHOICES = (*TRENDS, "monotone", "auto")
 
 # A bend is harder to explain than a steady trend, so it has to raise the IV by this factor.
 BEND_PREMIUM = 1.10
@@ -47,7 +48,7 @@ def best_merge(prebins: BinCounts, trend: str, min_share: float = 0.0) -> BinCou
     `trend` is one of `TRENDS`, 'monotone' for the better steady direction, or 'auto', which also
     accepts a clearly better peak or valley. Bins hold at least `min_share` of the present values.
     """
-    if trend not in (*TRENDS, "monotone", "auto"):
+    if trend not in TREND_CHOICES:
         raise ValueError(f"Unknown trend: {trend!r}")
     if not (any(prebins.goods) and any(prebins.bads)):
         return None

@@ -14,6 +14,8 @@ from riskloom.operators.ledger import default_rate_pct
 # How statuses rank when two versions of a loan were exported at the same time.
 NOT_CLOSED, REPAID, DEFAULTED = range(3)
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def loan_versions(raw: DataFrame) -> DataFrame:
     """Each raw row as a `version` of its loan. Of two versions, the greater one is current."""
@@ -29,10 +31,15 @@ def loan_versions(raw: DataFrame) -> DataFrame:
 
 
 def version_changes(arrived: DataFrame, current: DataFrame | None) -> DataFrame:
-    """The loans whose current `version` is among the arrived ones, with the one it `replaced`."""
+    """The loans whose current `version` is among the arrived ones, with the one it `replaced`.
+
+    A small batch is broadcast to pick out its loans, so that the stored ones are not shuffled.
+    """
     newest = arrived.groupBy(policy.KEY).agg(F.max("version").alias("version"))
     if current is None:
         return newest.withColumn("replaced", F.lit(None).cast(newest.schema["version"].dataType))
+    if arrived.count() <= MAX_BROADCAST_KEYS:
+        current = current.join(F.broadcast(arrived.select(policy.KEY)), policy.KEY, "left_semi")
     both = newest.join(current.withColumnRenamed("version", "replaced"), policy.KEY, "left")
     return both.where("replaced IS NULL OR version > replaced")
 

@@ -1,9 +1,9 @@
 """Running totals and serial numbers over tables of any size.
 
 A window over a whole table, or over one large group, runs in a single task. Here rows are instead
-range-partitioned into ordered blocks, which splits a hot group like any other. Each block is
-processed by itself and is told only what came before it. The blocks are checkpointed, because
-range bounds are sampled and two evaluations of one plan may disagree about them.
+range-partitioned and cut into ordered blocks, which splits a hot group like any other. Each block
+is processed by itself and is told only what came before it. The ordered rows are checkpointed,
+because range bounds are sampled and two evaluations of one plan may disagree about them.
 """
 
 from collections.abc import Sequence
@@ -18,31 +18,39 @@ from riskloom.session import cut_lineage
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 ROW_BITS = 33
 
+# A window spans at most `2**BLOCK_BITS` rows.
+BLOCK_BITS = 16
+
 
 def running_totals(
-    df: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[str],
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    previous: Sequence[str] = (),
 ) -> DataFrame:
     """Add running and overall sums of `measures` along `order`, within each `by` group.
 
-    The `order` columns must be unique within a group, as after a `groupBy`, and the first must
-    not be null. Each measure `m` gains `cum_m`, which includes the row itself, and `total_m`. The
-    struct `previous` holds the preceding row's order columns and measures, or is null.
+    The `order` columns must be unique within a group, as after a `groupBy`. Each measure `m` gains
+    `cum_m`, which includes the row itself, and `total_m`. Each column `c` named in `previous`
+    gains `previous_c`, its value in the preceding row.
     """
-    blocks = cut_lineage(
-        df.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
-    )
-    rows = blocks.withColumn("_entry", F.struct(*order, *measures))
-    in_block = Window.partitionBy(*by, "_block").orderBy(*order)
+    rows = _positioned(df, [*by, *order]).withColumn("_block", F.shiftright("_id", BLOCK_BITS))
+    rows = rows.withColumns({f"_last_{name}": F.col(name) for name in previous})
+    openings = _opening_balances(rows, measures, by, previous)
+
+    in_block = Window.partitionBy("_block", *by).orderBy("_id")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {
+        **{f"cum_{name}": F.sum(name).over(so_far) for name in measures},
+        **{f"total_{name}": F.max(f"_all_{name}").over(so_far) for name in measures},
+        **{f"previous_{name}": F.lag(f"_last_{name}").over(in_block) for name in previous},
+    }
     return (
-        rows.unionByName(_opening_balances(rows, measures, by), allowMissingColumns=True)
-        .select(
-            *df.columns,
-            *(F.sum(name).over(so_far).alias(f"cum_{name}") for name in measures),
-            *(F.first(f"_all_{name}").over(so_far).alias(f"total_{name}") for name in measures),
-            F.lag("_entry").over(in_block).alias("previous"),
-        )
-        .where(F.col(order[0]).isNotNull())
+        rows.unionByName(openings, allowMissingColumns=True)
+        .withColumns(added)
+        .where("_id IS NOT NULL")
+        .select(*df.columns, *added)
     )
 
 
@@ -51,36 +59,43 @@ def with_serial(df: DataFrame, name: str, order: Sequence[str] = (), start: int
 
     Without an order nothing is shuffled. Either way the numbers are the same on every later use.
     """
-    if order:
-        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = cut_lineage(df.withColumn("_id", F.monotonically_increasing_id()))
-    blocks = blocks.withColumn("_block", F.shiftright("_id", ROW_BITS))
+    rows = _positioned(df, order).withColumn("_part", F.shiftright("_id", ROW_BITS))
 
     # One row per partition, which is less than Spark itself keeps about each task.
-    sizes = dict(sorted(blocks.groupBy("_block").count().collect()))
+    sizes = dict(sorted(rows.groupBy("_part").count().collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=start))
-    offsets = local_table(df.sparkSession, firsts, "_block bigint, _first bigint")
+    offsets = local_table(df.sparkSession, firsts, "_part bigint, _first bigint")
     serial = F.col("_first") + F.col("_id") % 2**ROW_BITS
-    numbered = blocks.join(F.broadcast(offsets), "_block").withColumn(name, serial)
-    return numbered.drop("_block", "_id", "_first")
+    numbered = rows.join(F.broadcast(offsets), "_part").withColumn(name, serial)
+    return numbered.drop("_part", "_id", "_first")
+
+
+def _positioned(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with a lasting `_id` that rises along `order`, with gaps between partitions."""
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return cut_lineage(df.withColumn("_id", F.monotonically_increasing_id()))
 
 
-def _opening_balances(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _opening_balances(
+    rows: DataFrame, measures: Sequence[str], by: Sequence[str], previous: Sequence[str]
+) -> DataFrame:
     """One row per block that brings forward the earlier blocks, as on a page of a ledger.
 
-    Its order columns are null, so it sorts first. Adding it to the block needs no join.
+    It has no `_id`, so it sorts first. Adding it to the block needs no join.
     """
+    carried = [f"_last_{name}" for name in previous]
+    closings = rows.groupBy(*by, "_block").agg(
+        *(F.sum(name).alias(name) for name in measures),
+        *(F.max_by(name, "_id").alias(name) for name in carried),
+    )
     blocks = Window.partitionBy(*by).orderBy("_block")
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.groupBy(*by, "_block")
-        .agg(*(F.sum(name).alias(name) for name in measures), F.max("_entry").alias("_entry"))
-        .select(
-            *by,
-            "_block",
-            *(F.sum(name).over(earlier).alias(name) for name in measures),
-            *(F.sum(name).over(every).alias(f"_all_{name}") for name in measures),
-            F.lag("_entry").over(blocks).alias("_entry"),
-        )
+    return closings.select(
+        *by,
+        "_block",
+        *(F.sum(name).over(earlier).alias(name) for name in measures),
+        *(F.sum(name).over(every).alias(f"_all_{name}") for name in measures),
+        *(F.lag(name).over(blocks).alias(name) for name in carried),
     )

@@ -37,8 +37,8 @@ def kpi_summary(scored: DataFrame, cutoff: int = policy.APPROVAL_CUTOFF) -> Data
 
     The scale has only a few hundred scores, so counting loans per score yields the exact median.
     """
-    means = {"loan_amnt": 0, "int_rate": 2}
-    present = [name for name in means if name in scored.columns]
+    decimals = {"loan_amnt": 0, "int_rate": 2}
+    present = [name for name in decimals if name in scored.columns]
     per_score = scored.groupBy("credit_score").agg(
         *loans_and_defaults(),
         approved_count(cutoff),
@@ -48,10 +48,11 @@ def kpi_summary(scored: DataFrame, cutoff: int = policy.APPROVAL_CUTOFF) -> Data
     up_to_score = F.sum("loans").over(Window.orderBy("credit_score"))
     per_score = per_score.withColumn("past_middle", 2 * up_to_score - report_total("loans"))
 
-    def mean(name: str) -> Column:
+    def rounded_mean(name: str) -> Column:
         if name not in present:
             return F.lit(0.0)
-        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+        mean = F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+        return round_half_even(mean, decimals[name])
 
     loans, score = F.sum("loans"), F.col("credit_score")
     lower_middle = F.min(F.when(F.col("past_middle") >= 0, score))
@@ -63,7 +64,7 @@ def kpi_summary(scored: DataFrame, cutoff: int = policy.APPROVAL_CUTOFF) -> Data
         round_half_even(F.sum(score * F.col("loans")) / loans, 1).alias("avg_score"),
         ((lower_middle + upper_middle) / 2).alias("median_score"),
         round_half_even(percent(F.sum("approved"), loans), 1).alias("approval_rate_pct"),
-        *(round_half_even(mean(name), places).alias(f"avg_{name}") for name, places in means.items()),
+        *(rounded_mean(name).alias(f"avg_{name}") for name in decimals),
     )
 
 

@@ -82,12 +82,14 @@ def tree_prebins(
         .groupBy("position", "value")
         .agg(F.count("*").alias("n"), F.sum(label).alias("bads"))
     )
-    cuts = running_totals(counts, ["value"], ["n", "bads"], by=["position"]).selectExpr(
+    ascending = running_totals(counts, ["value"], ["n", "bads"], ["position"], previous=["value"])
+    cuts = ascending.selectExpr(
         "position",
         "cum_n - n AS rows_before",
         "cum_bads - bads AS bads_before",
-        "(previous.value + value) / 2 AS cut",
-        "IF(previous IS NULL, struct(total_n, total_bads, n < total_n), NULL) AS whole",
+        # The midpoint of two adjacent doubles may round down, and would then not separate them.
+        "ifnull(nullif((previous_value + value) / 2, previous_value), value) AS cut",
+        "IF(cum_n = n, struct(total_n, total_bads, n < total_n), NULL) AS whole",
     )
     cuts.persist()
     try:

@@ -59,17 +59,20 @@ def fit_scale(predictions: DataFrame) -> ScoreScale:
     return ScoreScale(*extremes.first())
 
 
-def fit_scorecard(
+def encoded_patterns(
     encoded: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL
-) -> Scorecard:
-    """Fit a scorecard to loans encoded with `bins`.
-
-    If the loans have a `split`, only its train side shapes the model. The scale spans all of them.
-    """
-    columns = [own.encoded_column for own in bins]
+) -> DataFrame:
+    """All that a fit needs of loans encoded with `bins`. Without a `split`, every loan trains."""
     if "split" not in encoded.columns:
         encoded = encoded.withColumn("split", F.lit(TRAIN))
-    patterns = count_patterns(encoded, [*columns, label, "split"])
+    return count_patterns(encoded, [*(own.encoded_column for own in bins), label, "split"])
+
+
+def fit_scorecard(
+    patterns: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL
+) -> Scorecard:
+    """Fit the model to the train side of `encoded_patterns`, and the scale to both sides."""
+    columns = [own.encoded_column for own in bins]
     model = fit_logistic(patterns.where(F.col("split") == TRAIN), columns, label)
     scale = fit_scale(patterns.withColumn("predicted_proba", model.probability()))
     log.info("Coefficients %s, intercept %.6f", model.coefficients, model.intercept)

@@ -8,23 +8,47 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.errors import NothingToFitError
 from riskloom.functions.outcomes import loans_and_defaults
-from riskloom.operators.decisions import confusion_counts
+from riskloom.operators.bins import FeatureBins
+from riskloom.operators.decisions import classification_report, confusion_counts
 from riskloom.operators.discrimination import class_curve, ranking_metrics
-from riskloom.operators.frames import local_table, melt_text, name_at, zero_filled
+from riskloom.operators.features import coerce_numbers
+from riskloom.operators.frames import (
+    conform,
+    local_table,
+    melt_text,
+    name_at,
+    require_columns,
+    zero_filled,
+)
 from riskloom.operators.logistic import count_patterns, fit_logistic
 from riskloom.operators.sampling import TEST, TRAIN
+from riskloom.operators.woe import feature_iv
 
 
-def holdout_evaluation(
-    encoded: DataFrame, columns: Sequence[str], label: str = policy.LABEL
+def predict_from_train(
+    encoded: DataFrame, columns: Sequence[str], label: str = policy.LABEL, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Fit on the train side of `split`, then count errors and measure the AUC on each side."""
-    predicted = _predict_from_train(encoded, columns, label)
-    ranking = ranking_metrics(class_curve(predicted, ["split"], label=label), ["split"])
-    errors = confusion_counts(predicted, ["split"], label=label)
-    return ranking.join(F.broadcast(errors), "split").select(
-        "split", "loans", "defaults", *errors.columns[1:], "auc"
-    )
+    """Fit on the train side of `split`, and give every pattern of both sides its probability.
+
+    The loans are read once. Fitting and measuring then work on the patterns and their `weight`.
+    """
+    patterns = count_patterns(encoded, [*columns, label, "split", *keep])
+    model = fit_logistic(patterns.where(F.col("split") == TRAIN), columns, label)
+    return patterns.withColumn("predicted_proba", model.probability())
+
+
+def holdout_evaluation(predicted: DataFrame, label: str = policy.LABEL) -> DataFrame:
+    """Errors and AUC on each side of the patterns that `predict_from_train` returned."""
+    by = ["split"]
+    ranking = ranking_metrics(class_curve(predicted, by, label=label, weight="weight"), by)
+    errors = confusion_counts(predicted, by, label=label, weight="weight")
+    return ranking.join(errors, by).select(*by, "loans", "defaults", *errors.columns[1:], "auc")
+
+
+def holdout_report(predicted: DataFrame, label: str = policy.LABEL) -> DataFrame:
+    """Precision, recall and F1 on the test side of what `predict_from_train` returned."""
+    held_out = predicted.where(F.col("split") == TEST)
+    return classification_report(confusion_counts(held_out, label=label, weight="weight"))
 
 
 def out_of_time_validation(
@@ -40,11 +64,11 @@ def out_of_time_validation(
     )
     by = ["issue_year", "split"]
     try:
-        predicted = _predict_from_train(dated, columns, label)
+        predicted = predict_from_train(dated, columns, label, keep=["issue_year"])
     except NothingToFitError:
         counts = dated.groupBy(*by).agg(*loans_and_defaults(label))
         return counts.selectExpr("*", "double(NULL) AS mean_proba", "double(NULL) AS auc")
-    metrics = ranking_metrics(class_curve(predicted, by, label=label), by)
+    metrics = ranking_metrics(class_curve(predicted, by, label=label, weight="weight"), by)
     return metrics.select(*by, "loans", "defaults", "mean_proba", "auc")
 
 
@@ -87,7 +111,22 @@ def compare_models(
     )
 
 
-def _predict_from_train(encoded: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    train = encoded.where(F.col("split") == TRAIN)
-    model = fit_logistic(count_patterns(train, [*columns, label]), columns, label)
-    return encoded.withColumn("predicted_proba", model.probability())
+def feature_drift(baseline: DataFrame, recent: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
+    """How far each feature's mix of bins among `recent` loans lies from that of `baseline`.
+
+    The Population Stability Index is an Information Value with the two populations for classes.
+    Below 0.10 is customarily read as 'Stable', and above 0.25 as 'Shifted'.
+    """
+    features = [own.feature for own in bins]
+
+    def population(loans: DataFrame, is_recent: int) -> DataFrame:
+        require_columns(loans, features)
+        numbers = conform(coerce_numbers(loans, features), dict.fromkeys(features, "double"))
+        return numbers.withColumn("is_recent", F.lit(is_recent))
+
+    both = population(baseline, 0).unionByName(population(recent, 1))
+    psi = F.col("iv")
+    verdict = F.when(psi < 0.10, "Stable").when(psi <= 0.25, "Moving").otherwise("Shifted")
+    return feature_iv(both, bins, "is_recent").select(
+        "feature", psi.alias("psi"), verdict.alias("verdict")
+    )

@@ -1,6 +1,6 @@
 """Encoding loans with known bins, and measuring the evidence that bins or categories carry."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +10,8 @@ from riskloom import policy
 from riskloom.functions.evidence import information_value, jensen_shannon, weight_of_evidence
 from riskloom.functions.numbers import ratio_or_zero
 from riskloom.functions.outcomes import class_counts
-from riskloom.functions.sqltext import as_number, double_literal, quoted
 from riskloom.operators.bins import FeatureBins
+from riskloom.operators.bucketing import Lookup, look_up
 from riskloom.operators.features import coerce_numbers
 from riskloom.operators.frames import (
     local_table,
@@ -27,33 +27,45 @@ MISSING_SLOT = -1
 
 
 def encode(loans: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
-    """Add `<feature>_woe` per feature: the WoE of the value's bin, or 0 for a missing value.
+    """Add `<feature>_woe` per feature: the WoE of the value's bin, or 0 for a missing value."""
+    lookups = {own.encoded_column: Lookup(own.feature, own.cuts, own.woes, 0) for own in bins}
+    return look_up(_with_numeric_features(loans, bins), lookups, "double")
 
-    The bins become literals of a projection, so there is no join and streams can use it too.
-    """
-    outputs = {own.encoded_column: (own, list(map(double_literal, own.woes))) for own in bins}
-    return _look_up(loans, outputs, missing="0D")
 
+def melt_bins(loans: DataFrame, bins: Sequence[FeatureBins], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per loan and feature: the feature's `position` in `bins` and its bin's `slot`."""
+    lookups = {
+        f"_slot{at}": Lookup(own.feature, own.cuts, range(len(own.woes)), MISSING_SLOT)
+        for at, own in enumerate(bins)
+    }
+    slots = F.posexplode(F.array(*lookups).cast("array<int>")).alias("position", "slot")
+    return look_up(_with_numeric_features(loans, bins), lookups, "int").select(*keep, slots)
 
-def bin_evidence(
-    loans: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL
-) -> DataFrame:
-    """Counts and freshly measured evidence for every bin, empty ones included.
+
+def every_bin(counts: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
+    """Counts grouped as by `melt_bins`, with the empty bins added and each bin described.
 
     Each feature has one more row for its missing values, whose `bin_no` is null.
     """
     rows = []
-    for own in bins:
-        edges = pairwise([None, *own.cuts, None])
+    for position, own in enumerate(bins):
+        described = zip(own.numbers or count(1), pairwise([None, *own.cuts, None]), own.woes)
         rows += [
-            (own.feature, slot, number, lo, hi)
-            for slot, (number, (lo, hi)) in enumerate(zip(own.numbers or count(1), edges))
+            (position, slot, own.feature, number, lo, hi, woe)
+            for slot, (number, (lo, hi), woe) in enumerate(described)
         ]
-        rows.append((own.feature, MISSING_SLOT, None, None, None))
-    ddl = "feature string, slot int, bin_no int, lo double, hi double"
-    slots = local_table(loans.sparkSession, rows, ddl)
-    counts = zero_filled(slots, _count_bins(loans, bins, label), ["feature", "slot"])
-    return _with_evidence(counts.drop("slot"), "feature")
+        rows.append((position, MISSING_SLOT, own.feature, None, None, None, 0.0))
+    ddl = """position int, slot int, feature string, bin_no int, lo double, hi double,
+        encoding double"""
+    keys = ["position", "slot"]
+    return zero_filled(local_table(counts.sparkSession, rows, ddl), counts, keys).drop("slot")
+
+
+def bin_evidence(
+    loans: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL
+) -> DataFrame:
+    """Counts and freshly measured evidence for `every_bin`."""
+    return _with_evidence(every_bin(_count_bins(loans, bins, label), bins), "feature")
 
 
 def binning_table(
@@ -84,7 +96,9 @@ def binning_table(
     )
 
 
-def feature_iv(loans: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL) -> DataFrame:
+def feature_iv(
+    loans: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL
+) -> DataFrame:
     """The IV that each feature's bins have on these loans, as `(feature, iv)`."""
     return bin_evidence(loans, bins, label).groupBy("feature").agg(F.sum("iv_term").alias("iv"))
 
@@ -115,13 +129,15 @@ def iv_by_group(
 ) -> DataFrame:
     """Each feature's IV within each group of loans, which shows whether its power is stable."""
     return (
-        _with_evidence(_count_bins(loans, bins, label, by), "feature", *by)
-        .groupBy("feature", *by)
+        _with_evidence(_count_bins(loans, bins, label, by), "position", *by)
+        .groupBy("position", *by)
         .agg(
             F.sum(F.col("goods") + F.col("bads")).alias("loans"),
             F.sum("bads").alias("defaults"),
             F.sum("iv_term").alias("iv"),
         )
+        .select(name_at([own.feature for own in bins]).alias("feature"), "*")
+        .drop("position")
     )
 
 
@@ -138,39 +154,18 @@ def category_woe(loans: DataFrame, features: Sequence[str], label: str = policy.
     )
 
 
-def _look_up(
-    loans: DataFrame, outputs: Mapping[str, tuple[FeatureBins, Sequence]], missing: str
-) -> DataFrame:
-    """Add each output column, which takes one of its SQL values according to the feature's bin."""
-    features = [own.feature for own, _ in outputs.values()]
+def _with_numeric_features(loans: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
+    features = [own.feature for own in bins]
     require_columns(loans, features)
-    kept = [quoted(name) for name in loans.columns if name not in outputs]
-    numbers, lookups = [], []
-    for at, (name, (own, values)) in enumerate(outputs.items()):
-        numbers.append(f"{as_number(own.feature)} AS _x{at}")
-        cases = " ".join(
-            f"WHEN _x{at} < {double_literal(cut)} THEN {value}"
-            for cut, value in zip(own.cuts, values)
-        )
-        lookups.append(
-            f"CASE WHEN _x{at} IS NULL THEN {missing} {cases} ELSE {values[-1]} END {quoted(name)}"
-        )
-    return coerce_numbers(loans, features).selectExpr(*kept, *numbers).selectExpr(*kept, *lookups)
+    return coerce_numbers(loans, features)
 
 
 def _count_bins(
     loans: DataFrame, bins: Sequence[FeatureBins], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Goods and bads per feature and occupied bin, from one scan for all features."""
-    slots = {f"_slot{at}": (own, range(len(own.woes))) for at, own in enumerate(bins)}
-    return (
-        _look_up(loans, slots, missing=str(MISSING_SLOT))
-        .select(*by, label, F.posexplode(F.array(*slots)).alias("position", "slot"))
-        .groupBy(*by, "position", "slot")
-        .agg(*class_counts(label))
-        .withColumn("feature", name_at([own.feature for own in bins]))
-        .drop("position")
-    )
+    melted = melt_bins(loans, bins, [*by, label])
+    return melted.groupBy(*by, "position", "slot").agg(*class_counts(label))
 
 
 def _with_evidence(counts: DataFrame, *within: str) -> DataFrame:

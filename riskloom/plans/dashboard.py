@@ -25,18 +25,16 @@ def publish_dashboard(scored: DataFrame, iv_summary: DataFrame | None, folder: s
     require_columns(scored, ["loan_id", "bad_loan", "credit_score"])
     spark = scored.sparkSession
     output = StageFolder(spark, folder, "csv")
-
-    def scored_with(column: str) -> DataFrame | None:
-        return scored if column in scored.columns else None
-
+    with_grade = scored if "grade" in scored.columns else None
+    with_ownership = scored if "home_ownership" in scored.columns else None
     datasets = {
         "kpi_summary": (portfolio.kpi_summary, scored),
         "risk_tier_summary": (portfolio.risk_tier_summary, scored),
         "score_distribution": (portfolio.score_distribution, scored),
         "decile_analysis": (decile_table, scored),
         "iv_feature_importance": (feature_importance, iv_summary),
-        "grade_analysis": (portfolio.grade_analysis, scored_with("grade")),
-        "home_ownership_analysis": (portfolio.home_ownership_analysis, scored_with("home_ownership")),
+        "grade_analysis": (portfolio.grade_analysis, with_grade),
+        "home_ownership_analysis": (portfolio.home_ownership_analysis, with_ownership),
         "scored_sample": (_gathered_sample, scored),
     }
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.errors import RiskloomError
+from riskloom.errors import OccupiedOutputError
 from riskloom.functions.scores import risk_tier
 from riskloom.operators.cleaning import closed_loans, modelling_columns
 from riskloom.operators.conforming import merge_loans, screen_loans, screen_predictions
@@ -51,7 +51,7 @@ def upsert_loans(loans: DataFrame, raw: DataFrame, data_dir: str) -> DataFrame:
     require_columns(raw, [policy.KEY, "exported_at"])
     path = table_path(data_dir, LOANS)
     if storage.holds_any(raw.sparkSession, path, loans.inputFiles()):
-        raise RiskloomError(f"The merge would replace its own input, {path}. Choose another folder.")
+        raise OccupiedOutputError(f"Not replacing {path}: it is the input of the merge.")
     return save_parquet(merge_loans(loans, closed_loans(raw)), path)
 
 
@@ -69,7 +69,8 @@ def load_scores(predictions: DataFrame, loans: DataFrame, data_dir: str) -> Data
         lambda: _highest_score_id(spark, data_dir),
         lambda: _set_aside(rejected, table_path(data_dir, "rejected_predictions")),
     )
-    keyed = with_serial(accepted.select(policy.KEY, "predicted_proba"), "score_id", start=last_key + 1)
+    batch = accepted.select(policy.KEY, "predicted_proba")
+    keyed = with_serial(batch, "score_id", start=last_key + 1)
     append_scores(scale.apply(keyed).withColumn("scored_at", F.localtimestamp()), data_dir)
     return read_scores(spark, data_dir).where(F.col("score_id") > last_key)
 

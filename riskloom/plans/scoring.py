@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.operators.bins import FeatureBins
-from riskloom.operators.cleaning import closed_loans, modelling_columns, open_loans
+from riskloom.operators.cleaning import closed_loans, open_loans
 from riskloom.operators.credit_model import CreditModel, fit_credit_model
 from riskloom.operators.sampling import stratified_split
-from riskloom.operators.scorecard import fit_scorecard
+from riskloom.operators.scorecard import encoded_patterns, fit_scorecard
 from riskloom.operators.woe import encode
 from riskloom.sources.models import load_model, save_model
 from riskloom.sources.stages import StageFolder
@@ -34,10 +34,12 @@ def save_scored(scored: DataFrame, output: StageFolder, name: str) -> tuple[Data
     return saved, seen.get
 
 
-def refit_scorecard(loans: DataFrame, bins: Sequence[FeatureBins], output: StageFolder) -> DataFrame:
+def refit_scorecard(
+    loans: DataFrame, bins: Sequence[FeatureBins], output: StageFolder
+) -> DataFrame:
     """Keep the bins, fit new coefficients on a train side, and save every loan as `scored`."""
     sides = stratified_split(loans)
-    scorecard = fit_scorecard(encode(sides, bins), bins)
+    scorecard = fit_scorecard(encoded_patterns(encode(sides, bins), bins), bins)
     return save_scored(scorecard.score(sides), output, "scored")[0]
 
 
@@ -49,7 +51,8 @@ def train_origination_model(raw: DataFrame, model_path: str) -> CreditModel:
 
 
 def score_open_loans(raw: DataFrame, model_path: str, output: StageFolder) -> DataFrame:
-    """Score the running loans with a saved model, and save them as `scored_open_loans`."""
+    """Save the running loans as `scored_open_loans`, with a saved model's features and scores."""
     model = load_model(raw.sparkSession, model_path)
-    scored = model.score(modelling_columns(open_loans(raw)))
+    results = ("predicted_proba", "credit_score", "risk_tier")
+    scored = model.score(open_loans(raw)).select(policy.KEY, *model.information_values, *results)
     return save_scored(scored, output, "scored_open_loans")[0]

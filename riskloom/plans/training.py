@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.outcomes import loans_and_defaults
+from riskloom.errors import MissingInputError
+from riskloom.functions.outcomes import count_loans, loans_and_defaults
 from riskloom.operators.bins import BinCounts
 from riskloom.operators.cleaning import closed_loans, fit_cleaning, missing_tests, modelling_columns
 from riskloom.operators.credit_model import CreditModel
 from riskloom.operators.features import engineer, fit_caps
 from riskloom.operators.frames import local_table
 from riskloom.operators.sampling import TEST, stratified_split
-from riskloom.operators.scorecard import fit_scorecard
+from riskloom.operators.scorecard import encoded_patterns, fit_scorecard
 from riskloom.operators.selection import fit_bins, keep_informative
 from riskloom.operators.woe import encode
 from riskloom.plans.evaluation import evaluate
@@ -59,9 +60,14 @@ class TrainingRun:
         self.settings = settings or TrainingSettings()
         self.folder = StageFolder(spark, folder, self.settings.file_format)
 
-    def run(self, raw_path: str, resume: bool = False) -> DataFrame:
-        """Run all five stages, save the fitted model as `model.json`, and return a summary row."""
-        self.build_stages(raw_path, resume)
+    def run(self, raw_path: str) -> DataFrame:
+        """Run all five stages, replacing what an earlier run left, and return a summary row."""
+        self.clean(read_raw_loans(self._spark, raw_path))
+        return self.resume()
+
+    def resume(self) -> DataFrame:
+        """Go on after the last finished stage, save `model.json`, and return a summary row."""
+        self.complete_stages()
         save_model(self._spark, self.model(), self.folder.path("model.json"))
         scores = self._facts("scored")
         return self.evaluate().select(
@@ -74,20 +80,15 @@ class TrainingRun:
             *("ks", "auc", "gini", "approval_rate_pct"),
         )
 
-    def build_stages(self, raw_path: str, resume: bool = False) -> list[str]:
-        """Write the four stage tables. With `resume`, keep the finished ones and name them."""
-        steps = {
-            "cleaned": lambda: self.clean(read_raw_loans(self._spark, raw_path)),
-            "features": self.engineer,
-            "woe": self.encode,
-            "scored": self.score,
-        }
-        reused = self.finished_stages() if resume else []
-        for stage in STAGES:
-            log.info("%s the %s stage", "Reusing" if stage in reused else "Building", stage)
-            if stage not in reused:
-                steps[stage]()
-        return reused
+    def complete_stages(self) -> list[str]:
+        """Build the stage tables that follow the finished ones, and name those that were kept."""
+        self.folder.require("cleaned")
+        finished = self.finished_stages()
+        builders = {"features": self.engineer, "woe": self.encode, "scored": self.score}
+        for stage, build in builders.items():
+            if stage not in finished:
+                build()
+        return finished
 
     def finished_stages(self) -> list[str]:
         """The leading stages that are finished, each built from the present one before it."""
@@ -126,7 +127,7 @@ class TrainingRun:
         return features
 
     def encode(self) -> list[BinCounts]:
-        """Stage 3: bin the candidates and encode the informative ones. Returns all that were binned."""
+        """Stage 3: encode the informative candidates, and return the bins of all candidates."""
         features, source = self.folder.read("features")
         chosen = self.settings
         binned = fit_bins(features, chosen.candidates, prebins=chosen.prebins, trend=chosen.trend)
@@ -151,10 +152,12 @@ class TrainingRun:
         sides = stratified_split(
             encoded, encoded.columns, test_share=self.settings.test_share, seed=self.settings.seed
         )
-        scorecard, test_loans = concurrently(
+        bins = bins_from_json(source.facts["bins"])
+        patterns = encoded_patterns(sides, bins)
+        scorecard, (test_loans,) = concurrently(
             self._spark,
-            lambda: fit_scorecard(sides, bins_from_json(source.facts["bins"])),
-            sides.where(F.col("split") == TEST).count,
+            lambda: fit_scorecard(patterns, bins),
+            patterns.agg(count_loans(F.col("split") == TEST, "weight")).first,
         )
 
         features = self.folder.receipt("features")
@@ -183,6 +186,8 @@ class TrainingRun:
 
     def model(self) -> CreditModel:
         """What the four stages learned, as a model that scores new raw loans."""
+        if unfinished := STAGES[len(self.finished_stages()) :]:
+            raise MissingInputError(f"The '{unfinished[0]}' stage is missing or out of date.")
         return model_from_json(
             {
                 "cleaning": self._facts("cleaned")["cleaning"],

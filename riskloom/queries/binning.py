@@ -1,5 +1,7 @@
 """Binning the columns of the loan table, and examining the saved scorecard's bins on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,12 @@ def optimal_monotone_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return bin_rows(spark, filter(None, (merging.best_merge(own, "monotone") for own in prebins)))
 
 
+def auto_trend_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's tree leaves merged into its best bins, bending once only where that pays."""
+    binned = selection.fit_bins(*_loans_and_features(spark, data_dir), prebins="tree")
+    return bin_rows(spark, binned, missing=True)
+
+
 def bin_trend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IV that each column can reach with a rising, falling, peaked or dipping default rate."""
     prebins = prebinning.quantile_prebins(*_loans_and_features(spark, data_dir))
@@ -105,5 +113,5 @@ def _loans_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return loans, numeric_columns(loans, without=["loan_id", "bad_loan"])
 
 
-def _loans_and_bins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[FeatureBins, ...]]:
+def _loans_and_bins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[FeatureBins]]:
     return read_table(spark, data_dir, "loan_applications"), read_bins(spark, data_dir)

@@ -73,8 +73,8 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of scores among good loans, among bad loans and among all."""
     score, bad = F.col("credit_score"), F.col("bad_loan")
     bins = {policy.GOOD_STATUS: 50, policy.BAD_STATUS: 50, "All": 60}
-    scores = _scored(spark, data_dir).select(F.when(bad == 0, score), F.when(bad == 1, score), score)
-    counts = histograms(scores.toDF(*bins), bins)
+    populations = (F.when(bad == 0, score), F.when(bad == 1, score), score)
+    counts = histograms(_scored(spark, data_dir).select(*populations).toDF(*bins), bins)
     return with_density(counts).withColumnRenamed("feature", "population")
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import NothingToFitError
 from riskloom.functions.scores import predicted_class, score_band
-from riskloom.operators import history, sampling, validation
+from riskloom.operators import explaining, history, sampling, validation
+from riskloom.operators.cleaning import open_loans
 from riskloom.operators.credit_model import fit_credit_model
+from riskloom.operators.features import parse_loan_terms
 from riskloom.operators.frames import local_table
 from riskloom.operators.logistic import count_patterns, fit_logistic
 from riskloom.operators.scorecard import fit_scale
@@ -57,13 +59,14 @@ def origination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a model that knows no repayment figures and has seen no test loan."""
     sides = sampling.stratified_split(_loans(spark, data_dir))
     model = fit_credit_model(sides.where(F.col("split") == sampling.TRAIN))
-    return model.score(sides).select("loan_id", "bad_loan", "split", "predicted_proba", "credit_score")
+    scored = model.score(sides)
+    return scored.select("loan_id", "bad_loan", "split", "predicted_proba", "credit_score")
 
 
 def train_then_score_open_loans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the closed loans, save the model, and score the running loans with the saved copy."""
+    """Train on the closed loans, save the model, and score the running loans with that copy."""
     raw = read_table(spark, data_dir, "raw_loans")
     output = StageFolder(spark, output_folder(spark, output_dir))
     scoring.train_origination_model(raw, output.path("model.json"))
@@ -80,6 +83,22 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved scorecard as a table of points per bin, with the loans that each bin holds."""
+    return explaining.scorecard_points(_loans(spark, data_dir), read_scorecard(spark, data_dir))
+
+
+def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every loan that the saved scorecard would decline, the three costliest features."""
+    return explaining.decline_reasons(_loans(spark, data_dir), read_scorecard(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the running loans still resemble the booked ones, feature by feature."""
+    running = parse_loan_terms(open_loans(read_table(spark, data_dir, "raw_loans")))
+    return validation.feature_drift(_loans(spark, data_dir), running, read_bins(spark, data_dir))
+
+
 def scale_and_tier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch of probabilities as scores, tiers and bands, scaled by the batch's own range."""
     predictions = read_table(spark, data_dir, "model_predictions")
@@ -99,9 +118,12 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and AUC on the train side and on the held-out test side."""
-    bins = read_bins(spark, data_dir)
-    encoded = encode(sampling.stratified_split(_loans(spark, data_dir)), bins)
-    return validation.holdout_evaluation(encoded, [own.encoded_column for own in bins])
+    return validation.holdout_evaluation(_predict_both_sides(spark, data_dir))
+
+
+def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the refitted model on the loans that it has not seen."""
+    return validation.holdout_report(_predict_both_sides(spark, data_dir))
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +133,12 @@ def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.out_of_time_validation(encoded, columns, FIRST_TEST_YEAR)
 
 
+def _predict_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    bins = read_bins(spark, data_dir)
+    encoded = encode(sampling.stratified_split(_loans(spark, data_dir)), bins)
+    return validation.predict_from_train(encoded, [own.encoded_column for own in bins])
+
+
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = read_table(spark, data_dir, "loan_applications")
     return loans.withColumn("bad_loan", F.col("bad_loan").cast("int"))

@@ -38,7 +38,8 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans per status, among all loans and among the closed ones."""
-    scopes = F.when(is_closed(F.col("loan_status")), F.lit(["all", "closed"])).otherwise(F.lit(["all"]))
+    closed = is_closed(F.col("loan_status"))
+    scopes = F.when(closed, F.lit(["all", "closed"])).otherwise(F.lit(["all"]))
     scoped = read_table(spark, data_dir, "raw_loans").withColumn("scope", F.explode(scopes))
     return profiling.value_counts(scoped, "loan_status", by=["scope"])
 
@@ -58,7 +59,8 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of eight raw columns over the closed loans."""
-    return _histograms(features.parse_loan_terms(_closed(spark, data_dir)), RAW_HISTOGRAM_COLUMNS, 40)
+    parsed = features.parse_loan_terms(_closed(spark, data_dir))
+    return _histograms(parsed, RAW_HISTOGRAM_COLUMNS, 40)
 
 
 def derived_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

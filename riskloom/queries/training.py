@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.bins import feature_rows
 from riskloom.operators.cleaning import closed_loans, fit_cleaning
 from riskloom.operators.frames import conform
+from riskloom.plans.intake import clean_delivery
 from riskloom.plans.training import STAGES, TrainingRun
 from riskloom.schemas import CLEANED_LOAN, ENGINEERED_FEATURES
 from riskloom.session import output_folder
@@ -23,6 +24,15 @@ def train_score_evaluate(
     return run.run(table_path(data_dir, "raw_loans"))
 
 
+def train_from_delivered_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The same run, starting from the delivered CSV files in place of the raw table."""
+    run = TrainingRun(spark, output_folder(spark, output_dir))
+    clean_delivery(read_table(spark, data_dir, "loan_csv_lines"), run)
+    return run.resume()
+
+
 def clean_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the closed loans, labelled and without gaps. A dropped column is returned as null."""
     run = _cleaned_run(spark, data_dir, output_dir)
@@ -50,7 +60,8 @@ def woe_encode_and_select(
     run = _cleaned_run(spark, data_dir, output_dir)
     run.engineer()
     kept = (F.col("iv") > run.settings.iv_floor).alias("kept")
-    return feature_rows(spark, run.encode()).select("feature", "non_null", "cuts", "woes", "iv", kept)
+    binned = feature_rows(spark, run.encode())
+    return binned.select("feature", "non_null", "cuts", "woes", "iv", kept)
 
 
 def resume_from_saved_stage(
@@ -61,7 +72,7 @@ def resume_from_saved_stage(
     _cleaned_run(spark, data_dir, folder).engineer()
 
     restarted = TrainingRun(spark, folder)
-    reused = restarted.build_stages(table_path(data_dir, "raw_loans"), resume=True)
+    reused = restarted.complete_stages()
     audits = (
         restarted.table(stage).agg(
             F.lit(stage).alias("stage"),

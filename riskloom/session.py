@@ -14,9 +14,10 @@ from riskloom.errors import RiskloomError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Housekeeping only: no result depends on these.
+# No result depends on these. The method limit is the size up to which the JVM compiles code.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,7 +45,7 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The chosen folder, or else an unused shared one, so that runs never disturb each other."""
     return chosen or f"{shared_root(spark)}/riskloom/{uuid.uuid4().hex}"
 

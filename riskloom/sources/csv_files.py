@@ -6,17 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.parsing import DECIMAL_NUMBER
+from riskloom.functions.parsing import DECIMAL_NUMBER, unless_missing
 from riskloom.functions.sqltext import quoted
 from riskloom.operators.frames import melt_text
 from riskloom.sources import storage
 
-# The spellings of "missing" that spreadsheets and data frame libraries write.
-NULL_TOKENS = (
-    *("", "n/a", "N/A", "NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
-)
-
 # RFC 4180, where a quote is escaped by doubling it and a backslash is an ordinary character.
 DIALECT = {
     "header": True,
@@ -53,7 +47,7 @@ def save_csv(df: DataFrame, path: str) -> DataFrame:
 
     rows = df.selectExpr(*(exported(quoted(name), kind) for name, kind in df.dtypes))
     writer = rows.write.options(**LOSSLESS_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.mode("overwrite").format("csv").save(path)
+    writer.mode("overwrite").format("csv").save(storage.replaceable(df.sparkSession, path))
     return read_saved_csv(df.sparkSession, path, df.schema)
 
 
@@ -63,31 +57,22 @@ def read_saved_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return reader.csv(storage.require(spark, path))
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Files that share one header, with every spelling of "missing" as null.
 
     With `types`, those of its columns that the header names are read, and a value that does not
     fit its type is null. Without, all columns are read and typed by looking at all their values.
-    Turn `multiline` off if no value spans lines, so that several tasks can share a large file.
+    Tasks share a large file unless a value spans lines, in which case a task reads whole files.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
-    text = reader.csv(storage.require(spark, path))
-    text = text.selectExpr(*(f"{unless_missing(quoted(c))} AS {quoted(c)}" for c in text.columns))
+    multiline = _values_span_lines(spark, storage.require(spark, path))
+    text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    text = text.withColumns({name: unless_missing(text[quoted(name)]) for name in text.columns})
     if types is None:
         found = infer_types(melt_text(text, text.columns), "position")
         inferred = dict(found.select("position", "inferred_type").collect())
         types = {name: inferred.get(at, "double") for at, name in enumerate(text.columns)}
-    typed = [quoted(name) for name in text.columns if name in types]
-    kinds = [types[name] for name in text.columns if name in types]
-    return text.selectExpr(*(f"try_cast({c} AS {kind}) AS {c}" for c, kind in zip(typed, kinds)))
-
-
-def unless_missing(field: str) -> str:
-    """SQL for a field's text, or null if it is one of the `NULL_TOKENS`."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return f"IF({field} IN ({tokens}), NULL, {field})"
+    kinds = {quoted(name): types[name] for name in text.columns if name in types}
+    return text.selectExpr(*(f"try_cast({c} AS {kind}) AS {c}" for c, kind in kinds.items()))
 
 
 def infer_types(fields: DataFrame, column: str, *more: Column) -> DataFrame:
@@ -110,3 +95,9 @@ def infer_types(fields: DataFrame, column: str, *more: Column) -> DataFrame:
         )
         .withColumn("inferred_type", kind)
     )
+
+
+def _values_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes, which takes an odd number of them."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -36,16 +36,20 @@ def load_model(spark: SparkSession, path: str) -> CreditModel:
 def model_from_json(saved: Mapping) -> CreditModel:
     """A model from its plain form."""
     card = saved["scorecard"]
+    model, scale = LogisticModel(**card["model"]), ScoreScale(**card["scale"])
     return CreditModel(
-        CleaningRules(tuple(ColumnRule(**rule) for rule in saved["cleaning"]["rules"])),
+        cleaning_from_json(saved["cleaning"]),
         saved["caps"],
-        Scorecard(
-            bins_from_json(card["bins"]), LogisticModel(**card["model"]), ScoreScale(**card["scale"])
-        ),
+        Scorecard(bins_from_json(card["bins"]), model, scale),
         saved["information_values"],
     )
 
 
+def cleaning_from_json(saved: Mapping) -> CleaningRules:
+    """Cleaning rules from their plain form."""
+    return CleaningRules(tuple(ColumnRule(**rule) for rule in saved["rules"]))
+
+
 def bins_from_json(saved: Iterable[Mapping]) -> tuple[FeatureBins, ...]:
     """Bins from their plain form."""
     return tuple(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import policy
 from riskloom.operators.ordering import with_serial
 from riskloom.schemas import RAW_LOAN
+from riskloom.session import output_folder
 from riskloom.sources import storage
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.tables import read_parquet
@@ -13,10 +14,17 @@ RAW_CSV_TYPES = {policy.KEY: "bigint", **RAW_LOAN, "exported_at": "timestamp_ntz
 
 
 def read_raw_loans(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, or headed CSV as one file or a folder. Loans without ids get serial ones."""
+    """A Parquet table, or headed CSV as one file or a folder. Loans without ids get serial ones.
+
+    Fitting scans its input several times, so CSV is parsed once into evenly sized Parquet files in
+    the shared folder.
+    """
     name = storage.require(spark, path).rstrip("/").rpartition("/")[2]
     if ".csv" in name.lower() or storage.exists(spark, f"{path}/*.csv*"):
-        raw = read_csv(spark, path, RAW_CSV_TYPES)
-    else:
-        raw = read_parquet(spark, path)
+        parsed = _keyed(read_csv(spark, path, RAW_CSV_TYPES))
+        return save_parquet(parsed.hint("rebalance"), output_folder(spark))
+    return _keyed(read_parquet(spark, path))
+
+
+def _keyed(raw: DataFrame) -> DataFrame:
     return raw if policy.KEY in raw.columns else with_serial(raw, policy.KEY)

@@ -8,7 +8,10 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
-from riskloom.errors import MissingInputError
+from riskloom.errors import MissingInputError, OccupiedOutputError
+
+# What Spark's writers leave in a folder: parts, markers and checksums.
+WRITTEN_BY_SPARK = "{part-*,_*,.*.crc}"
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -46,6 +49,16 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path itself, once it is known to be free or to hold nothing but an earlier output."""
+    files, resolved = _resolve(spark, path)
+    if files.exists(resolved):
+        _, earlier_output = _resolve(spark, f"{path}/{WRITTEN_BY_SPARK}")
+        if len(files.listStatus(resolved)) > len(files.globStatus(earlier_output) or ()):
+            raise OccupiedOutputError(f"Not replacing {path}: it holds files of another origin.")
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write or replace a small file."""
     files, resolved = _resolve(spark, path)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.functions.scores import risk_tier
+from riskloom.functions.sqltext import quoted
 from riskloom.sources import storage
 
 
@@ -16,7 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """The table at `path`. A known schema saves Spark the job of inferring it."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(storage.require(spark, path))
@@ -24,7 +28,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
 
 def save_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return it as read from there."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(storage.replaceable(df.sparkSession, path), mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -38,3 +42,12 @@ def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None =
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return reader.parquet(path)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of a data folder available to Spark SQL, with a tier beside each score."""
+    for path in storage.matching(spark, storage.require(spark, table_path(data_dir, "*"))):
+        table = spark.read.parquet(path)
+        if "credit_score" in table.columns and "risk_tier" not in table.columns:
+            table = table.withColumn("risk_tier", risk_tier(table["credit_score"]))
+        table.createOrReplaceTempView(quoted(path.rpartition("/")[2].removesuffix(".parquet")))

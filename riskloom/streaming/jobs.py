@@ -9,7 +9,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom import policy
@@ -56,7 +55,9 @@ def keep_daily_tier_mix(scores: DataFrame, folder: str, interval: str | None = N
     return _upsert(history.daily_tier_mix(scores), ["score_day", "risk_tier"], folder, interval)
 
 
-def keep_monthly_default_trend(raw: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
+def keep_monthly_default_trend(
+    raw: DataFrame, folder: str, interval: str | None = None
+) -> LiveTable:
     """Keep the default rate per issue month, counting each loan by its current version.
 
     A new version has to take back what the old one added, which a streaming aggregate cannot do.
@@ -70,7 +71,8 @@ def keep_monthly_default_trend(raw: DataFrame, folder: str, interval: str | None
         changes = monitoring.version_changes(batch, loans.before(spark, batch_id)).persist()
         try:
             loans.upsert(changes.select(policy.KEY, "version"), batch_id)
-            months.replace(monitoring.moved_trend(changes, months.before(spark, batch_id)), batch_id)
+            trend = monitoring.moved_trend(changes, months.before(spark, batch_id))
+            months.replace(trend, batch_id)
         finally:
             changes.unpersist()
 
@@ -89,10 +91,9 @@ def monitor_model(
     figures = KeyedTable(f"{folder}/table", ["score_month"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = counts.before(spark, batch_id)
-        counts.replace(monitoring.outcome_counts(batch, loans, earlier), batch_id)
-        figures.replace(monitoring.monthly_figures(counts.before(spark, batch_id + 1)), batch_id)
+        earlier = counts.before(batch.sparkSession, batch_id)
+        totals = counts.replace(monitoring.outcome_counts(batch, loans, earlier), batch_id)
+        figures.replace(monitoring.monthly_figures(totals), batch_id)
 
     needed = scores.select(policy.KEY, "credit_score", "predicted_proba", "scored_at")
     query = _start(needed.writeStream.foreachBatch(apply), folder, interval)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.sources import storage
+from riskloom.sources.tables import save_parquet
 
 COMPLETE_BATCH = re.compile(r"(?P<path>.*/(?P<batch>\d+)-(?P<kind>full|changes))/_SUCCESS")
 
@@ -28,18 +29,24 @@ class KeyedTable:
         self._key = list(key)
         self._compact_every = compact_every
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make `rows` the whole table."""
-        rows.write.parquet(f"{self._folder}/{batch_id:010}-full", mode="overwrite")
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        return save_parquet(rows, f"{self._folder}/{batch_id:010}-full")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the rows, or put them in the place of the stored rows with their keys."""
-        if batch_id % self._compact_every:
-            path = f"{self._folder}/{batch_id:010}-changes"
-            changes.withColumn("_batch", F.lit(batch_id)).write.parquet(path, mode="overwrite")
-        else:
-            stored = self.before(changes.sparkSession, batch_id)
-            self.replace(changes if stored is None else self._overlay(stored, changes), batch_id)
+        """Add the rows, or put them in the place of the stored rows with their keys.
+
+        `changes` is computed exactly once, as the output of a stateful stream must be.
+        """
+        spark = changes.sparkSession
+        layers = self._layers(spark, batch_id)
+        if not layers:
+            self.replace(changes, batch_id)
+            return
+        path = f"{self._folder}/{batch_id:010}-changes"
+        save_parquet(changes.withColumn("_batch", F.lit(batch_id)), path)
+        if len(layers) >= self._compact_every:
+            self.replace(self._merged(spark, *layers, path), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as the last complete batch left it."""
@@ -50,22 +57,23 @@ class KeyedTable:
 
     def before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
         """The table as batch `batch_id` found it, even on a replay; None if there was none."""
-        markers = sorted(storage.matching(spark, f"{self._folder}/*/_SUCCESS"), reverse=True)
-        later = []
+        layers = self._layers(spark, batch_id)
+        return self._merged(spark, *layers) if layers else None
+
+    def _layers(self, spark: SparkSession, before: int | None) -> list[str]:
+        """The last full folder that precedes a batch, and the folders of changes since."""
+        markers = sorted(storage.matching(spark, f"{self._folder}/*/_SUCCESS"))
+        layers: list[str] = []
         for written in filter(None, map(COMPLETE_BATCH.fullmatch, markers)):
-            if batch_id is not None and int(written["batch"]) >= batch_id:
-                continue
-            if written["kind"] == "full":
-                stored = spark.read.parquet(written["path"])
-                return self._overlay(stored, self._newest(spark, later)) if later else stored
-            later.append(written["path"])
-        return None
-
-    def _newest(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        changes = spark.read.parquet(*paths)
-        values = F.struct(*changes.drop("_batch", *self._key).columns)
-        newest = changes.groupBy(*self._key).agg(F.max_by(values, "_batch").alias("newest"))
-        return newest.select(*self._key, "newest.*")
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, self._key, "left_anti").unionByName(changes)
+            if before is None or int(written["batch"]) < before:
+                layers = [*([] if written["kind"] == "full" else layers), written["path"]]
+        return layers
+
+    def _merged(self, spark: SparkSession, full: str, *changed: str) -> DataFrame:
+        stored = spark.read.parquet(full)
+        if not changed:
+            return stored
+        row = F.max_by(F.struct(*stored.drop(*self._key).columns), "_batch").alias("row")
+        newest = spark.read.parquet(*changed).groupBy(*self._key).agg(row)
+        unchanged = stored.join(newest, self._key, "left_anti")
+        return unchanged.unionByName(newest.select(*self._key, "row.*"))
