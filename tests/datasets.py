@@ -22,6 +22,7 @@ LOAN_TABLES = (
 
 NOON = datetime(2019, 6, 1, 12)
 EMPLOYMENT = [None, "", "<1", " 10+", "100", "99999999999 years", "ça dépend"]
+FREE_TEXT = ["", " ", "NA", '"', '""', "\\", 'a\\"b', "a\r\nb", "a\rb", "\n", "#1", "\t", "\0x"]
 
 # Per table and column, the values that are scattered over the rows.
 ODD_VALUES = {
@@ -37,7 +38,7 @@ ODD_VALUES = {
         "total_pymnt": [None, nan, 1e13],
         "issue_d": [None, "", "dec-2018", "December-2018", "Dec-18", " Dec-2018", "Foo-2018"],
         "addr_state": [None, ""],
-        "emp_title": ["", " ", "NA", '"', '""', "\\", 'a\\"b', "a\r\nb", "a\rb", "\n", "#1", "\t", "\0x"],
+        "emp_title": FREE_TEXT,
         "exported_at": [None, NOON],
     },
     "loan_applications": {
@@ -99,7 +100,8 @@ ODD_FILES = {
 
 
 def read(data_dir: str) -> dict[str, pa.Table]:
-    return {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in LOAN_TABLES + MODEL_TABLES}
+    names = LOAN_TABLES + MODEL_TABLES
+    return {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in names}
 
 
 def write(tables: dict[str, pa.Table], folder: Path, files: int = 3) -> str:

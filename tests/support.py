@@ -1,6 +1,9 @@
 """Comparisons, and plain single-machine versions of what the library computes on Spark."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -25,6 +28,13 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=_sort_key)
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def duck(data_dir: str, sql: str):
     """The result of DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
@@ -60,6 +70,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             assert same, f"{a!r} instead of {b!r}\n     got {got}\n  wanted {wanted}"
 
 
+def course_of(goods, bads) -> str:
+    """How the default rate moves from bin to bin: 'u' for up, 'd' for down and '=' for neither."""
+    rates = [bad / (good + bad) for good, bad in zip(goods, bads)]
+    return "".join("u" if a < b else "d" if a > b else "=" for a, b in pairwise(rates))
+
+
 def rank_sum_auc(risk, bad) -> float:
     ranks, bad = pd.Series(np.asarray(risk, float)).rank().to_numpy(), np.asarray(bad, bool)
     bads, goods = bad.sum(), (~bad).sum()
@@ -67,7 +83,7 @@ def rank_sum_auc(risk, bad) -> float:
 
 
 def newton_fit(x, y) -> np.ndarray:
-    """Intercept and coefficients that minimise summed log-loss plus half the squared coefficients."""
+    """Intercept and coefficients minimising summed log-loss plus half the squared coefficients."""
     x = np.column_stack([np.ones(len(x)), x])
     ridge = np.diag([0.0] + [1.0] * (x.shape[1] - 1))
     weights = np.zeros(x.shape[1])
