@@ -82,6 +82,25 @@ def rank_sum_auc(risk, bad) -> float:
     return (ranks[bad].sum() - bads * (bads + 1) / 2) / (bads * goods)
 
 
+def exact_ks(risk, bad, thresholds=None) -> float:
+    risk, bad = np.asarray(risk, float), np.asarray(bad, bool)
+    thresholds = risk if thresholds is None else thresholds
+    bads, goods = (np.sort(own) for own in (risk[bad], risk[~bad]))
+    shares = [np.searchsorted(own, thresholds, side="right") / len(own) for own in (bads, goods)]
+    return np.abs(shares[0] - shares[1]).max()
+
+
+def scaled_scores(probabilities, extremes=None) -> np.ndarray:
+    """Unrounded scores, linear in the log-odds, with the range of `extremes` at 900 and 300."""
+
+    def log_odds(p):
+        p = np.clip(np.asarray(p), 1e-6, 1 - 1e-6)
+        return np.log(p / (1 - p))
+
+    ends = log_odds(probabilities if extremes is None else extremes)
+    return np.interp(log_odds(probabilities), [ends.min(), ends.max()], [900, 300])
+
+
 def newton_fit(x, y) -> np.ndarray:
     """Intercept and coefficients minimising summed log-loss plus half the squared coefficients."""
     x = np.column_stack([np.ones(len(x)), x])
