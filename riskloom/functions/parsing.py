@@ -12,8 +12,8 @@ ISSUE_MONTH = r"(?i)\A(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{
 
 # The spellings of "missing" that spreadsheets and data frame libraries write.
 NULL_TOKENS = (
-    *("", "n/a", "N/A", "NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "", "n/a", "N/A", "NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 

@@ -1,7 +1,7 @@
 """Names and numbers as SQL text.
 
-Every `Column` operation is a call into the JVM. Expressions with hundreds of parts, such as a bin
-lookup, are therefore written as text and parsed in one call.
+Every `Column` operation is a call into the JVM. Expressions that span many columns or hold a
+model's numbers are therefore written as text and parsed in one call.
 """
 
 import math

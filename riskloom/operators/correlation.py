@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.sqltext import as_number
-from riskloom.operators.frames import local_table, zero_filled
+from riskloom.operators.frames import local_table, melt_numbers, zero_filled
 
 MOMENTS = """pair bigint, n double, mean_a double, mean_b double, spread_a double, spread_b double,
     together double, min_a double, max_a double, min_b double, max_b double"""
@@ -56,13 +56,26 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def target_correlation(
     df: DataFrame, features: Sequence[str], label: str = policy.LABEL
 ) -> DataFrame:
-    """Each feature's correlation with the outcome, most protective first."""
-    return (
-        correlation_matrix(df, [*features, label])
-        .where((F.col("column_b") == label) & (F.col("column_a") != label))
-        .select(F.col("column_a").alias("feature"), "pairs", "correlation")
-        .orderBy(F.asc_nulls_last("correlation"))
+    """Each feature's correlation with the outcome, most protective first.
+
+    With one pair per feature, Spark's own aggregates are enough.
+    """
+    spreads = "regr_sxx(bad, value) * regr_syy(bad, value)"
+    pearson = f"try_divide(regr_sxy(bad, value), sqrt({spreads}))"
+    both_vary = "min(value) < max(value) AND min(bad) < max(bad)"
+    measured = (
+        melt_numbers(df, features, [label])
+        .withColumnRenamed(label, "bad")
+        .where("value IS NOT NULL AND bad IS NOT NULL")
+        .groupBy("position")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
+        )
     )
+    listed = local_table(df.sparkSession, enumerate(features), "position int, feature string")
+    filled = zero_filled(listed, measured, ["position"]).drop("position")
+    return filled.orderBy(F.asc_nulls_last("correlation"))
 
 
 def _task_moments(values: DataFrame) -> DataFrame:

@@ -14,20 +14,17 @@ from riskloom.functions.scores import risk_tier, tier_number
 from riskloom.operators.frames import report_total
 
 
-def latest_scores(history: DataFrame) -> DataFrame:
-    """Each loan's current score and how often it was scored, from a batch or a stream."""
+def latest_scores(history: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each loan's current score and how often it was scored, going on from an `earlier` result."""
+    rows = history.withColumn("times_scored", F.lit(1))
+    if earlier is not None:
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
     latest = F.max(_in_time_order("credit_score", "predicted_proba"))
+    tier = risk_tier(F.col("latest.credit_score")).alias("risk_tier")
     return (
-        history.groupBy(policy.KEY)
-        .agg(latest.alias("latest"), F.count("*").alias("times_scored"))
-        .select(
-            policy.KEY,
-            "latest.score_id",
-            "latest.credit_score",
-            "latest.predicted_proba",
-            risk_tier(F.col("latest.credit_score")).alias("risk_tier"),
-            "times_scored",
-        )
+        rows.groupBy(policy.KEY)
+        .agg(latest.alias("latest"), F.sum("times_scored").alias("times_scored"))
+        .select(policy.KEY, "latest.*", tier, "times_scored")
     )
 
 

@@ -1,7 +1,9 @@
 """Jobs that end in a table of scored loans."""
 
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from riskloom.operators.credit_model import CreditModel, fit_credit_model
 from riskloom.operators.sampling import stratified_split
 from riskloom.operators.scorecard import encoded_patterns, fit_scorecard
 from riskloom.operators.woe import encode
+from riskloom.sources import storage
 from riskloom.sources.models import load_model, save_model
 from riskloom.sources.stages import StageFolder
+from riskloom.sources.tables import on_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +41,16 @@ def save_scored(scored: DataFrame, output: StageFolder, name: str) -> tuple[Data
 def refit_scorecard(
     loans: DataFrame, bins: Sequence[FeatureBins], output: StageFolder
 ) -> DataFrame:
-    """Keep the bins, fit new coefficients on a train side, and save every loan as `scored`."""
+    """Keep the bins, fit new coefficients on a train side, and save every loan as `scored`.
+
+    `scorecard.json` reports the new model with its score range and tier counts.
+    """
     sides = stratified_split(loans)
     scorecard = fit_scorecard(encoded_patterns(encode(sides, bins), bins), bins)
-    return save_scored(scorecard.score(sides), output, "scored")[0]
+    scored, summary = save_scored(scorecard.score(on_all_cores(sides)), output, "scored")
+    report = json.dumps({**asdict(scorecard), "summary": summary}, indent=2)
+    storage.write_text(loans.sparkSession, output.path("scorecard.json"), report)
+    return scored
 
 
 def train_origination_model(raw: DataFrame, model_path: str) -> CreditModel:
@@ -53,6 +63,6 @@ def train_origination_model(raw: DataFrame, model_path: str) -> CreditModel:
 def score_open_loans(raw: DataFrame, model_path: str, output: StageFolder) -> DataFrame:
     """Save the running loans as `scored_open_loans`, with a saved model's features and scores."""
     model = load_model(raw.sparkSession, model_path)
-    results = ("predicted_proba", "credit_score", "risk_tier")
-    scored = model.score(open_loans(raw)).select(policy.KEY, *model.information_values, *results)
+    shown = (policy.KEY, *model.information_values, "predicted_proba", "credit_score", "risk_tier")
+    scored = model.score(open_loans(raw)).select(*shown)
     return save_scored(scored, output, "scored_open_loans")[0]

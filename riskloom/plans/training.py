@@ -7,6 +7,7 @@ scans of a fit read only the columns they need, and allows a stopped run to be r
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from riskloom.operators.bins import BinCounts
 from riskloom.operators.cleaning import closed_loans, fit_cleaning, missing_tests, modelling_columns
 from riskloom.operators.credit_model import CreditModel
 from riskloom.operators.features import engineer, fit_caps
-from riskloom.operators.frames import local_table
+from riskloom.operators.frames import local_table, name_at
 from riskloom.operators.sampling import TEST, stratified_split
 from riskloom.operators.scorecard import encoded_patterns, fit_scorecard
 from riskloom.operators.selection import fit_bins, keep_informative
@@ -29,6 +30,7 @@ from riskloom.session import concurrently
 from riskloom.sources.models import bins_from_json, model_from_json, save_model
 from riskloom.sources.raw_loans import read_raw_loans
 from riskloom.sources.stages import StageFolder
+from riskloom.sources.tables import on_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +107,7 @@ class TrainingRun:
         """Stage 1: keep and label the closed loans, drop sparse columns and fill gaps."""
         loans = modelling_columns(closed_loans(raw))
         rules = fit_cleaning(loans, max_missing_share=self.settings.max_missing_share)
-        filled = rules.apply(loans)
+        filled = rules.apply(on_all_cores(loans))
 
         seen = Observation()
         gaps = " + ".join(f"int({test})" for test in missing_tests(filled).values())
@@ -179,6 +181,20 @@ class TrainingRun:
         """A finished stage's table."""
         return self.folder.read(stage)[0]
 
+    def audit(self) -> DataFrame:
+        """Rows, distinct loans and defaults of each stage table, which should all agree."""
+        tables = (
+            self.table(stage).select(F.lit(at).alias("position"), policy.KEY, policy.LABEL)
+            for at, stage in enumerate(STAGES)
+        )
+        counts = reduce(DataFrame.union, tables).groupBy("position")
+        return counts.agg(
+            name_at(STAGES).alias("stage"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(policy.KEY).alias("distinct_loans"),
+            F.sum(policy.LABEL).alias("defaults"),
+        ).drop("position")
+
     def iv_summary(self) -> DataFrame | None:
         """The kept features as `(feature, iv)`, highest first; None without a WoE stage."""
         receipt = self.folder.receipt("woe")

@@ -25,7 +25,8 @@ def stream_latest_scores(
 ) -> DataFrame:
     """Keep each loan's current score up to date as scores arrive."""
     scores = stream_parquet(spark, table_path(data_dir, "scored_results"))
-    return jobs.keep_latest_scores(scores, output_folder(spark, output_dir)).final()
+    live = jobs.keep_latest_scores(scores, output_folder(spark, output_dir))
+    return live.final().drop("scored_at")
 
 
 def stream_daily_tier_mix(

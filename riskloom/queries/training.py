@@ -1,7 +1,5 @@
 """The training run on the raw loans, as a whole and up to each of its first stages."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from riskloom.operators.bins import feature_rows
 from riskloom.operators.cleaning import closed_loans, fit_cleaning
 from riskloom.operators.frames import conform
 from riskloom.plans.intake import clean_delivery
-from riskloom.plans.training import STAGES, TrainingRun
+from riskloom.plans.training import TrainingRun
 from riskloom.schemas import CLEANED_LOAN, ENGINEERED_FEATURES
 from riskloom.session import output_folder
-from riskloom.sources.raw_loans import read_raw_loans
 from riskloom.sources.tables import read_table, table_path
 
 
@@ -67,26 +64,16 @@ def woe_encode_and_select(
 def resume_from_saved_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: stop a run after its features stage, resume it, and audit the stages."""
-    folder = output_folder(spark, output_dir)
-    _cleaned_run(spark, data_dir, folder).engineer()
-
-    restarted = TrainingRun(spark, folder)
-    reused = restarted.complete_stages()
-    audits = (
-        restarted.table(stage).agg(
-            F.lit(stage).alias("stage"),
-            F.lit(stage in reused).alias("reused"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("loan_id").alias("distinct_loans"),
-            F.sum("bad_loan").alias("defaults"),
-        )
-        for stage in STAGES
-    )
-    return reduce(DataFrame.unionByName, audits)
+    """Finish a stopped run and audit its stages; a new folder first gets the first two stages."""
+    run = TrainingRun(spark, output_folder(spark, output_dir))
+    if not run.finished_stages():
+        run.clean(read_table(spark, data_dir, "raw_loans"))
+        run.engineer()
+    reused = F.col("stage").isin(run.complete_stages()).alias("reused")
+    return run.audit().select("stage", reused, "row_count", "distinct_loans", "defaults")
 
 
 def _cleaned_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrainingRun:
     run = TrainingRun(spark, output_folder(spark, output_dir))
-    run.clean(read_raw_loans(spark, table_path(data_dir, "raw_loans")))
+    run.clean(read_table(spark, data_dir, "raw_loans"))
     return run

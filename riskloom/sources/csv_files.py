@@ -66,12 +66,14 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     """
     multiline = _values_span_lines(spark, storage.require(spark, path))
     text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    if types is not None:
+        text = text.drop(*(name for name in text.columns if name not in types))
     text = text.withColumns({name: unless_missing(text[quoted(name)]) for name in text.columns})
     if types is None:
         found = infer_types(melt_text(text, text.columns), "position")
         inferred = dict(found.select("position", "inferred_type").collect())
         types = {name: inferred.get(at, "double") for at, name in enumerate(text.columns)}
-    kinds = {quoted(name): types[name] for name in text.columns if name in types}
+    kinds = {quoted(name): types[name] for name in text.columns}
     return text.selectExpr(*(f"try_cast({c} AS {kind}) AS {c}" for c, kind in kinds.items()))
 
 

@@ -16,13 +16,11 @@ RAW_CSV_TYPES = {policy.KEY: "bigint", **RAW_LOAN, "exported_at": "timestamp_ntz
 def read_raw_loans(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, or headed CSV as one file or a folder. Loans without ids get serial ones.
 
-    Fitting scans its input several times, so CSV is parsed once into evenly sized Parquet files in
-    the shared folder.
+    Fitting scans its input several times, so CSV is parsed once, into the shared folder.
     """
     name = storage.require(spark, path).rstrip("/").rpartition("/")[2]
     if ".csv" in name.lower() or storage.exists(spark, f"{path}/*.csv*"):
-        parsed = _keyed(read_csv(spark, path, RAW_CSV_TYPES))
-        return save_parquet(parsed.hint("rebalance"), output_folder(spark))
+        return save_parquet(_keyed(read_csv(spark, path, RAW_CSV_TYPES)), output_folder(spark))
     return _keyed(read_parquet(spark, path))
 
 

@@ -4,7 +4,7 @@ This is the only module that reaches past PySpark's API, which has no such calls
 """
 
 from collections.abc import Iterable
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(resolved)
 
 
+def file_size(spark: SparkSession, file_uri: str) -> int:
+    """The length in bytes of a file, named as `DataFrame.inputFiles` names it."""
+    files, resolved = _resolve(spark, unquote(file_uri))
+    return files.getFileStatus(resolved).getLen()
+
+
 def holds_any(spark: SparkSession, path: str, file_uris: Iterable[str]) -> bool:
     """Whether one of the files, as `DataFrame.inputFiles` lists them, is at or under the path."""
     files, resolved = _resolve(spark, path)

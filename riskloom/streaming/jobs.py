@@ -46,13 +46,26 @@ def score_open_loans(
 
 
 def keep_latest_scores(scores: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep each loan's current score. The state has one small row per loan."""
-    return _upsert(history.latest_scores(scores), [policy.KEY], folder, interval)
+    """Keep each loan's current score.
+
+    Each batch is merged with its loans' stored rows. A streaming aggregate would hold a second copy
+    of the table, one row for every loan there ever was, in the executors' state stores.
+    """
+    table = KeyedTable(f"{folder}/table", [policy.KEY])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(history.latest_scores(batch, table.touched_by(batch, batch_id)), batch_id)
+
+    query = _start(scores.writeStream.foreachBatch(apply), folder, interval)
+    return LiveTable(query, lambda: table.read(scores.sparkSession))
 
 
 def keep_daily_tier_mix(scores: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep volume and means per day and tier. The state grows by five rows a day."""
-    return _upsert(history.daily_tier_mix(scores), ["score_day", "risk_tier"], folder, interval)
+    table = KeyedTable(f"{folder}/table", ["score_day", "risk_tier"])
+    changed_days = history.daily_tier_mix(scores).writeStream.outputMode("update")
+    query = _start(changed_days.foreachBatch(table.upsert), folder, interval)
+    return LiveTable(query, lambda: table.read(scores.sparkSession))
 
 
 def keep_monthly_default_trend(
@@ -67,11 +80,10 @@ def keep_monthly_default_trend(
     months = KeyedTable(f"{folder}/table", ["issue_month"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = monitoring.version_changes(batch, loans.before(spark, batch_id)).persist()
+        changes = monitoring.version_changes(batch, loans.touched_by(batch, batch_id)).persist()
         try:
             loans.upsert(changes.select(policy.KEY, "version"), batch_id)
-            trend = monitoring.moved_trend(changes, months.before(spark, batch_id))
+            trend = monitoring.moved_trend(changes, months.before(batch.sparkSession, batch_id))
             months.replace(trend, batch_id)
         finally:
             changes.unpersist()
@@ -100,12 +112,6 @@ def monitor_model(
     return LiveTable(query, lambda: figures.read(scores.sparkSession))
 
 
-def _upsert(aggregate: DataFrame, key: list[str], folder: str, interval: str | None) -> LiveTable:
-    table = KeyedTable(f"{folder}/table", key)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return LiveTable(_start(writer, folder, interval), lambda: table.read(aggregate.sparkSession))
-
-
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

@@ -16,6 +16,8 @@ from riskloom.sources.tables import save_parquet
 
 COMPLETE_BATCH = re.compile(r"(?P<path>.*/(?P<batch>\d+)-(?P<kind>full|changes))/_SUCCESS")
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class KeyedTable:
     """Rows that are unique by `key`.
@@ -60,6 +62,18 @@ class KeyedTable:
         layers = self._layers(spark, batch_id)
         return self._merged(spark, *layers) if layers else None
 
+    def touched_by(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Like `before`, but only the rows whose key occurs in the batch.
+
+        The keys of a small batch are broadcast, so that the table is scanned and not shuffled.
+        """
+        stored = self.before(batch.sparkSession, batch_id)
+        if stored is None:
+            return None
+        keys = batch.select(*self._key)
+        small = keys.count() <= MAX_BROADCAST_KEYS
+        return stored.join(F.broadcast(keys) if small else keys.distinct(), self._key, "left_semi")
+
     def _layers(self, spark: SparkSession, before: int | None) -> list[str]:
         """The last full folder that precedes a batch, and the folders of changes since."""
         markers = sorted(storage.matching(spark, f"{self._folder}/*/_SUCCESS"))

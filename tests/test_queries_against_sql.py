@@ -1,16 +1,20 @@
 """Every query that SQL can state returns what DuckDB gets from that SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from riskloom.errors import NothingToFitError
 from riskloom.queries.catalog import QUERIES, portable_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED = [name for name in QUERIES if portable_sql(name)]
 FOLDERS = ("data_dir", "awkward_dir", "no_defaults_dir", "empty_dir")
 
+# All-pairs joins, row-by-row Python, and aggregates that gather a whole group in one task.
+UNSCALABLE_STEPS = re.compile(r"Cartesian|NestedLoop|BatchEvalPython|collect_|percentile\(|mode\(")
+
 # These list their columns or features even without loans, where their SQL lists nothing.
 ROWS_WITHOUT_LOANS = {
     "coerce_numeric_text": 6,
@@ -41,7 +45,9 @@ def comparisons(request, spark):
     """The selected cases, started several at a time because none of them keeps the cores busy."""
 
     def compare(data_dir, name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+        result = QUERIES[name](spark, data_dir)
+        assert not UNSCALABLE_STEPS.findall(plan_of(result))
+        assert_matches_sql(result, data_dir, name)
 
     selected = [
         (item.callspec.params["folder"], item.callspec.params["name"])

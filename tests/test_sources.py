@@ -4,18 +4,21 @@ import csv
 import math
 from datetime import date, datetime
 from decimal import Decimal
-from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from riskloom import session
 from riskloom.errors import MissingInputError, OccupiedOutputError, RiskloomError
-from riskloom.sources import deliveries
+from riskloom.sources import deliveries, tables
 from riskloom.sources.csv_files import read_csv, save_csv
 from riskloom.sources.raw_loans import read_raw_loans
 from riskloom.sources.tables import read_table, save_parquet
 from tests.datasets import FREE_TEXT
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 
 def lines_of(spark, **files):
@@ -118,14 +121,30 @@ def test_unreadable_lines_are_set_aside_with_their_reason(spark):
     assert dict(rejected.select("line_text", "reason").collect()) == reasons | {"3,4": "no header"}
 
 
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
-    session.cut_lineage(spark.range(1))
-    named = spark.conf.get("spark.checkpoint.dir")
-    assert named in spark.sparkContext.getCheckpointDir()
-    assert session.output_folder(spark).startswith(named)
+def test_rows_are_spread_only_if_few_tasks_would_read_them(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(tables, "SMALL_TASK_ROWS", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    configure({"spark.sql.files.maxPartitionBytes": "8000"})
+    for group_size, shuffled in ((10_000, True), (500, False)):
+        path = str(tmp_path / f"groups of {group_size}.parquet")
+        pq.write_table(pa.table({"id": range(10_000)}), path, row_group_size=group_size)
+        spread = tables.on_all_cores(spark.read.parquet(path))
+        assert ("Exchange" in plan_of(spread)) == shuffled
+        assert spread.distinct().count() == 10_000
+
+
+def cluster_session(settings):
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    return Mock(conf=settings, sparkContext=context)
+
+
+def test_a_cluster_works_in_the_folder_that_its_session_names():
+    spark = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert session.output_folder(spark).startswith("hdfs:///shared/")
+    spark.sparkContext.setCheckpointDir.assert_called_with("hdfs:///shared")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RiskloomError, match="spark.checkpoint.dir"):
-        session.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        session.shared_root(cluster_session({}))
