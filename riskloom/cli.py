@@ -116,6 +116,7 @@ def build_parser() -> ArgumentParser:
         for name in operands:
             command.add_argument(name, help=OPERANDS[name])
         command.add_argument("--rows", type=int, default=20, help="result rows to print")
+        command.add_argument("--spark-log", default="ERROR", help="the level of Spark's own log")
         return command
 
     for job, source in ((train, "raw"), (clean, "raw"), (intake, "files")):
@@ -144,8 +145,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session()
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        spark = SparkSession.getActiveSession() or get_session()
         args.job(spark, args).show(args.rows, truncate=40)
     except RiskloomError as error:
         print(f"riskloom: {error}", file=sys.stderr)

@@ -10,7 +10,7 @@ class MissingInputError(RiskloomError, FileNotFoundError):
 
 
 class OccupiedOutputError(RiskloomError):
-    """Writing an output would destroy the job's own input, or files that no job wrote."""
+    """Writing an output would destroy the job's own input, or spoil files of another origin."""
 
 
 class NothingToFitError(RiskloomError):

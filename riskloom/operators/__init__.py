@@ -1 +1,5 @@
-"""Transformations, fits and reports over DataFrames. They know nothing about paths."""
+"""Transformations and fits on DataFrames.
+
+A `label` column holds 1 for a bad loan and 0 for a good one, and is never null. A fit may scan its
+input more than once, so the input must give the same rows each time.
+"""

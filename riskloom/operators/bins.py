@@ -111,11 +111,12 @@ def bin_rows(
 
 
 def feature_rows(spark: SparkSession, features: Iterable[BinCounts]) -> DataFrame:
-    """One row per feature, with its bins as arrays."""
-    rows = [
-        (c.feature, sum(c.goods) + sum(c.bads), c.cuts, c.goods, c.bads, c.woes, c.binned_iv, c.iv)
-        for c in features
-    ]
+    """One row per feature, with its bins as arrays. A feature without values has one empty bin."""
+    rows = []
+    for counts in features:
+        own = counts if counts.goods else counts.merged(())
+        bins = (own.cuts, own.goods, own.bads, own.woes)
+        rows.append((own.feature, sum(own.goods) + sum(own.bads), *bins, own.binned_iv, own.iv))
     ddl = """feature string, non_null bigint, cuts array<double>, goods array<bigint>,
         bads array<bigint>, woes array<double>, binned_iv double, iv double"""
     return local_table(spark, rows, ddl)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions.loans import default_flag, is_closed
 from riskloom.functions.sqltext import as_number, quoted
+from riskloom.operators.features import coerce_numbers
 from riskloom.operators.frames import local_table, melt_text, numeric_columns, require_columns
 from riskloom.operators.quantiles import Distributions
 from riskloom.session import concurrently
@@ -64,18 +65,21 @@ class CleaningRules:
         return [rule.column for rule in self.rules if rule.dropped]
 
     def apply(self, loans: DataFrame) -> DataFrame:
-        """Drop and fill. Numbers become doubles, so that a median of 2.5 is not truncated."""
-        types = dict(loans.dtypes)
+        """Drop and fill. Numbers become doubles, so that a median of 2.5 is not truncated.
+
+        A column may arrive as text although it was learned as a number, or the other way round.
+        """
+        fills = {rule.column: rule.fill for rule in self.rules if rule.column in loans.columns}
+        medians = {name: fill for name, fill in fills.items() if isinstance(fill, float)}
+        modes = {name: fill for name, fill in fills.items() if isinstance(fill, str)}
+        kinds = dict(loans.dtypes) | dict.fromkeys(numeric_columns(loans), "string")
         filled = {}
-        for rule in self.rules:
-            if rule.fill is None or rule.column not in types:
-                continue
-            if isinstance(rule.fill, str):
-                value, fill = quoted(rule.column), F.lit(rule.fill).cast(types[rule.column])
-            else:
-                value, fill = as_number(rule.column), F.lit(rule.fill)
-            filled[rule.column] = F.ifnull(F.expr(value), fill)
-        return loans.drop(*self.dropped).withColumns(filled)
+        for name, median in medians.items():
+            filled[name] = F.ifnull(F.expr(as_number(name)), F.lit(median))
+        for name, mode in modes.items():
+            text = F.col(quoted(name)).cast("string")
+            filled[name] = F.ifnull(text, F.lit(mode)).cast(kinds[name])
+        return coerce_numbers(loans.drop(*self.dropped), medians).withColumns(filled)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The rules as a report, which is empty if they were learned from no loans."""

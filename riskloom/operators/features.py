@@ -12,6 +12,9 @@ from riskloom.functions.parsing import decimal_number, employment_years, percent
 from riskloom.operators.frames import numeric_columns
 from riskloom.operators.quantiles import exact_quantiles
 
+# The numbers that exports write with a unit, like ' 36 months' and '13.56%'.
+NUMBER_READERS = {"term": term_months, "int_rate": percent_number}
+
 
 class Derivation(NamedTuple):
     """A formula and the columns that it is given, in order."""
@@ -42,15 +45,17 @@ def source_columns(features: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(column for inputs in sources for column in inputs))
 
 
-def parse_loan_terms(loans: DataFrame, percent_columns: Sequence[str] = ("int_rate",)) -> DataFrame:
-    """Turn the term and percentages into numbers where they are still text."""
-    percentages = dict.fromkeys(percent_columns, percent_number)
-    return _parse_text(loans, {"term": term_months, **percentages})
-
+def coerce_numbers(
+    loans: DataFrame, columns: Iterable[str], readers: Mapping[str, Callable] = NUMBER_READERS
+) -> DataFrame:
+    """Turn those of `columns` that are text into doubles; what cannot be read becomes null.
 
-def coerce_numbers(loans: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn those of `columns` that are text into doubles; what is no number becomes null."""
-    return _parse_text(loans, dict.fromkeys(columns, decimal_number))
+    A column without an entry in `readers` has to hold plain decimal numbers.
+    """
+    text = {name for name, kind in loans.dtypes if kind == "string"}
+    return loans.withColumns(
+        {name: readers.get(name, decimal_number)(F.col(name)) for name in columns if name in text}
+    )
 
 
 def fit_caps(
@@ -94,9 +99,4 @@ def derive_features(loans: DataFrame, names: Iterable[str] = tuple(DERIVED_FEATU
 
 def engineer(cleaned: DataFrame, caps: Mapping[str, float]) -> DataFrame:
     """Parse, cap and derive: one projection, usable on a batch or a stream."""
-    return derive_features(cap_outliers(parse_loan_terms(cleaned), caps))
-
-
-def _parse_text(loans: DataFrame, parsers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    text = [name for name, kind in loans.dtypes if kind == "string" and name in parsers]
-    return loans.withColumns({name: parsers[name](F.col(name)) for name in text})
+    return derive_features(cap_outliers(coerce_numbers(cleaned, [*NUMBER_READERS, *caps]), caps))

@@ -77,9 +77,12 @@ def load_scores(predictions: DataFrame, loans: DataFrame, data_dir: str) -> Data
 
 def append_scores(scores: DataFrame, data_dir: str) -> None:
     """Append keyed scores to the score table, which has a folder per tier, sorted by score."""
+    spark, path = scores.sparkSession, table_path(data_dir, SCORES)
+    if storage.is_file(spark, path) or storage.exists(spark, f"{path}/*.parquet"):
+        raise OccupiedOutputError(f"Not appending to {path}: it is not partitioned by tier.")
     rows = conform(scores.withColumn("risk_tier", risk_tier(F.col("credit_score"))), SCORE_TABLE)
     writer = rows.sortWithinPartitions("risk_tier", "credit_score").write.partitionBy("risk_tier")
-    writer.parquet(table_path(data_dir, SCORES), mode="append")
+    writer.parquet(path, mode="append")
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of eight raw columns over the closed loans."""
-    parsed = features.parse_loan_terms(_closed(spark, data_dir))
+    parsed = features.coerce_numbers(_closed(spark, data_dir), RAW_HISTOGRAM_COLUMNS)
     return _histograms(parsed, RAW_HISTOGRAM_COLUMNS, 40)
 
 

@@ -15,7 +15,6 @@ from riskloom import policy
 from riskloom.operators import history, monitoring
 from riskloom.operators.cleaning import open_loans
 from riskloom.operators.credit_model import CreditModel
-from riskloom.operators.features import parse_loan_terms
 from riskloom.operators.scorecard import Scorecard
 from riskloom.streaming.sink import KeyedTable
 
@@ -37,8 +36,7 @@ def score_open_loans(
     raw: DataFrame, model: Scorecard | CreditModel, folder: str, interval: str | None = None
 ) -> LiveTable:
     """Append a score for every arriving record of a running loan. No state is needed."""
-    loans = open_loans(raw)
-    scored = model.score(parse_loan_terms(loans) if isinstance(model, Scorecard) else loans)
+    scored = model.score(open_loans(raw))
     rows = scored.select(policy.KEY, "predicted_proba", "credit_score", "risk_tier")
     path = f"{folder}/table"
     query = _start(rows.writeStream.format("parquet").option("path", path), folder, interval)

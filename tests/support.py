@@ -1,8 +1,6 @@
 """Comparisons, and plain single-machine versions of what the library computes on Spark."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,10 +27,8 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    """What `explain` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """What `explain` prints. Capturing its output instead would not be safe across threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def duck(data_dir: str, sql: str):
@@ -64,7 +60,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for got, wanted in zip(actual, expected):
         for a, b in zip(got, wanted, strict=True):
             if isinstance(a, float) and isinstance(b, float):
-                same = math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+                close = math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+                same = close or (math.isnan(a) and math.isnan(b))
             else:
                 same = a == b
             assert same, f"{a!r} instead of {b!r}\n     got {got}\n  wanted {wanted}"

@@ -108,6 +108,13 @@ def test_valid_predictions_are_appended_under_new_lasting_keys(spark, awkward_di
     assert len(list(tmp_path.glob("scored_results.parquet/risk_tier=*"))) == 5
 
 
+def test_scores_are_not_appended_to_a_table_of_another_layout(spark, tiny_dir, tmp_path):
+    scores = read_table(spark, tiny_dir, "scored_results")
+    scores.write.parquet(str(tmp_path / "scored_results.parquet"))
+    with pytest.raises(OccupiedOutputError):
+        loading.append_scores(scores, str(tmp_path))
+
+
 def test_a_batch_without_valid_predictions_appends_nothing(spark, empty_dir):
     assert ingest.load_scored_results(spark, empty_dir).isEmpty()
 

@@ -56,6 +56,15 @@ def test_rules_apply_to_new_loans_without_looking_at_them(spark):
     assert rows_of(rules.apply(table(spark, [None, 99.0], "dti double"))) == [(15.0,), (99.0,)]
 
 
+def test_rules_and_features_take_terms_as_text_or_as_numbers(spark):
+    gap = [(None, None)]
+    exported = table(spark, [(" 36 months", "9.5%")] * 2 + gap, "term string, int_rate string")
+    typed = table(spark, [(36, 9.5)] * 2 + gap, "term int, int_rate double")
+    for learned_from, applied_to in ((exported, typed), (typed, exported)):
+        filled = cleaning.fit_cleaning(learned_from).apply(applied_to)
+        assert rows_of(features.engineer(filled, caps={})) == [(36.0, 9.5)] * 3
+
+
 def test_capping_interpolates_and_keeps_gaps(spark):
     loans = table(spark, [1.0, 2.0, 3.0, 100.0, None, math.nan], "dti double")
     capped = features.cap_outliers(loans, features.fit_caps(loans))
