@@ -1,28 +1,25 @@
-"""Checks of a model beyond its headline figures: holdouts, later years, segments, challengers."""
+"""Checks of a model beyond its headline figures: holdouts, later years, segments and drift."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.errors import NothingToFitError
 from riskloom.functions.outcomes import loans_and_defaults
 from riskloom.operators.bins import FeatureBins
+from riskloom.operators.bucketing import Lookup, look_up
 from riskloom.operators.decisions import classification_report, confusion_counts
 from riskloom.operators.discrimination import class_curve, ranking_metrics
 from riskloom.operators.features import coerce_numbers
-from riskloom.operators.frames import (
-    conform,
-    local_table,
-    melt_text,
-    name_at,
-    require_columns,
-    zero_filled,
-)
+from riskloom.operators.frames import conform, melt_text, name_at, require_columns
 from riskloom.operators.logistic import count_patterns, fit_logistic
+from riskloom.operators.prebinning import quantile_prebins
 from riskloom.operators.sampling import TEST, TRAIN
 from riskloom.operators.woe import feature_iv
+from riskloom.session import concurrently
 
 
 def predict_from_train(
@@ -51,6 +48,31 @@ def holdout_report(predicted: DataFrame, label: str = policy.LABEL) -> DataFrame
     return classification_report(confusion_counts(held_out, label=label, weight="weight"))
 
 
+def cross_validation(
+    encoded: DataFrame,
+    columns: Sequence[str],
+    folds: int = 5,
+    label: str = policy.LABEL,
+    seed: int = policy.SEED,
+) -> DataFrame:
+    """Each fold's calibration and ranking under the model that was fitted on the other folds.
+
+    A loan's fold follows from its id, so that its copies stay together. The loans are read once.
+    """
+    fold = (F.pmod(F.xxhash64(F.lit(seed), policy.KEY), folds) + 1).cast("int")
+    patterns = count_patterns(encoded.withColumn("fold", fold), [*columns, label, "fold"])
+
+    def probability_without(number: int) -> Column:
+        return fit_logistic(patterns.where(F.col("fold") != number), columns, label).probability()
+
+    fits = (partial(probability_without, number) for number in range(1, folds + 1))
+    unseen = F.element_at(F.array(*concurrently(encoded.sparkSession, *fits)), F.col("fold"))
+    predicted = patterns.withColumn("predicted_proba", unseen)
+    curve = class_curve(predicted, ["fold"], label=label, weight="weight")
+    metrics = ranking_metrics(curve, ["fold"])
+    return metrics.select("fold", "loans", "defaults", "mean_proba", "auc", "gini", "ks")
+
+
 def out_of_time_validation(
     encoded: DataFrame, columns: Sequence[str], first_test_year: int, label: str = policy.LABEL
 ) -> DataFrame:
@@ -85,29 +107,28 @@ def metrics_by_segment(
     )
 
 
-def compare_models(
-    scored: DataFrame, predictions: DataFrame, label: str = policy.LABEL
-) -> DataFrame:
-    """The incumbent's and a challenger's metrics on the loans that both have scored.
+def calibration_table(scored: DataFrame, groups: int = 10, label: str = policy.LABEL) -> DataFrame:
+    """Predicted against observed defaults in up to `groups` equally large ranges of probability.
 
-    A loan's challenger probability is its latest valid one, and the highest of equally late ones.
+    Equal probabilities share a group. `z_score` is the surplus of defaults in standard deviations
+    of what the probabilities predict, and `brier` their mean squared error.
     """
-    latest = F.max(F.struct("predicted_at", "predicted_proba"))["predicted_proba"]
-    challenger = (
-        predictions.where(F.col("predicted_proba").between(0, 1))
-        .groupBy(policy.KEY)
-        .agg(latest.alias("challenger"))
-    )
-    models = ["incumbent", "challenger"]
-    both = (
-        scored.select(policy.KEY, label, F.col("predicted_proba").alias("incumbent"))
-        .join(challenger, policy.KEY)
-        .unpivot(label, models, "model", "predicted_proba")
-    )
-    metrics = ranking_metrics(class_curve(both, ["model"], label=label), ["model"])
-    listed = local_table(scored.sparkSession, zip(models), "model string")
-    return zero_filled(listed, metrics, ["model"]).select(
-        "model", "loans", "defaults", "mean_proba", "auc", "gini", "ks"
+    (ranges,) = quantile_prebins(scored, ["predicted_proba"], label, groups)
+    group = Lookup("predicted_proba", ranges.cuts, range(1, groups + 1), missing=0)
+    p, surplus = F.col("predicted_proba"), F.col(label) - F.col("predicted_proba")
+    return (
+        look_up(scored.where(~F.isnan(p) & p.isNotNull()), {"group_no": group}, "int")
+        .groupBy("group_no")
+        .agg(
+            F.min(p).alias("min_proba"),
+            F.max(p).alias("max_proba"),
+            *loans_and_defaults(label),
+            F.avg(p).alias("mean_proba"),
+            F.avg(label).alias("default_rate"),
+            F.try_divide(F.sum(surplus), F.sqrt(F.sum(p * (1 - p)))).alias("z_score"),
+            F.avg(surplus * surplus).alias("brier"),
+        )
+        .orderBy("group_no")
     )
 
 

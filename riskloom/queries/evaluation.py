@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.scores import raw_score
-from riskloom.operators import decisions, discrimination, validation
+from riskloom.operators import challenging, decisions, discrimination, validation
 from riskloom.operators.histograms import histograms, with_density
 from riskloom.operators.profiling import describe
 from riskloom.plans.evaluation import evaluate
@@ -84,6 +84,11 @@ def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(scored, ["credit_score", "predicted_proba", "bad_loan", "raw_score"])
 
 
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether loans default as often as predicted, in ten groups from safest to riskiest."""
+    return validation.calibration_table(_scored(spark, data_dir))
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and KS within each grade, kind of ownership, term and issue year."""
     scored = _scored(spark, data_dir).withColumn("issue_year", F.year("issue_d"))
@@ -92,8 +97,17 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incumbent against the challenger, on the loans that both have scored."""
+    return challenging.compare_models(_paired(spark, data_dir))
+
+
+def swap_set_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans that the challenger would decide differently at the same approval rate."""
+    return challenging.swap_sets(_paired(spark, data_dir))
+
+
+def _paired(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = read_table(spark, data_dir, "model_predictions")
-    return validation.compare_models(_scored(spark, data_dir), predictions)
+    return challenging.paired_predictions(_scored(spark, data_dir), predictions)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,17 +125,25 @@ def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFra
     return validation.holdout_report(_predict_both_sides(spark, data_dir))
 
 
+def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much AUC and KS vary over five folds, each judged by a model of the other four."""
+    return validation.cross_validation(*_encoded(_loans(spark, data_dir), data_dir))
+
+
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration and AUC per issue year of a model that was fitted on the older loans."""
-    bins = read_bins(spark, data_dir)
-    encoded, columns = encode(_loans(spark, data_dir), bins), [own.encoded_column for own in bins]
+    encoded, columns = _encoded(_loans(spark, data_dir), data_dir)
     return validation.out_of_time_validation(encoded, columns, FIRST_TEST_YEAR)
 
 
 def _predict_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    bins = read_bins(spark, data_dir)
-    encoded = encode(sampling.stratified_split(_loans(spark, data_dir)), bins)
-    return validation.predict_from_train(encoded, [own.encoded_column for own in bins])
+    sides = sampling.stratified_split(_loans(spark, data_dir))
+    return validation.predict_from_train(*_encoded(sides, data_dir))
+
+
+def _encoded(loans: DataFrame, data_dir: str) -> tuple[DataFrame, list[str]]:
+    bins = read_bins(loans.sparkSession, data_dir)
+    return encode(loans, bins), [own.encoded_column for own in bins]
 
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:

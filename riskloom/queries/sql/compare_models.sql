@@ -1,10 +1,6 @@
-WITH challenger AS (
-    SELECT loan_id,
-        first(predicted_proba ORDER BY predicted_at DESC NULLS LAST, predicted_proba DESC) AS rival
-    FROM model_predictions WHERE predicted_proba BETWEEN 0 AND 1 GROUP BY loan_id
-), judged AS (
+WITH judged AS (
     SELECT unnest(['incumbent', 'challenger']) AS grp, unnest([predicted_proba, rival]) AS p, bad_loan
-    FROM scored_loans JOIN challenger USING (loan_id)
+    FROM $paired_predictions
 )
 SELECT model, coalesce(loans, 0) AS loans, coalesce(defaults, 0) AS defaults, mean_proba, auc, gini, ks
 FROM (VALUES ('incumbent'), ('challenger')) AS models(model) LEFT JOIN $ranking_quality ON grp = model

@@ -97,6 +97,18 @@ def test_the_holdout_report_covers_only_the_test_side(spark, data_dir, scored):
     assert report.precision["Charged Off"] == pytest.approx(held_out.bad_loan[says_bad].mean())
 
 
+def test_each_fold_is_judged_by_a_model_of_the_others(spark, data_dir, encoded):
+    loans = read_table(spark, data_dir, "loan_applications")
+    folds = by_loan(loans.selectExpr("loan_id", "pmod(xxhash64(42, loan_id), 5) + 1 AS fold")).fold
+    found = modelling.cross_validation(spark, data_dir).collect()
+    assert sum(row.loans for row in found) == len(encoded)
+    for row in found:
+        own, others = encoded[folds == row.fold], encoded[folds != row.fold]
+        p = predict(newton_fit(others[ENCODINGS], others.bad_loan), own[ENCODINGS])
+        expected = (p.mean(), rank_sum_auc(p, own.bad_loan))
+        assert (row.mean_proba, row.auc) == pytest.approx(expected, abs=1e-6)
+
+
 def test_later_years_are_judged_by_a_model_of_the_earlier_ones(spark, data_dir, encoded):
     loans = read_table(spark, data_dir, "loan_applications")
     dated = encoded.join(by_loan(loans.select("loan_id", F.year("issue_d").alias("year")))).dropna()
