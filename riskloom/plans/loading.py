@@ -50,7 +50,7 @@ def upsert_loans(loans: DataFrame, raw: DataFrame, data_dir: str) -> DataFrame:
     """
     require_columns(raw, [policy.KEY, "exported_at"])
     path = table_path(data_dir, LOANS)
-    if storage.holds_any(raw.sparkSession, path, loans.inputFiles()):
+    if storage.is_read_by(loans, path):
         raise OccupiedOutputError(f"Not replacing {path}: it is the input of the merge.")
     return save_parquet(merge_loans(loans, on_all_cores(closed_loans(raw))), path)
 

@@ -3,10 +3,10 @@
 This is the only module that reaches past PySpark's API, which has no such calls.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError, OccupiedOutputError
 
@@ -32,19 +32,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(resolved)
 
 
-def file_size(spark: SparkSession, file_uri: str) -> int:
-    """The length in bytes of a file, named as `DataFrame.inputFiles` names it."""
-    files, resolved = _resolve(spark, unquote(file_uri))
+def input_files(df: DataFrame) -> Sequence[str]:
+    """The URIs of `DataFrame.inputFiles`, each fetched from the JVM only when it is looked at."""
+    return df._jdf.inputFiles()
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length of a file in bytes."""
+    files, resolved = _resolve(spark, unquote(uri))
     return files.getFileStatus(resolved).getLen()
 
 
-def holds_any(spark: SparkSession, path: str, file_uris: Iterable[str]) -> bool:
-    """Whether one of the files, as `DataFrame.inputFiles` lists them, is at or under the path."""
-    files, resolved = _resolve(spark, path)
+def is_read_by(df: DataFrame, path: str) -> bool:
+    """Whether one of the DataFrame's files is at or under the path."""
+    files, resolved = _resolve(df.sparkSession, path)
     place = urlsplit(files.makeQualified(resolved).toUri().toString())
     return any(
-        uri[:2] == place[:2] and f"{uri.path}/".startswith(f"{place.path}/")
-        for uri in map(urlsplit, file_uris)
+        file[:2] == place[:2] and f"{file.path}/".startswith(f"{place.path}/")
+        for file in map(urlsplit, input_files(df))
     )
 
 

@@ -37,7 +37,7 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     One large row group is read by one task, which would then parse or write all of it alone. A
     table that already gives every core a fair share is returned as it is, without a shuffle.
     """
-    spark, files = df.sparkSession, df.inputFiles()
+    spark, files = df.sparkSession, storage.input_files(df)
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores or all(storage.file_size(spark, f) < SMALL_FILE_BYTES for f in files):
         return df
@@ -52,11 +52,13 @@ def save_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table at `path` as a stream of its present and future files, with its present schema."""
-    reader = spark.readStream.schema(read_parquet(spark, path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The table at `path` as a stream of its present and future files, with its present schema.
+
+    A large backlog is worked off in several batches, so that a failure does not undo all of it.
+    """
+    schema = read_parquet(spark, path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is spelled as a pattern.
         folder, slash, name = path.rpartition("/")

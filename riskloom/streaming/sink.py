@@ -4,7 +4,6 @@ Batch `n` writes the folder `n-full` or `n-changes`, which counts once Spark has
 A replayed batch replaces its own folder, so nothing is lost or doubled after a stop.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,6 @@ from riskloom.errors import MissingInputError
 from riskloom.sources import storage
 from riskloom.sources.tables import save_parquet
 
-COMPLETE_BATCH = re.compile(r"(?P<path>.*/(?P<batch>\d+)-(?P<kind>full|changes))/_SUCCESS")
-
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -33,7 +30,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return save_parquet(rows, f"{self._folder}/{batch_id:010}-full")
+        return save_parquet(rows, self._path(batch_id, "full"))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Add the rows, or put them in the place of the stored rows with their keys.
@@ -45,19 +42,20 @@ class KeyedTable:
         if not layers:
             self.replace(changes, batch_id)
             return
-        path = f"{self._folder}/{batch_id:010}-changes"
+        path = self._path(batch_id, "changes")
         save_parquet(changes.withColumn("_batch", F.lit(batch_id)), path)
         if len(layers) >= self._compact_every:
             self.replace(self._merged(spark, *layers, path), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as the last complete batch left it."""
-        stored = self.before(spark, None)
-        if stored is None:
+        markers = storage.matching(spark, f"{self._folder}/*/_SUCCESS")
+        if not markers:
             raise MissingInputError(f"No batch has been written to {self._folder} yet.")
-        return stored
+        last_batch, _ = max(markers).split("/")[-2].split("-")
+        return self.before(spark, int(last_batch) + 1)
 
-    def before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The table as batch `batch_id` found it, even on a replay; None if there was none."""
         layers = self._layers(spark, batch_id)
         return self._merged(spark, *layers) if layers else None
@@ -74,14 +72,19 @@ class KeyedTable:
         small = keys.count() <= MAX_BROADCAST_KEYS
         return stored.join(F.broadcast(keys) if small else keys.distinct(), self._key, "left_semi")
 
-    def _layers(self, spark: SparkSession, before: int | None) -> list[str]:
+    def _path(self, batch_id: int, kind: str) -> str:
+        return f"{self._folder}/{batch_id:010}-{kind}"
+
+    def _layers(self, spark: SparkSession, before: int) -> list[str]:
         """The last full folder that precedes a batch, and the folders of changes since."""
-        markers = sorted(storage.matching(spark, f"{self._folder}/*/_SUCCESS"))
-        layers: list[str] = []
-        for written in filter(None, map(COMPLETE_BATCH.fullmatch, markers)):
-            if before is None or int(written["batch"]) < before:
-                layers = [*([] if written["kind"] == "full" else layers), written["path"]]
-        return layers
+        changed: list[str] = []
+        for batch_id in reversed(range(before)):
+            full, changes = self._path(batch_id, "full"), self._path(batch_id, "changes")
+            if storage.exists(spark, f"{full}/_SUCCESS"):
+                return [full, *changed]
+            storage.require(spark, f"{changes}/_SUCCESS")
+            changed.append(changes)
+        return []
 
     def _merged(self, spark: SparkSession, full: str, *changed: str) -> DataFrame:
         stored = spark.read.parquet(full)

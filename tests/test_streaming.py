@@ -91,3 +91,5 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction_and_replay(spark,
         assert rows_of(stored.read(spark)) == sorted(expected.items())
     assert len(list(tmp_path.glob("*-full"))) == 2
     assert rows_of(stored.before(spark, 2)) == [(0, 1), (1, None), (2, None)]
+    with pytest.raises(MissingInputError, match="5-changes"):
+        stored.upsert(table(spark, [], "k int, v int"), 6)
