@@ -59,10 +59,11 @@ def screen_loans(closed: DataFrame) -> Screened:
     suspects = cut_lineage(marked.where(~plain).drop("_rows"))
 
     repeats = suspects.where(F.col("reason").isNull())
-    row = F.struct(*LOAN_TABLE)
-    versions = typed_loans(repeats).groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    agreed = versions.where("lo = hi").select("lo.*")
-    disputed = repeats.join(lookup_side(versions.where("lo != hi").select(key)), key, "left_semi")
+    lowest, highest = (extreme(F.struct(*LOAN_TABLE)) for extreme in (F.min, F.max))
+    versions = typed_loans(repeats).groupBy(key)
+    verdicts = cut_lineage(versions.agg(lowest.alias("row"), (lowest == highest).alias("same")))
+    agreed = verdicts.where("same").select("row.*")
+    disputed = repeats.join(lookup_side(verdicts.where("NOT same").select(key)), key, "left_semi")
     return Screened(
         accepted=typed_loans(marked.where(plain)).unionByName(agreed),
         rejected=suspects.where(F.col("reason").isNotNull()).unionByName(

@@ -2,8 +2,10 @@
 
 import csv
 import math
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -112,6 +114,21 @@ def test_every_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_every_short_line_is_split_or_refused_as_rfc_4180_says(spark):
+    texts = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
+    field = '("([^"]|"")*"|[^",]*)'
+    expected = []
+    for line_no, text in enumerate(texts, start=2):
+        if re.fullmatch(f"{field}(,{field}){{0,2}}", text):
+            fields = [*next(csv.reader([text])), "", ""][:3]
+            expected.append(("all", line_no, *(own or None for own in fields)))
+
+    lines = lines_of(spark, all=["x,y,z", *texts])
+    records, rejected = deliveries.parse_delivery(lines, dict.fromkeys("xyz", "string"))
+    assert records.orderBy("line_no").collect() == expected
+    assert rejected.count() == len(texts) - len(expected)
+
+
 def test_unreadable_lines_are_set_aside_with_their_reason(spark):
     reasons = {"1,2,": "too many fields", '1,"open': "broken quoting", '1,a"b': "broken quoting"}
     lines = lines_of(spark, damaged=["a,b", *reasons], headless=["a,b", "3,4"])
