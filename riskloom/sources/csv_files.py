@@ -70,32 +70,34 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
         text = text.drop(*(name for name in text.columns if name not in types))
     text = text.withColumns({name: unless_missing(text[quoted(name)]) for name in text.columns})
     if types is None:
-        found = infer_types(melt_text(text, text.columns), "position")
-        inferred = dict(found.select("position", "inferred_type").collect())
+        found = count_numbers(melt_text(text, text.columns), "position")
+        inferred = dict(found.select("position", narrowest_type()).collect())
         types = {name: inferred.get(at, "double") for at, name in enumerate(text.columns)}
     kinds = {quoted(name): types[name] for name in text.columns}
     return text.selectExpr(*(f"try_cast({c} AS {kind}) AS {c}" for c, kind in kinds.items()))
 
 
-def infer_types(fields: DataFrame, column: str, *more: Column) -> DataFrame:
-    """The narrowest type that holds every text `value` of each `column`, with the evidence."""
+def count_numbers(fields: DataFrame, column: str) -> DataFrame:
+    """Per `column`, how many text `value`s are `non_null`, `numbers` and `whole_numbers`."""
     number = F.col("is_number")
-    kind = (
-        F.when(F.col("non_null") == 0, "double")
-        .when(F.col("whole_numbers") == F.col("non_null"), "bigint")
-        .when(F.col("numbers") == F.col("non_null"), "double")
-        .otherwise("string")
-    )
     return (
         fields.withColumn("is_number", F.col("value").rlike(DECIMAL_NUMBER))
         .groupBy(column)
         .agg(
-            *more,
             F.count("value").alias("non_null"),
             F.count_if(number).alias("numbers"),
             F.count_if(number & ~F.col("value").contains(".")).alias("whole_numbers"),
         )
-        .withColumn("inferred_type", kind)
+    )
+
+
+def narrowest_type() -> Column:
+    """The type that holds every value of a row of `count_numbers`."""
+    return (
+        F.when(F.col("non_null") == 0, "double")
+        .when(F.col("whole_numbers") == F.col("non_null"), "bigint")
+        .when(F.col("numbers") == F.col("non_null"), "double")
+        .otherwise("string")
     )
 
 
