@@ -35,7 +35,7 @@ def running_totals(
     `cum_m`, which includes the row itself, and `total_m`. Each column `c` named in `previous`
     gains `previous_c`, its value in the preceding row.
     """
-    rows = _positioned(df, [*by, *order]).withColumn("_block", F.shiftright("_id", BLOCK_BITS))
+    rows = _positioned(df, order, by).withColumn("_block", F.shiftright("_id", BLOCK_BITS))
     rows = rows.withColumns({f"_last_{name}": F.col(name) for name in previous})
     openings = _opening_balances(rows, measures, by, previous)
 
@@ -70,10 +70,11 @@ def with_serial(df: DataFrame, name: str, order: Sequence[str] = (), start: int
     return numbered.drop("_part", "_id", "_first")
 
 
-def _positioned(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows with a lasting `_id` that rises along `order`, with gaps between partitions."""
+def _positioned(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The rows with a lasting `_id` that rises along `order` within each group, with gaps."""
     if order:
-        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Groups may interleave in a partition. Leaving them out of the sort makes it much faster.
+        df = df.repartitionByRange(*by, *order).sortWithinPartitions(*order)
     return cut_lineage(df.withColumn("_id", F.monotonically_increasing_id()))
 
 
