@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import log
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.errors import NothingToFitError
 from riskloom.functions.sqltext import double_literal, quoted
+from riskloom.operators.frames import melt_numbers
 from riskloom.session import cut_lineage
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,10 @@ def fit_logistic(
     if not bads or bads == rows:
         raise NothingToFitError("The training loans must include both repaid and defaulted loans.")
 
-    coefficients = dict.fromkeys(columns, 0.0)
+    zeros = dict.fromkeys(columns, 0.0)
     varying = [name for name, flag in zip(columns, varies) if flag]
     if not varying:
-        return LogisticModel(coefficients, log(bads / (rows - bads)))
+        return LogisticModel(zeros, log(bads / (rows - bads)))
 
     # MLlib minimises the mean loss, so the penalty is divided by the number of loans.
     fitted = LogisticRegression(
@@ -71,7 +72,29 @@ def fit_logistic(
         regParam=penalty / rows,
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
     ).fit(patterns.select(label, "weight", array_to_vector(F.array(*varying)).alias("features")))
-    coefficients.update(zip(varying, fitted.coefficients.toArray().tolist()))
-    return LogisticModel(coefficients, fitted.intercept)
+    near = LogisticModel(dict(zip(varying, fitted.coefficients.toArray())), fitted.intercept)
+    best = _newton_step(near, patterns, label, penalty)
+    return LogisticModel(zeros | best.coefficients, best.intercept)
+
+
+def _newton_step(
+    near: LogisticModel, patterns: DataFrame, label: str, penalty: float
+) -> LogisticModel:
+    """Go from near the minimum to the minimum itself, in one more pass over the patterns.
+
+    MLlib's last digits depend on how the rows are partitioned, and asking it for more of them
+    costs many passes and makes its line search fail.
+    """
+    columns = ["_one", *near.coefficients]
+    rows = patterns.withColumns({"_one": F.lit(1.0), "_p": near.probability()})
+    p, weighted = F.col("_p"), F.col("weight") * F.col("value")
+    factors = [p - F.col(label), *(p * (1 - p) * F.col(name) for name in columns)]
+    per_column = melt_numbers(rows, columns, rows.columns).groupBy("position")
+    sums = np.array(sorted(per_column.agg(*(F.sum(weighted * own) for own in factors)).collect()))
+
+    start = np.array([near.intercept, *near.coefficients.values()])
+    ridge = np.diag([0.0] + [penalty] * len(near.coefficients))
+    gradient, hessian = sums[:, 1] + ridge @ start, sums[:, 2:] + ridge
+    intercept, *values = (start - np.linalg.lstsq(hessian, gradient, rcond=None)[0]).tolist()
+    return LogisticModel(dict(zip(near.coefficients, values)), intercept)

@@ -47,7 +47,7 @@ def fitted(spark, rows):
 def test_separable_classes_and_duplicated_columns_still_have_one_best_fit(spark):
     rows = [(x, x, int(x > 0)) for x in np.linspace(-2, 3, 50)]
     expected = newton_fit([row[:2] for row in rows], [row[2] for row in rows])
-    assert fitted(spark, rows) == pytest.approx(expected, abs=1e-6)
+    assert fitted(spark, rows) == pytest.approx(expected, abs=1e-9)
 
 
 def test_constant_columns_leave_only_the_intercept(spark):
@@ -59,7 +59,7 @@ def test_coefficients_minimise_the_penalised_loss(spark, data_dir, encoded):
     weights = newton_fit(encoded[ENCODINGS], encoded.bad_loan)
     expected = dict(zip(["intercept", *policy.SCORECARD_FEATURES], weights))
     found = dict(modelling.logistic_coefficients(spark, data_dir).collect())
-    assert found == pytest.approx(expected, abs=1e-6)
+    assert found == pytest.approx(expected, abs=1e-9)
 
 
 def test_there_are_no_coefficients_without_defaults(spark, no_defaults_dir):
@@ -70,7 +70,7 @@ def test_the_scorecard_is_fitted_on_the_train_side_and_scaled_over_all(scored, e
     train = encoded[scored.split == "train"]
     expected = predict(newton_fit(train[ENCODINGS], train.bad_loan), encoded[ENCODINGS])
     assert len(scored) - len(train) == math.ceil(3 * len(encoded) / 10)
-    assert scored.predicted_proba.to_numpy() == pytest.approx(expected, abs=1e-6)
+    assert scored.predicted_proba.to_numpy() == pytest.approx(expected, abs=1e-9)
     assert (scored.credit_score == scaled_scores(scored.predicted_proba).round()).all()
 
 
