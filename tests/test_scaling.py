@@ -13,7 +13,7 @@ from riskloom.operators.woe import encode
 from riskloom.queries.catalog import QUERIES
 from riskloom.sources.deliveries import parse_delivery
 from riskloom.streaming import sink
-from tests.support import plan_of, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 ROWS = 6000
 HOT = "id % 3 = 0"
@@ -64,6 +64,17 @@ def test_the_number_of_scans_does_not_grow_with_the_number_of_features(spark, mo
     assert len(scans) == 2
 
 
+@pytest.mark.parametrize("name", ["roc_curve", "state_risk_profile", "read_loan_csv"])
+def test_results_outlive_what_executors_hold(spark, awkward_dir, as_on_a_cluster, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached)
+    assert_matches_sql(result, awkward_dir, name)
+
+
 @pytest.fixture
 def splits_hot_keys(configure, as_on_a_cluster, monkeypatch):
     """Tells whether a result's join split a partition, with all sizes scaled down."""
