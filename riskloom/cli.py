@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import policy
@@ -92,17 +93,14 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries."""
     function = QUERIES[args.name]
     if "output_dir" in inspect.signature(function).parameters:
-        return function(spark, args.data_dir, args.output_dir)
-    result = function(spark, args.data_dir)
-    if args.output_dir:
-        return StageFolder(spark, args.output_dir, args.format).save(args.name, result)
-    return result
+        return _saved(function(spark, args.data_dir, args.output_dir), args)
+    return _saved(function(spark, args.data_dir), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the tables of a data folder."""
     register_views(spark, args.data_dir)
-    return spark.sql(args.statement)
+    return _saved(spark.sql(args.statement), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -125,12 +123,13 @@ def build_parser() -> ArgumentParser:
         _add_settings(add(job, "run_dir"))
     add(dashboard, "run_dir", "output_dir")
     add(score, "raw", "model", "output_dir")
-    add(sql, "data_dir", "statement")
 
     named = add(query, "data_dir")
     named.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
-    named.add_argument("--output-dir", help="where a job keeps its tables, or a report is saved")
-    named.add_argument("--format", choices=WRITERS, default="parquet", help="of a saved report")
+    named.add_argument("--output-dir", help="where a query that writes tables keeps them")
+    for command in (named, add(sql, "data_dir", "statement")):
+        command.add_argument("--save", metavar="PATH", help="save the whole result in this folder")
+        command.add_argument("--format", choices=WRITERS, default="parquet", help="for --save")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(job=None)
     return parser
 
@@ -140,7 +139,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     if args.job is None:
         for name, function in QUERIES.items():
-            print(f"{name:31}{function.__doc__}")
+            print(f"{name:31}{function.__doc__.splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -149,12 +148,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel(args.spark_log)
     try:
         args.job(spark, args).show(args.rows, truncate=40)
-    except RiskloomError as error:
+    except (RiskloomError, AnalysisException) as error:
         print(f"riskloom: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _saved(result: DataFrame, args: Namespace) -> DataFrame:
+    return WRITERS[args.format](result, args.save) if args.save else result
+
+
 def _add_settings(command: ArgumentParser) -> None:
     usual = TrainingSettings()
     add = command.add_argument

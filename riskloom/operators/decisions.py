@@ -130,8 +130,8 @@ def confusion_matrix(counts: DataFrame) -> DataFrame:
     """A row of `confusion_counts` as one row per actual outcome."""
     rows = F.stack(
         F.lit(2),
-        *(F.lit(policy.GOOD_STATUS), "true_good", "false_bad"),
-        *(F.lit(policy.BAD_STATUS), "false_good", "true_bad"),
+        F.lit(policy.GOOD_STATUS), "true_good", "false_bad",
+        F.lit(policy.BAD_STATUS), "false_good", "true_bad",
     )
     return counts.select(rows.alias("actual", "predicted_fully_paid", "predicted_charged_off"))
 
@@ -153,10 +153,10 @@ def classification_report(counts: DataFrame) -> DataFrame:
     weighted_means = [ratio_or_zero(g * goods + b * bads, loans) for g, b in zip(good, bad)]
     rows = F.stack(
         F.lit(5),
-        *(F.lit(policy.GOOD_STATUS), *good, goods),
-        *(F.lit(policy.BAD_STATUS), *bad, bads),
-        *(F.lit("accuracy"), undefined, undefined, accuracy, loans),
-        *(F.lit("macro avg"), *plain_means, loans),
-        *(F.lit("weighted avg"), *weighted_means, loans),
+        F.lit(policy.GOOD_STATUS), *good, goods,
+        F.lit(policy.BAD_STATUS), *bad, bads,
+        F.lit("accuracy"), undefined, undefined, accuracy, loans,
+        F.lit("macro avg"), *plain_means, loans,
+        F.lit("weighted avg"), *weighted_means, loans,
     )
     return counts.select(rows.alias("label", "precision", "recall", "f1", "support"))

@@ -206,7 +206,7 @@ def sliced_measures(
         .agg(F.grouping_id().cast("int").alias("unfiltered"), *sums)
         .where((F.col("loans") > 0) | (F.col("unfiltered") == 2 ** len(slicers) - 1))
         .select(
-            *("unfiltered", *slicers, "loans", "defaults", "approved"),
+            "unfiltered", *slicers, "loans", "defaults", "approved",
             ratio_or_zero("defaults", "loans").alias("default_rate"),
             ratio_or_zero("approved", "loans").alias("approval_rate"),
             F.try_divide("score_sum", "loans").alias("avg_score"),

@@ -78,7 +78,7 @@ def default_rate_by_category(
         .agg(*loans_and_defaults(label), F.avg(label).alias("default_rate"))
         .select(
             name_at(features).alias("feature"),
-            *("category", "loans", "defaults", "default_rate"),
+            "category", "loans", "defaults", "default_rate",
             report_rank("default_rate", "position").alias("sort_rank"),
         )
     )

@@ -103,7 +103,7 @@ def metrics_by_segment(
     return ranking_metrics(class_curve(segments, by, label=label), by).select(
         name_at(dimensions).alias("dimension"),
         F.col("value").alias("segment"),
-        *("loans", "defaults", "auc", "gini", "ks"),
+        "loans", "defaults", "auc", "gini", "ks",
     )
 
 

@@ -49,10 +49,8 @@ def upsert_loans(loans: DataFrame, raw: DataFrame, data_dir: str) -> DataFrame:
     The old table stays as it is, so a failed merge loses nothing and can simply be run again.
     """
     require_columns(raw, [policy.KEY, "exported_at"])
-    path = table_path(data_dir, LOANS)
-    if storage.is_read_by(loans, path):
-        raise OccupiedOutputError(f"Not replacing {path}: it is the input of the merge.")
-    return save_parquet(merge_loans(loans, on_all_cores(closed_loans(raw))), path)
+    merged = merge_loans(loans, on_all_cores(closed_loans(raw)))
+    return save_parquet(merged, table_path(data_dir, LOANS))
 
 
 def load_scores(predictions: DataFrame, loans: DataFrame, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ class TrainingRun:
             F.lit(len(self._facts("woe")["bins"])).alias("features_kept"),
             F.lit(scores["summary"]["min_score"]).alias("min_score"),
             F.lit(scores["summary"]["max_score"]).alias("max_score"),
-            *("ks", "auc", "gini", "approval_rate_pct"),
+            "ks", "auc", "gini", "approval_rate_pct",
         )
 
     def complete_stages(self) -> list[str]:

@@ -35,13 +35,20 @@ def approx_prebins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_prebins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goods and bads in the leaves of a decision tree on every numeric column."""
+    """Goods and bads in the leaves of a decision tree on every numeric column.
+
+    Unlike quantiles, a tree cuts where the default rate changes. Each leaf holds at least 5% of the
+    values.
+    """
     prebins = prebinning.tree_prebins(*_loans_and_features(spark, data_dir))
     return bin_rows(spark, prebins).drop("woe", "iv_term")
 
 
 def optimal_monotone_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's most informative bins whose default rate only rises or only falls."""
+    """Each column's most informative bins whose default rate only rises or only falls.
+
+    A steady direction can be explained to an applicant, and is less likely to be noise.
+    """
     prebins = prebinning.quantile_prebins(*_loans_and_features(spark, data_dir))
     return bin_rows(spark, filter(None, (merging.best_merge(own, "monotone") for own in prebins)))
 
@@ -53,13 +60,19 @@ def auto_trend_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bin_trend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The IV that each column can reach with a rising, falling, peaked or dipping default rate."""
+    """The IV that each column can reach with a rising, falling, peaked or dipping default rate.
+
+    A peak or valley that is clearly ahead shows a feature that monotone bins would waste.
+    """
     prebins = prebinning.quantile_prebins(*_loans_and_features(spark, data_dir))
     return merging.compare_trends(spark, prebins)
 
 
 def iv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns ranked and labelled by the IV of their best monotone bins."""
+    """Columns ranked and labelled by the IV of their best monotone bins.
+
+    A 'Suspicious' column usually records something that happened after the loan was granted.
+    """
     prebins = prebinning.quantile_prebins(*_loans_and_features(spark, data_dir))
     return selection.iv_ranking(spark, selection.merge_all(prebins, "monotone"))
 
@@ -70,7 +83,10 @@ def category_woe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and evidence in each of the saved bins, measured on today's loans."""
+    """Counts and evidence in each of the saved bins, measured on today's loans.
+
+    Comparing this WoE with the stored one shows whether the bins still describe the portfolio.
+    """
     return woe.binning_table(*_loans_and_bins(spark, data_dir))
 
 

@@ -17,7 +17,10 @@ SEGMENT_DIMENSIONS = ("grade", "home_ownership", "term", "issue_year")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """KS, AUC, Gini and approval rate; the KS, ROC and decile tables are saved."""
+    """KS, AUC, Gini and approval rate; the KS, ROC and decile tables are saved.
+
+    This KS is taken at 200 thresholds, as on the chart, so it can be slightly below `ks_exact`.
+    """
     return evaluate(_scored(spark, data_dir), StageFolder(spark, output_folder(spark, output_dir)))
 
 
@@ -45,12 +48,18 @@ def metric_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC, Gini and KS from counts in cells, with AUC and KS at most 0.001 off."""
+    """AUC, Gini and KS from counts in cells, with AUC and KS at most 0.001 off.
+
+    It suits frequent checks of very large tables, because no probabilities are sorted.
+    """
     return discrimination.approximate_ranking_metrics(_scored(spark, data_dir))
 
 
 def decile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad rate and cumulative capture in ten equal groups, best scores first."""
+    """Bad rate and cumulative capture in ten equal groups, best scores first.
+
+    Under a sound score the bad rate rises from each decile to the next.
+    """
     return decisions.decile_table(_scored(spark, data_dir))
 
 
@@ -90,7 +99,10 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC, Gini and KS within each grade, kind of ownership, term and issue year."""
+    """AUC, Gini and KS within each grade, kind of ownership, term and issue year.
+
+    A good overall figure can hide a segment in which the model is little better than chance.
+    """
     scored = _scored(spark, data_dir).withColumn("issue_year", F.year("issue_d"))
     return validation.metrics_by_segment(scored, SEGMENT_DIMENSIONS)
 

@@ -22,7 +22,10 @@ FIRST_TEST_YEAR = 2017
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's side in a repeatable 70/30 split with equal default rates."""
+    """Each loan's side in a repeatable 70/30 split with equal default rates.
+
+    The sizes are exact, and a loan's side does not depend on how the table is stored.
+    """
     return sampling.stratified_split(_loans(spark, data_dir).select("loan_id", "bad_loan"))
 
 
@@ -32,7 +35,10 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model refitted on all loans with the saved bins; no rows if the loans lack a class."""
+    """The model refitted on all loans with the saved bins; no rows if the loans lack a class.
+
+    A higher WoE means a safer loan, so a positive coefficient points to a redundant feature.
+    """
     bins = read_bins(spark, data_dir)
     columns = [own.encoded_column for own in bins]
     patterns = count_patterns(encode(_loans(spark, data_dir), bins), [*columns, "bad_loan"])
@@ -46,7 +52,11 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the saved bins' model on a train side, and save every loan's score and tier."""
+    """Fit the saved bins' model on a train side, and save every loan's score and tier.
+
+    The riskiest loan scores 300 and the safest 900. The loans are saved with all their columns as
+    `scored`, and the model with its tier counts as `scorecard.json`.
+    """
     output = StageFolder(spark, output_folder(spark, output_dir))
     scored = scoring.refit_scorecard(_loans(spark, data_dir), read_bins(spark, data_dir), output)
     return scored.select(
@@ -55,7 +65,11 @@ def build_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def origination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores from a model that knows no repayment figures and has seen no test loan."""
+    """Scores from a model that knows no repayment figures and has seen no test loan.
+
+    Fills, cap, bins, selection and coefficients all come from the train side, so the test side
+    shows what to expect of new applications. The kept features and their coefficients are logged.
+    """
     sides = sampling.stratified_split(_loans(spark, data_dir))
     model = fit_credit_model(sides.where(F.col("split") == sampling.TRAIN))
     scored = model.score(sides)
@@ -65,7 +79,10 @@ def origination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_then_score_open_loans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the closed loans, save the model, and score the running loans with that copy."""
+    """Train on the closed loans, save the model, and score the running loans with that copy.
+
+    Scoring from `model.json` proves that the file alone is enough to score loans later on.
+    """
     raw = read_table(spark, data_dir, "raw_loans")
     output = StageFolder(spark, output_folder(spark, output_dir))
     scoring.train_origination_model(raw, output.path("model.json"))
@@ -88,12 +105,18 @@ def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every loan that the saved scorecard would decline, the three costliest features."""
+    """For every loan that the saved scorecard would decline, the three costliest features.
+
+    A lender has to tell a declined applicant the main reasons.
+    """
     return explaining.decline_reasons(_loans(spark, data_dir), read_scorecard(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the running loans still resemble the booked ones, feature by feature."""
+    """Whether the running loans still resemble the booked ones, feature by feature.
+
+    It needs no outcomes, so it warns long before defaults could.
+    """
     running = open_loans(read_table(spark, data_dir, "raw_loans"))
     return validation.feature_drift(_loans(spark, data_dir), running, read_bins(spark, data_dir))
 
@@ -107,16 +130,22 @@ def scale_and_tier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan with its current score from the score history."""
+    """Each loan with its current score from the score history.
+
+    Current means latest by scoring time, so a row that arrives late does not replace a newer one.
+    """
     scores = read_table(spark, data_dir, "scored_results")
     return history.attach_scores(_loans(spark, data_dir), scores).select(
-        *("loan_id", "loan_amnt", "int_rate", "grade", "bad_loan"),
-        *("times_scored", "score_id", "credit_score", "predicted_proba", "risk_tier"),
+        "loan_id", "loan_amnt", "int_rate", "grade", "bad_loan",
+        "times_scored", "score_id", "credit_score", "predicted_proba", "risk_tier",
     )
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors and AUC on the train side and on the held-out test side."""
+    """Errors and AUC on the train side and on the held-out test side.
+
+    A train side that does much better than the test side is a sign of overfitting.
+    """
     return validation.holdout_evaluation(_predict_both_sides(spark, data_dir))
 
 
@@ -131,7 +160,10 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibration and AUC per issue year of a model that was fitted on the older loans."""
+    """Calibration and AUC per issue year of a model that was fitted on the older loans.
+
+    A random holdout shares its years with the training loans, and so cannot show a model ageing.
+    """
     encoded, columns = _encoded(_loans(spark, data_dir), data_dir)
     return validation.out_of_time_validation(encoded, columns, FIRST_TEST_YEAR)
 

@@ -14,7 +14,11 @@ from riskloom.sources.tables import read_table
 def publish_dashboard_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the eight dashboard datasets as CSV, and list them with their sizes."""
+    """Publish the eight dashboard datasets as CSV, and list them with their sizes.
+
+    The dashboard then imports a few small files and never the loans. Without the loan table or the
+    saved bins, the dataset of feature importance is skipped.
+    """
     scored = read_table(spark, data_dir, "scored_loans")
     try:
         loans = read_table(spark, data_dir, "loan_applications")
@@ -75,7 +79,10 @@ def scored_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default rate per income band."""
+    """The default rate per income band.
+
+    As in the ledger's own report, unknown incomes and those between two bands count as '100k+'.
+    """
     return ledger.default_by_income_band(read_table(spark, data_dir, "loan_applications"))
 
 
@@ -106,6 +113,9 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each month's tier mix has drifted from that of the evaluated portfolio."""
+    """How far each month's tier mix has drifted from that of the evaluated portfolio.
+
+    A Population Stability Index (`psi`) above 0.25 is customarily a reason to review the model.
+    """
     scores = read_table(spark, data_dir, "scored_results")
     return history.score_stability(scores, read_table(spark, data_dir, "scored_loans"))

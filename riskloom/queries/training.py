@@ -16,7 +16,12 @@ from riskloom.sources.tables import read_table, table_path
 def train_score_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from raw loans to saved scores, diagnostics and model, and summarise the result."""
+    """Go from raw loans to saved scores, diagnostics and model, and summarise the result.
+
+    The one returned row measures train and test loans together. The candidates include repayment
+    figures, so it tells how well closed loans can be told apart, and overstates what a model for
+    new applications would reach.
+    """
     run = TrainingRun(spark, output_folder(spark, output_dir))
     return run.run(table_path(data_dir, "raw_loans"))
 
@@ -31,13 +36,21 @@ def train_from_delivered_csv(
 
 
 def clean_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the closed loans, labelled and without gaps. A dropped column is returned as null."""
+    """Save the closed loans, labelled and without gaps. A dropped column is returned as null.
+
+    Only closed loans have a known outcome, so only they decide which columns are too sparse and
+    what fills the gaps of the others.
+    """
     run = _cleaned_run(spark, data_dir, output_dir)
     return conform(run.table("cleaned"), CLEANED_LOAN)
 
 
 def fit_cleaning_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every raw column, whether cleaning would drop it and what would fill its gaps."""
+    """For every raw column, whether cleaning would drop it and what would fill its gaps.
+
+    New loans must be filled with these values and not with their own batch's, or a loan's score
+    would depend on the loans that it arrived with.
+    """
     raw = read_table(spark, data_dir, "raw_loans")
     columns = raw.drop("loan_id", "exported_at").columns
     return fit_cleaning(closed_loans(raw), columns).to_table(spark)
@@ -46,14 +59,22 @@ def fit_cleaning_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def engineer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the features stage, and return the columns that it parses, caps or derives."""
+    """Save the features stage, and return the columns that it parses, caps or derives.
+
+    The cleaned stage is saved first, and the features are made from that saved table.
+    """
     return conform(_cleaned_run(spark, data_dir, output_dir).engineer(), ENGINEERED_FEATURES)
 
 
 def woe_encode_and_select(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the WoE stage, and return every binned feature with its IV and whether it was kept."""
+    """Save the WoE stage, and return every binned feature with its IV and whether it was kept.
+
+    Replacing a value by its bin's Weight of Evidence makes each feature linear in the log-odds of
+    default. Every bin holds both outcomes and at least 5% of the values, so that none is fitted to
+    noise. The two earlier stages are saved first.
+    """
     run = _cleaned_run(spark, data_dir, output_dir)
     run.engineer()
     kept = (F.col("iv") > run.settings.iv_floor).alias("kept")
@@ -64,7 +85,11 @@ def woe_encode_and_select(
 def resume_from_saved_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Finish a stopped run and audit its stages; a new folder first gets the first two stages."""
+    """Finish a stopped run and audit its stages; a new folder first gets the first two stages.
+
+    `reused` marks the stages that resuming left untouched. The counts must agree from stage to
+    stage, since no stage may lose or repeat a loan.
+    """
     run = TrainingRun(spark, output_folder(spark, output_dir))
     if not run.finished_stages():
         run.clean(read_table(spark, data_dir, "raw_loans"))

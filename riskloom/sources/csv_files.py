@@ -47,7 +47,7 @@ def save_csv(df: DataFrame, path: str) -> DataFrame:
 
     rows = df.selectExpr(*(exported(quoted(name), kind) for name, kind in df.dtypes))
     writer = rows.write.options(**LOSSLESS_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.mode("overwrite").format("csv").save(storage.replaceable(df.sparkSession, path))
+    writer.mode("overwrite").format("csv").save(storage.replaceable(path, by=df))
     return read_saved_csv(df.sparkSession, path, df.schema)
 
 

@@ -43,16 +43,6 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return files.getFileStatus(resolved).getLen()
 
 
-def is_read_by(df: DataFrame, path: str) -> bool:
-    """Whether one of the DataFrame's files is at or under the path."""
-    files, resolved = _resolve(df.sparkSession, path)
-    place = urlsplit(files.makeQualified(resolved).toUri().toString())
-    return any(
-        file[:2] == place[:2] and f"{file.path}/".startswith(f"{place.path}/")
-        for file in map(urlsplit, input_files(df))
-    )
-
-
 def require(spark: SparkSession, path: str) -> str:
     """The path itself, once it is known to exist."""
     if not exists(spark, path):
@@ -60,11 +50,13 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """The path itself, once it is known to be free or to hold nothing but an earlier output."""
-    files, resolved = _resolve(spark, path)
+def replaceable(path: str, by: DataFrame) -> str:
+    """The path itself, if it is free or holds only an earlier output that `by` does not read."""
+    files, resolved = _resolve(by.sparkSession, path)
     if files.exists(resolved):
-        _, earlier_output = _resolve(spark, f"{path}/{WRITTEN_BY_SPARK}")
+        if _is_read_by(by, path):
+            raise OccupiedOutputError(f"Not replacing {path}: it is an input of the same job.")
+        _, earlier_output = _resolve(by.sparkSession, f"{path}/{WRITTEN_BY_SPARK}")
         if len(files.listStatus(resolved)) > len(files.globStatus(earlier_output) or ()):
             raise OccupiedOutputError(f"Not replacing {path}: it holds files of another origin.")
     return path
@@ -90,6 +82,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _is_read_by(df: DataFrame, path: str) -> bool:
+    """Whether one of the DataFrame's files is at or under the path."""
+    files, resolved = _resolve(df.sparkSession, path)
+    place = urlsplit(files.makeQualified(resolved).toUri().toString())
+    return any(
+        file[:2] == place[:2] and f"{file.path}/".startswith(f"{place.path}/")
+        for file in map(urlsplit, input_files(df))
+    )
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

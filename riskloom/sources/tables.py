@@ -48,7 +48,7 @@ def on_all_cores(df: DataFrame) -> DataFrame:
 
 def save_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return it as read from there."""
-    df.write.parquet(storage.replaceable(df.sparkSession, path), mode="overwrite")
+    df.write.parquet(storage.replaceable(path, by=df), mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -53,9 +53,8 @@ def test_stages_one_by_one_from_delivered_files(riskloom, tiny_dir, tmp_path):
 
 def test_queries_can_be_listed_printed_and_saved(spark, riskloom, tiny_dir, tmp_path):
     assert len(riskloom("list").splitlines()) == len(QUERIES)
-    assert "Near Prime" in riskloom("query", tiny_dir, "tier_outcomes", "--output-dir", tmp_path)
-    saved = spark.read.parquet(str(tmp_path / "tier_outcomes"))
-    assert_matches_sql(saved, tiny_dir, "tier_outcomes")
+    assert "Near Prime" in riskloom("query", tiny_dir, "tier_outcomes", "--save", tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), tiny_dir, "tier_outcomes")
 
 
 def test_sql_sees_the_tables_and_their_tiers(riskloom, tiny_dir):

@@ -43,9 +43,12 @@ def test_nan_and_empty_text_come_back_from_csv_as_null(spark, tmp_path):
 
 
 @pytest.mark.parametrize("save", [save_csv, save_parquet])
-def test_saving_replaces_an_earlier_output_but_never_other_files(spark, tmp_path, save):
+def test_saving_replaces_an_earlier_output_but_not_its_input_or_other_files(spark, tmp_path, save):
     save(spark.range(5), str(tmp_path))
-    assert save(spark.range(2), str(tmp_path)).count() == 2
+    saved = save(spark.range(2), str(tmp_path))
+    with pytest.raises(OccupiedOutputError, match="input"):
+        save(saved.limit(1), str(tmp_path))
+    assert saved.count() == 2
 
     notes = tmp_path / "notes.txt"
     notes.write_text("keep me")
