@@ -68,7 +68,10 @@ class TrainingRun:
         return self.resume()
 
     def resume(self) -> DataFrame:
-        """Go on after the last finished stage, save `model.json`, and return a summary row."""
+        """Go on after the last finished stage, save `model.json`, and return a summary row.
+
+        Finished stages are kept even if they were built with other settings.
+        """
         self.complete_stages()
         save_model(self._spark, self.model(), self.folder.path("model.json"))
         scores = self._facts("scored")
@@ -181,8 +184,13 @@ class TrainingRun:
         """A finished stage's table."""
         return self.folder.read(stage)[0]
 
-    def audit(self) -> DataFrame:
-        """Rows, distinct loans and defaults of each stage table, which should all agree."""
+    def recover(self) -> DataFrame:
+        """Complete the stages of a stopped run, and account for the rows of each.
+
+        `reused` marks the stages that were left untouched. The counts must agree from stage to
+        stage, since none may lose or repeat a loan.
+        """
+        reused = self.complete_stages()
         tables = (
             self.table(stage).select(F.lit(at).alias("position"), policy.KEY, policy.LABEL)
             for at, stage in enumerate(STAGES)
@@ -190,6 +198,7 @@ class TrainingRun:
         counts = reduce(DataFrame.union, tables).groupBy("position")
         return counts.agg(
             name_at(STAGES).alias("stage"),
+            name_at(STAGES).isin(reused).alias("reused"),
             F.count("*").alias("row_count"),
             F.count_distinct(policy.KEY).alias("distinct_loans"),
             F.sum(policy.LABEL).alias("defaults"),

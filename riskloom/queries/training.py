@@ -82,22 +82,6 @@ def woe_encode_and_select(
     return binned.select("feature", "non_null", "cuts", "woes", "iv", kept)
 
 
-def resume_from_saved_stage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Finish a stopped run and audit its stages; a new folder first gets the first two stages.
-
-    `reused` marks the stages that resuming left untouched. The counts must agree from stage to
-    stage, since no stage may lose or repeat a loan.
-    """
-    run = TrainingRun(spark, output_folder(spark, output_dir))
-    if not run.finished_stages():
-        run.clean(read_table(spark, data_dir, "raw_loans"))
-        run.engineer()
-    reused = F.col("stage").isin(run.complete_stages()).alias("reused")
-    return run.audit().select("stage", reused, "row_count", "distinct_loans", "defaults")
-
-
 def _cleaned_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrainingRun:
     run = TrainingRun(spark, output_folder(spark, output_dir))
     run.clean(read_table(spark, data_dir, "raw_loans"))

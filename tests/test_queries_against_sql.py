@@ -27,17 +27,17 @@ ROWS_WITHOUT_LOANS = {
 NEED_BOTH_CLASSES = (
     "train_score_evaluate",
     "woe_encode_and_select",
-    "resume_from_saved_stage",
     "build_scorecard",
     "holdout_evaluation",
     "origination_scorecard",
 )
 
-WITHOUT_A_RESULT = {
-    "no_defaults_dir": NEED_BOTH_CLASSES,
-    "empty_dir": (*NEED_BOTH_CLASSES, *ROWS_WITHOUT_LOANS),
-}
-CASES = [(f, name) for f in FOLDERS for name in STATED if name not in WITHOUT_A_RESULT.get(f, ())]
+CASES = [
+    (folder, name)
+    for folder in FOLDERS
+    for name in STATED
+    if folder != "empty_dir" or name not in ROWS_WITHOUT_LOANS
+]
 
 
 @pytest.fixture(scope="module")

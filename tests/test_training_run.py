@@ -98,7 +98,10 @@ def test_a_stopped_run_resumes_to_the_same_tables_and_leaves_finished_ones_alone
     finished = Path(stopped.folder.path("features"))
     before = {path: path.stat().st_mtime_ns for path in finished.iterdir()}
 
-    assert stopped.complete_stages() == ["cleaned", "features"]
+    audit = {stage: rest for stage, *rest in stopped.recover().collect()}
+    loans = run.table("cleaned").toPandas()
+    counts = [len(loans), loans.loan_id.nunique(), loans.bad_loan.sum()]
+    assert audit == {stage: [stage in ("cleaned", "features"), *counts] for stage in STAGES}
     assert before == {path: path.stat().st_mtime_ns for path in finished.iterdir()}
     for stage in ("woe", "scored"):
         assert rows_of(stopped.table(stage)) == rows_of(run.table(stage))
