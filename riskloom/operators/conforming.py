@@ -1,5 +1,7 @@
 """Fitting raw loans and predictions to the typed tables: converting, rejecting and merging."""
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,11 +54,12 @@ def screen_loans(closed: DataFrame) -> Screened:
     key = policy.KEY
     checks = {**key_check(), **size_checks(closed), **_conversion_checks(closed)}
     repeated = closed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    marked = closed.withColumn("reason", first_broken_rule(checks)).join(
-        lookup_side(repeated), key, "left"
-    )
-    plain = F.col("reason").isNull() & F.col("_rows").isNull()
-    suspects = cut_lineage(marked.where(~plain).drop("_rows"))
+    doubts = reduce(operator.or_, checks.values(), F.col("_rows").isNotNull())
+    marked = closed.join(lookup_side(repeated), key, "left")
+    suspects = cut_lineage(marked.where(doubts).drop("_rows"))
+    suspects = suspects.withColumn("reason", first_broken_rule(checks))
+    suspect_ids = lookup_side(suspects.select(key).distinct())
+    plain = closed.where(F.col(key).isNotNull()).join(suspect_ids, key, "left_anti")
 
     repeats = suspects.where(F.col("reason").isNull())
     lowest, highest = (extreme(F.struct(*LOAN_TABLE)) for extreme in (F.min, F.max))
@@ -65,7 +68,7 @@ def screen_loans(closed: DataFrame) -> Screened:
     agreed = verdicts.where("same").select("row.*")
     disputed = repeats.join(lookup_side(verdicts.where("NOT same").select(key)), key, "left_semi")
     return Screened(
-        accepted=typed_loans(marked.where(plain)).unionByName(agreed),
+        accepted=typed_loans(plain).unionByName(agreed),
         rejected=suspects.where(F.col("reason").isNotNull()).unionByName(
             disputed.withColumn("reason", F.lit(f"{key}: unique"))
         ),
