@@ -18,7 +18,7 @@ from riskloom.operators.scorecard import fit_scale
 from riskloom.schemas import LOAN_TABLE, SCORE_TABLE, ddl
 from riskloom.session import concurrently
 from riskloom.sources import storage
-from riskloom.sources.tables import on_all_cores, read_parquet, save_parquet, table_path
+from riskloom.sources.tables import read_parquet, save_parquet, table_path
 
 LOANS, SCORES = "loan_applications", "scored_results"
 
@@ -29,7 +29,7 @@ def load_loans(raw: DataFrame, data_dir: str) -> DataFrame:
     spark, path = raw.sparkSession, table_path(data_dir, LOANS)
     schema = ddl({**LOAN_TABLE, "created_at": "timestamp_ntz"})
 
-    accepted, rejected = screen_loans(on_all_cores(modelling_columns(closed_loans(raw))))
+    accepted, rejected = screen_loans(modelling_columns(closed_loans(raw)))
     if storage.exists(spark, path):
         accepted = accepted.join(read_parquet(spark, path, schema), policy.KEY, "left_anti")
     # Sorted files let Parquet's statistics answer filters on the outcome and the grade.
@@ -49,7 +49,7 @@ def upsert_loans(loans: DataFrame, raw: DataFrame, data_dir: str) -> DataFrame:
     The old table stays as it is, so a failed merge loses nothing and can simply be run again.
     """
     require_columns(raw, [policy.KEY, "exported_at"])
-    merged = merge_loans(loans, on_all_cores(closed_loans(raw)))
+    merged = merge_loans(loans, closed_loans(raw))
     return save_parquet(merged, table_path(data_dir, LOANS))
 
 

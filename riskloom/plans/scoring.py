@@ -18,7 +18,6 @@ from riskloom.operators.woe import encode
 from riskloom.sources import storage
 from riskloom.sources.models import load_model, save_model
 from riskloom.sources.stages import StageFolder
-from riskloom.sources.tables import on_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +46,7 @@ def refit_scorecard(
     """
     sides = stratified_split(loans)
     scorecard = fit_scorecard(encoded_patterns(encode(sides, bins), bins), bins)
-    scored, summary = save_scored(scorecard.score(on_all_cores(sides)), output, "scored")
+    scored, summary = save_scored(scorecard.score(sides), output, "scored")
     report = json.dumps({**asdict(scorecard), "summary": summary}, indent=2)
     storage.write_text(loans.sparkSession, output.path("scorecard.json"), report)
     return scored

@@ -3,8 +3,8 @@
 This is the only module that reaches past PySpark's API, which has no such calls.
 """
 
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+import json
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,15 +32,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(resolved)
 
 
-def input_files(df: DataFrame) -> Sequence[str]:
-    """The URIs of `DataFrame.inputFiles`, each fetched from the JVM only when it is looked at."""
-    return df._jdf.inputFiles()
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length of a file in bytes."""
-    files, resolved = _resolve(spark, unquote(uri))
-    return files.getFileStatus(resolved).getLen()
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    files, resolved = _resolve(spark, path)
+    return files.getContentSummary(resolved).getLength()
 
 
 def require(spark: SparkSession, path: str) -> str:
@@ -91,9 +86,12 @@ def _is_read_by(df: DataFrame, path: str) -> bool:
     """Whether one of the DataFrame's files is at or under the path."""
     files, resolved = _resolve(df.sparkSession, path)
     place = urlsplit(files.makeQualified(resolved).toUri().toString())
+    # The names cross from the JVM as one text, since fetching them would take a call for each.
+    mapper = df.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    inputs = json.loads(mapper.writeValueAsString(df._jdf.inputFiles()))
     return any(
         file[:2] == place[:2] and f"{file.path}/".startswith(f"{place.path}/")
-        for file in map(urlsplit, input_files(df))
+        for file in map(urlsplit, inputs)
     )
 
 

@@ -1,17 +1,12 @@
 """Parquet tables, read at once or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.scores import risk_tier
 from riskloom.functions.sqltext import quoted
 from riskloom.sources import storage
 
-# Up to these sizes one task is done before a shuffle would be.
-SMALL_FILE_BYTES = 4 * 2**20
-SMALL_TASK_ROWS = 100_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -31,21 +26,6 @@ def read_parquet(
     return reader.parquet(storage.require(spark, path))
 
 
-def on_all_cores(df: DataFrame) -> DataFrame:
-    """Spread out the rows of a few unsplittable files before work that is costly per row.
-
-    One large row group is read by one task, which would then parse or write all of it alone. A
-    table that already gives every core a fair share is returned as it is, without a shuffle.
-    """
-    spark, files = df.sparkSession, storage.input_files(df)
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores or all(storage.file_size(spark, f) < SMALL_FILE_BYTES for f in files):
-        return df
-    shares = [rows for _, rows in df.groupBy(F.spark_partition_id()).count().collect()]
-    tolerated = max(2 * sum(shares) / cores, SMALL_TASK_ROWS)
-    return df.repartition(cores) if any(rows > tolerated for rows in shares) else df
-
-
 def save_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return it as read from there."""
     df.write.parquet(storage.replaceable(path, by=df), mode="overwrite")
