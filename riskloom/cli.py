@@ -37,7 +37,7 @@ OPERANDS = {
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all five stages, from raw loans to scores, metrics and a saved model."""
-    return _training_run(spark, args).run(args.raw)
+    return _training_run(spark, args).run(args.raw, args.multiline)
 
 
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -47,7 +47,8 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage 1: label the closed loans, drop sparse columns and fill gaps."""
-    return _training_run(spark, args).clean(read_raw_loans(spark, args.raw))
+    run = _training_run(spark, args)
+    return run.clean(read_raw_loans(spark, args.raw, run.folder, args.multiline))
 
 
 def intake(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -86,7 +87,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the running loans with a saved model."""
     output = StageFolder(spark, args.output_dir)
-    return score_open_loans(read_raw_loans(spark, args.raw), args.model, output)
+    raw = read_raw_loans(spark, args.raw, output, args.multiline)
+    return score_open_loans(raw, args.model, output)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -113,6 +115,8 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=job)
         for name in operands:
             command.add_argument(name, help=OPERANDS[name])
+        if "raw" in operands:
+            command.add_argument("--multiline", action="store_true", help="CSV values span lines")
         command.add_argument("--rows", type=int, default=20, help="result rows to print")
         command.add_argument("--spark-log", default="ERROR", help="the level of Spark's own log")
         return command

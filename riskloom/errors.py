@@ -19,3 +19,7 @@ class NothingToFitError(RiskloomError):
 
 class TooManyRowsError(RiskloomError):
     """A table that is meant to be model-sized is too large to collect."""
+
+
+class MalformedInputError(RiskloomError):
+    """An input cannot be read without the risk of losing or misreading its rows."""

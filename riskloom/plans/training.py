@@ -61,9 +61,9 @@ class TrainingRun:
         self.settings = settings or TrainingSettings()
         self.folder = StageFolder(spark, folder, self.settings.file_format)
 
-    def run(self, raw_path: str) -> DataFrame:
+    def run(self, raw_path: str, multiline: bool = False) -> DataFrame:
         """Run all five stages, replacing what an earlier run left, and return a summary row."""
-        self.clean(read_raw_loans(self._spark, raw_path))
+        self.clean(read_raw_loans(self._spark, raw_path, self.folder, multiline))
         return self.resume()
 
     def resume(self) -> DataFrame:

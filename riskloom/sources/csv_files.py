@@ -1,15 +1,21 @@
 """Headed CSV files: lossless export, and reading of files that other programs wrote."""
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.errors import MalformedInputError
+from riskloom.functions.csv_lines import field_text, line_fault, split_fields, without_quoted_fields
 from riskloom.functions.parsing import DECIMAL_NUMBER, unless_missing
 from riskloom.functions.sqltext import quoted
+from riskloom.operators.conforming import Screened
 from riskloom.operators.frames import melt_text
+from riskloom.session import output_folder
 from riskloom.sources import storage
+from riskloom.sources.tables import save_parquet
 
 # RFC 4180, where a quote is escaped by doubling it and a backslash is an ordinary character.
 DIALECT = {
@@ -31,6 +37,9 @@ LOSSLESS_DIALECT = {
 # A file whose values may span lines cannot be split among tasks, so files are kept moderate.
 MAX_RECORDS_PER_FILE = 500_000
 
+HEADER = "header"
+FILE_NAME = "_metadata.file_path AS file_name"
+
 
 def save_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the CSV dataset at `path`, and return it as read from there.
@@ -57,24 +66,45 @@ def read_saved_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return reader.csv(storage.require(spark, path))
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Files that share one header, with every spelling of "missing" as null.
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = False
+) -> Screened:
+    """The records of files that share one header, and the lines that are not records.
 
     With `types`, those of its columns that the header names are read, and a value that does not
     fit its type is null. Without, all columns are read and typed by looking at all their values.
-    Tasks share a large file unless a value spans lines, in which case a task reads whole files.
+    Every spelling of "missing" is null.
+
+    Each line that is neither empty nor the header is one record, or is rejected with its file and
+    a reason, so no fault reaches beyond its line and tasks can share a large file. With
+    `multiline`, quoted values may hold line breaks; a task then reads whole files, and an unclosed
+    quote is an error. The text is parsed once, into the shared folder.
     """
-    multiline = _values_span_lines(spark, storage.require(spark, path))
-    text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    if types is not None:
-        text = text.drop(*(name for name in text.columns if name not in types))
-    text = text.withColumns({name: unless_missing(text[quoted(name)]) for name in text.columns})
-    if types is None:
-        found = count_numbers(melt_text(text, text.columns), "position")
-        inferred = dict(found.select("position", narrowest_type()).collect())
-        types = {name: inferred.get(at, "double") for at, name in enumerate(text.columns)}
-    kinds = {quoted(name): types[name] for name in text.columns}
-    return text.selectExpr(*(f"try_cast({c} AS {kind}) AS {c}" for c, kind in kinds.items()))
+    first = spark.read.text(storage.require(spark, path)).where("value != ''").first()
+    if first is None:
+        raise MalformedInputError(f"There is no header line in {path}.")
+    names = next(csv.reader([first.value]))
+    read = {name: f"c{at}" for at, name in enumerate(names) if types is None or name in types}
+
+    if multiline:
+        records, value = _multiline_records(spark, path, names), unless_missing
+    else:
+        records, value = _line_records(spark, path, first.value, len(names)), field_text
+    places = F.lit([names.index(name) for name in read]).cast("array<int>")
+    texts = records.withColumn("texts", F.transform(places, lambda at: value(F.get("fields", at))))
+    cells = (
+        f"try_cast(texts[{at}] AS {types[name] if types else 'string'}) AS {cell}"
+        for at, (name, cell) in enumerate(read.items())
+    )
+    faulty = "IF(reason IS NULL, NULL, line_text) AS line_text"
+    parsed = texts.selectExpr("file_name", faulty, "reason", *cells)
+    parsed = save_parquet(parsed, output_folder(spark))
+    if not multiline:
+        _refuse_files(parsed, F.count_if(F.col("reason") == HEADER) == 0, "has another header")
+
+    accepted = parsed.where("reason IS NULL").select(*read.values()).toDF(*read)
+    rejected = parsed.where(F.col("reason") != HEADER).select("file_name", "line_text", "reason")
+    return Screened(_narrowed(accepted) if types is None else accepted, rejected)
 
 
 def count_numbers(fields: DataFrame, column: str) -> DataFrame:
@@ -101,7 +131,51 @@ def narrowest_type() -> Column:
     )
 
 
-def _values_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes, which takes an odd number of them."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _line_records(spark: SparkSession, path: str, header: str, width: int) -> DataFrame:
+    """Every line with its `fields`, or with the `reason` why it is no record."""
+    line = F.col("line_text")
+    reason = F.when(line == header, HEADER).otherwise(line_fault(F.col("bare"), F.lit(width)))
+    return (
+        spark.read.text(path)
+        .selectExpr(FILE_NAME, "value AS line_text")
+        .where(line != "")
+        .withColumn("bare", without_quoted_fields(line))
+        .withColumn("reason", reason)
+        .withColumn("fields", F.when(F.col("reason").isNull(), split_fields(line)))
+    )
+
+
+def _multiline_records(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Like `_line_records`, for records that may span lines. These need all their fields."""
+    quotes = "octet_length(value) - octet_length(replace(value, '\"')) AS quotes"
+    counted = spark.read.text(path).selectExpr(FILE_NAME, quotes)
+    _refuse_files(counted, F.sum("quotes") % 2 == 1, "has a quote that is never closed")
+
+    columns = list(map(quoted, names))
+    strict = {"enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+    return (
+        spark.read.schema(", ".join(f"{name} string" for name in (*columns, "_corrupt_record")))
+        .options(**DIALECT, **strict, multiLine=True, columnNameOfCorruptRecord="_corrupt_record")
+        .csv(path)
+        .selectExpr(
+            FILE_NAME,
+            "_corrupt_record AS line_text",
+            "IF(_corrupt_record IS NULL, NULL, 'wrong number of fields') AS reason",
+            f"array({', '.join(columns)}) AS fields",
+        )
+    )
+
+
+def _refuse_files(lines: DataFrame, faulty: Column, fault: str) -> None:
+    found = lines.groupBy("file_name").agg(faulty.alias("faulty")).where("faulty").first()
+    if found:
+        raise MalformedInputError(f"{found.file_name} {fault}.")
+
+
+def _narrowed(text: DataFrame) -> DataFrame:
+    """Each text column in the narrowest type that holds all its values."""
+    found = count_numbers(melt_text(text, text.columns), "position")
+    kinds = dict(found.select("position", narrowest_type()).collect())
+    columns = enumerate(map(quoted, text.columns))
+    casts = (f"try_cast({name} AS {kinds.get(at, 'double')}) AS {name}" for at, name in columns)
+    return text.selectExpr(*casts)

@@ -1,5 +1,7 @@
 """The raw loans that a training run starts from."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import policy
@@ -8,21 +10,35 @@ from riskloom.schemas import RAW_LOAN
 from riskloom.session import output_folder
 from riskloom.sources import storage
 from riskloom.sources.csv_files import read_csv
+from riskloom.sources.stages import StageFolder
 from riskloom.sources.tables import read_parquet, save_parquet
 
+log = logging.getLogger(__name__)
+
 RAW_CSV_TYPES = {policy.KEY: "bigint", **RAW_LOAN, "exported_at": "timestamp_ntz"}
 
 
-def read_raw_loans(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_loans(
+    spark: SparkSession, path: str, output: StageFolder | None = None, multiline: bool = False
+) -> DataFrame:
     """A Parquet table, or headed CSV as one file or a folder. Loans without ids get serial ones.
 
-    Fitting scans its input several times, so CSV is parsed once, into the shared folder.
+    Lines of CSV that are no records are saved in `output` as `rejected_lines`, with a warning.
     """
     name = storage.require(spark, path).rstrip("/").rpartition("/")[2]
-    if ".csv" in name.lower() or storage.exists(spark, f"{path}/*.csv*"):
-        return save_parquet(_keyed(read_csv(spark, path, RAW_CSV_TYPES)), output_folder(spark))
-    return _keyed(read_parquet(spark, path))
+    if ".csv" not in name.lower() and not storage.exists(spark, f"{path}/*.csv*"):
+        return _keyed(read_parquet(spark, path))
+
+    loans, rejected = read_csv(spark, path, RAW_CSV_TYPES, multiline)
+    output = output or StageFolder(spark, output_folder(spark))
+    if count := output.save("rejected_lines", rejected).count():
+        hint = "" if multiline else " If quoted values hold line breaks, read it as multi-line CSV."
+        log.warning("Set aside %d lines in %s.%s", count, output.path("rejected_lines"), hint)
+    return _keyed(loans)
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
-    return raw if policy.KEY in raw.columns else with_serial(raw, policy.KEY)
+    """Newly keyed loans are saved, so that the several scans of a fit read only their columns."""
+    if policy.KEY in raw.columns:
+        return raw
+    return save_parquet(with_serial(raw, policy.KEY), output_folder(raw.sparkSession))

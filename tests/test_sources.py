@@ -11,10 +11,11 @@ from unittest.mock import Mock
 import pytest
 
 from riskloom import session
-from riskloom.errors import MissingInputError, OccupiedOutputError, RiskloomError
+from riskloom.errors import MalformedInputError, MissingInputError, OccupiedOutputError, RiskloomError
 from riskloom.sources import deliveries
 from riskloom.sources.csv_files import read_csv, save_csv
 from riskloom.sources.raw_loans import read_raw_loans
+from riskloom.sources.stages import StageFolder
 from riskloom.sources.tables import read_table, save_parquet
 from tests.datasets import FREE_TEXT
 from tests.support import rows_of, table
@@ -58,19 +59,52 @@ def test_saving_replaces_an_earlier_output_but_not_its_input_or_other_files(spar
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "loans.csv"
     path.write_text("n,x,t,e.mpty\n" + "1,2,3,NA\n" * 3000 + "n/a,2.5,45%,\n")
-    loans = read_csv(spark, str(path))
+    loans, _ = read_csv(spark, str(path))
     assert [kind for _, kind in loans.dtypes] == ["bigint", "double", "string", "double"]
     assert set(rows_of(loans)) == {(1, 2.0, "3", None), (None, 2.5, "45%", None)}
 
 
-@pytest.mark.parametrize(("title", "shared"), [('"a ""b"", c"', True), ('"a\nb"', False)])
-def test_tasks_share_a_file_unless_a_value_spans_lines(spark, configure, tmp_path, title, shared):
+@pytest.mark.parametrize(("title", "multiline"), [('"a ""b"", c"', False), ('"a\nb"', True)])
+def test_tasks_share_a_file_unless_values_span_lines(spark, configure, tmp_path, title, multiline):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     path = tmp_path / "loans.csv"
     path.write_text("id,title\n" + "".join(f"{n},{title}\n" for n in range(500)))
-    loans = read_csv(spark, str(path), {"title": "string", "absent": "double"})
+    loans, _ = read_csv(spark, str(path), {"title": "string", "absent": "double"}, multiline)
     assert rows_of(loans) == [tuple(*csv.reader([title]))] * 500
-    assert (loans.selectExpr("spark_partition_id()").distinct().count() > 1) == shared
+    assert (len(loans.inputFiles()) == 1) == multiline
+
+
+@pytest.mark.parametrize(
+    ("title", "reason"),
+    [('"open', "broken quoting"), ('5" disk', "broken quoting"), ("a,b", "too many fields")],
+)
+def test_a_faulty_line_costs_only_itself(spark, configure, tmp_path, caplog, title, reason):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = [f"{n},{title if n == 10 else 'clerk'}" for n in range(1000)]
+    (tmp_path / "loans.csv").write_text("\r\n".join(["loan_id,emp_title", *lines, ""]))
+    output = StageFolder(spark, str(tmp_path / "run"))
+    loans = read_raw_loans(spark, str(tmp_path / "loans.csv"), output)
+    assert sorted(loans.collect()) == [(n, "clerk") for n in range(1000) if n != 10]
+    assert len(loans.inputFiles()) > 1
+    rejected = spark.read.parquet(output.path("rejected_lines"))
+    assert rows_of(rejected.select("line_text", "reason")) == [(lines[10], reason)]
+    assert "Set aside 1 lines" in caplog.text
+
+
+def test_multiline_files_reject_surplus_fields_and_refuse_an_unclosed_quote(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,title\n1,"a\nb"\n2,c,d\n')
+    loans, rejected = read_csv(spark, str(tmp_path), {"id": "int"}, multiline=True)
+    assert rows_of(loans) == [(1,)] and rejected.count() == 1
+    (tmp_path / "b.csv").write_text('id,title\n3,"open\n4,e\n')
+    with pytest.raises(MalformedInputError, match="b.csv has a quote"):
+        read_csv(spark, str(tmp_path), multiline=True)
+
+
+def test_files_with_different_headers_are_not_read_as_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("dti,term\n1,36\n")
+    (tmp_path / "b.csv").write_text("term,dti\n60,2\n")
+    with pytest.raises(MalformedInputError, match="another header"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_raw_loans_without_ids_get_serial_ones(spark, tmp_path):

@@ -89,7 +89,7 @@ def test_a_run_from_shuffled_csv_with_csv_stages_gives_the_same_result(
     raw = read_table(spark, data_dir, "raw_loans").toPandas().sample(frac=1, random_state=0)
     raw.to_csv(tmp_path / "loans.csv", index=False)
     run = TrainingRun(spark, str(tmp_path / "run"), TrainingSettings(file_format="csv"))
-    assert run.run(str(tmp_path / "loans.csv")).first() == pytest.approx(summary)
+    assert run.run(str(tmp_path / "loans.csv"), multiline=True).first() == pytest.approx(summary)
 
 
 def test_a_stopped_run_resumes_to_the_same_tables_and_leaves_finished_ones_alone(run, partial_run):
