@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import output_folder
 from riskloom.sources.models import read_scorecard
-from riskloom.sources.tables import read_table, stream_parquet, table_path
+from riskloom.sources.tables import stream_parquet, table_path
 from riskloom.streaming import jobs
 
 
@@ -50,5 +50,5 @@ def stream_model_monitor(
 ) -> DataFrame:
     """Monitor approval rate and KS per scoring month against the known outcomes."""
     scores = stream_parquet(spark, table_path(data_dir, "scored_results"))
-    loans = read_table(spark, data_dir, "loan_applications")
+    loans = table_path(data_dir, "loan_applications")
     return jobs.monitor_model(scores, loans, output_folder(spark, output_dir)).final()

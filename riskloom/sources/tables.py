@@ -7,6 +7,9 @@ from riskloom.functions.scores import risk_tier
 from riskloom.functions.sqltext import quoted
 from riskloom.sources import storage
 
+# Spark would ignore a file dated a week before the newest, as a restored or moved one may be.
+OLDEST_STREAMED_FILE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -38,7 +41,9 @@ def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 10_000
     A large backlog is worked off in several batches, so that a failure does not undo all of it.
     """
     schema = read_parquet(spark, path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=OLDEST_STREAMED_FILE
+    )
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is spelled as a pattern.
         folder, slash, name = path.rpartition("/")

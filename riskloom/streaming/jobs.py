@@ -16,7 +16,8 @@ from riskloom.operators import history, monitoring
 from riskloom.operators.cleaning import open_loans
 from riskloom.operators.credit_model import CreditModel
 from riskloom.operators.scorecard import Scorecard
-from riskloom.streaming.sink import KeyedTable
+from riskloom.sources.tables import read_parquet
+from riskloom.streaming.sink import KeyedTable, key_filter
 
 
 @dataclass(frozen=True)
@@ -91,16 +92,20 @@ def keep_monthly_default_trend(
 
 
 def monitor_model(
-    scores: DataFrame, loans: DataFrame, folder: str, interval: str | None = None
+    scores: DataFrame, loans_path: str, folder: str, interval: str | None = None
 ) -> LiveTable:
-    """Keep the approval rate and the KS of each scoring month, against the outcomes in `loans`.
+    """Keep the approval rate and the KS of each scoring month, against the booked outcomes.
 
-    What is carried from batch to batch is at most 200 rows of counts per month.
+    The loan table is listed afresh for each batch, so loans booked meanwhile count, and is narrowed
+    to the batch's loans before the join. At most 200 rows of counts per month are carried over.
     """
+    outcomes = read_parquet(scores.sparkSession, loans_path).select(policy.KEY, policy.LABEL).schema
     counts = KeyedTable(f"{folder}/counts", ["score_month", "point_no"])
     figures = KeyedTable(f"{folder}/table", ["score_month"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        booked = read_parquet(batch.sparkSession, loans_path, outcomes)
+        loans = booked.transform(key_filter(batch, [policy.KEY]))
         earlier = counts.before(batch.sparkSession, batch_id)
         totals = counts.replace(monitoring.outcome_counts(batch, loans, earlier), batch_id)
         figures.replace(monitoring.monthly_figures(totals), batch_id)

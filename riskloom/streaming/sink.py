@@ -1,10 +1,11 @@
 """A Parquet table that micro-batches update, and that is safe to replay a batch into.
 
-Batch `n` writes the folder `n-full` or `n-changes`, which counts once Spark has marked it complete.
-A replayed batch replaces its own folder, so nothing is lost or doubled after a stop.
+Batch `n` writes the folder `n-changes`, `n-gathered` (all changes since the last full version) or
+`n-full`, which counts once Spark has marked it complete. A replayed batch replaces its own folders,
+so nothing is lost or doubled after a stop.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,31 @@ from riskloom.sources.tables import save_parquet
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def key_filter(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the rows whose key occurs in the batch.
+
+    The keys of a batch that measures small are broadcast, so the table is scanned and not shuffled.
+    """
+    keys = batch.select(*key)
+    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
+    return lambda table: table.join(keys, list(key), "left_semi")
+
+
 class KeyedTable:
     """Rows that are unique by `key`.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Every
-    `compact_every` batches the table is written in full, after which older folders may be expired.
+    An upsert writes only the changed rows, so its cost follows the batch and not the table. The
+    table is written in full once its changes amount to `rewrite_share` of its bytes, after which
+    older folders may be expired. Until then, `max_layers` folders of changes are gathered into one.
     """
 
-    def __init__(self, folder: str, key: Sequence[str], compact_every: int = 20) -> None:
+    def __init__(
+        self, folder: str, key: Sequence[str], rewrite_share: float = 1.0, max_layers: int = 20
+    ) -> None:
         self._folder = folder
         self._key = list(key)
-        self._compact_every = compact_every
+        self._rewrite_share = rewrite_share
+        self._max_layers = max_layers
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -42,55 +57,71 @@ class KeyedTable:
         if not layers:
             self.replace(changes, batch_id)
             return
-        path = self._path(batch_id, "changes")
-        save_parquet(changes.withColumn("_batch", F.lit(batch_id)), path)
-        if len(layers) >= self._compact_every:
-            self.replace(self._merged(spark, *layers, path), batch_id)
+        full, *changed = *layers, self._path(batch_id, "changes")
+        save_parquet(changes.withColumn("_batch", F.lit(batch_id)), changed[-1])
+        pending = sum(storage.file_size(spark, layer) for layer in changed)
+        if pending >= self._rewrite_share * storage.file_size(spark, full):
+            self.replace(self._merged(spark, [full, *changed]), batch_id)
+        elif len(changed) >= self._max_layers:
+            gathered = self._newest(spark.read.parquet(*changed))
+            save_parquet(gathered, self._path(batch_id, "gathered"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as the last complete batch left it."""
-        markers = storage.matching(spark, f"{self._folder}/*/_SUCCESS")
-        if not markers:
+        written = self._batches(spark, "*")
+        if not written:
             raise MissingInputError(f"No batch has been written to {self._folder} yet.")
-        last_batch, _ = max(markers).split("/")[-2].split("-")
-        return self.before(spark, int(last_batch) + 1)
+        return self.before(spark, max(written) + 1)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The table as batch `batch_id` found it, even on a replay; None if there was none."""
         layers = self._layers(spark, batch_id)
-        return self._merged(spark, *layers) if layers else None
+        return self._merged(spark, layers) if layers else None
 
     def touched_by(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Like `before`, but only the rows whose key occurs in the batch.
 
-        The keys of a small batch are broadcast, so that the table is scanned and not shuffled.
+        Each layer is narrowed to these keys before the layers are merged.
         """
-        stored = self.before(batch.sparkSession, batch_id)
-        if stored is None:
-            return None
-        keys = batch.select(*self._key)
-        small = keys.count() <= MAX_BROADCAST_KEYS
-        return stored.join(F.broadcast(keys) if small else keys.distinct(), self._key, "left_semi")
+        spark = batch.sparkSession
+        layers = self._layers(spark, batch_id)
+        return self._merged(spark, layers, key_filter(batch, self._key)) if layers else None
 
     def _path(self, batch_id: int, kind: str) -> str:
         return f"{self._folder}/{batch_id:010}-{kind}"
 
+    def _batches(self, spark: SparkSession, kind: str) -> list[int]:
+        """The batches that have a complete folder of a kind."""
+        markers = storage.matching(spark, f"{self._folder}/*-{kind}/_SUCCESS")
+        return [int(marker.split("/")[-2].partition("-")[0]) for marker in markers]
+
     def _layers(self, spark: SparkSession, before: int) -> list[str]:
         """The last full folder that precedes a batch, and the folders of changes since."""
         changed: list[str] = []
         for batch_id in reversed(range(before)):
-            full, changes = self._path(batch_id, "full"), self._path(batch_id, "changes")
+            full, gathered = self._path(batch_id, "full"), self._path(batch_id, "gathered")
             if storage.exists(spark, f"{full}/_SUCCESS"):
                 return [full, *changed]
-            storage.require(spark, f"{changes}/_SUCCESS")
-            changed.append(changes)
+            if storage.exists(spark, f"{gathered}/_SUCCESS"):
+                base = max(own for own in self._batches(spark, "full") if own < batch_id)
+                return [self._path(base, "full"), gathered, *changed]
+            changed.append(self._path(batch_id, "changes"))
+            storage.require(spark, f"{changed[-1]}/_SUCCESS")
         return []
 
-    def _merged(self, spark: SparkSession, full: str, *changed: str) -> DataFrame:
-        stored = spark.read.parquet(full)
+    def _merged(
+        self,
+        spark: SparkSession,
+        layers: Sequence[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda table: table,
+    ) -> DataFrame:
+        full, *changed = layers
+        stored = narrow(spark.read.parquet(full))
         if not changed:
             return stored
-        row = F.max_by(F.struct(*stored.drop(*self._key).columns), "_batch").alias("row")
-        newest = spark.read.parquet(*changed).groupBy(*self._key).agg(row)
-        unchanged = stored.join(newest, self._key, "left_anti")
-        return unchanged.unionByName(newest.select(*self._key, "row.*"))
+        newest = self._newest(narrow(spark.read.parquet(*changed))).drop("_batch")
+        return stored.join(newest, self._key, "left_anti").unionByName(newest)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*changes.drop(*self._key).columns), "_batch").alias("row")
+        return changes.groupBy(*self._key).agg(row).select(*self._key, "row.*")

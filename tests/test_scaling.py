@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import conforming, frames, quantiles
+from riskloom.operators import conforming, frames, monitoring, quantiles
 from riskloom.operators.bins import FeatureBins
 from riskloom.operators.cleaning import closed_loans
 from riskloom.operators.prebinning import quantile_prebins
@@ -125,3 +125,31 @@ def test_a_batch_is_broadcast_only_while_it_is_small(spark, as_on_a_cluster, mon
         touched = stored.touched_by(spark.range(6).selectExpr("id % 2 AS id"), 1)
         assert ("Broadcast" in plan_of(touched)) == broadcast
         assert rows_of(touched) == [(0,), (1,)]
+
+
+def steps_before_the_key_filter(df):
+    """For each Parquet scan of a plan, the steps between it and the broadcast filter above it."""
+    above_scans = plan_of(df).split("FileScan parquet")[:-1]
+    assert above_scans and all("LeftSemi, BuildRight" in steps for steps in above_scans)
+    return "".join(steps.rpartition("LeftSemi, BuildRight")[2] for steps in above_scans)
+
+
+def test_no_layer_of_a_stored_table_is_shuffled_whole(spark, as_on_a_cluster, tmp_path):
+    stored = sink.KeyedTable(str(tmp_path), ["id"], rewrite_share=100)
+    for batch_id, rows in enumerate((100, 3, 2)):
+        stored.upsert(spark.range(rows).withColumn("batch", F.lit(batch_id)), batch_id)
+    touched = stored.touched_by(spark.range(1, 4), 3)
+    assert "Exchange" not in steps_before_the_key_filter(touched)
+    assert rows_of(touched) == [(1, 2), (2, 1), (3, 0)]
+
+
+def test_the_monitor_does_not_shuffle_the_loan_table(spark, as_on_a_cluster, tiny_dir, monkeypatch):
+    steps, count = [], monitoring.outcome_counts
+
+    def counting(scores, loans, earlier):
+        steps.append(steps_before_the_key_filter(count(scores, loans, None)))
+        return count(scores, loans, earlier)
+
+    monkeypatch.setattr(monitoring, "outcome_counts", counting)
+    QUERIES["stream_model_monitor"](spark, tiny_dir)
+    assert len(steps) == 1 and "Exchange" not in steps[0]

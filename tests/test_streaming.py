@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the arrival order and wherever they are stopped."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -42,8 +44,15 @@ def crash_after_a_write(monkeypatch):
     return arm
 
 
+def stop_before_the_commit(spark, name, data_dir, output):
+    """Leaves a second batch as a crash would, with its files written and the batch not noted."""
+    QUERIES[name](spark, data_dir, output)
+    for entry in Path(output, "checkpoint", "commits").glob("*1*"):
+        entry.unlink()
+
+
 @pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
-def test_restarts_and_a_crash_neither_lose_nor_double_rows(
+def test_restarts_a_crash_and_backdated_files_neither_lose_nor_double_rows(
     spark, awkward_dir, tmp_path, crash_after_a_write, name, streamed
 ):
     arrived, output = str(tmp_path / "data"), str(tmp_path / "output")
@@ -52,8 +61,11 @@ def test_restarts_and_a_crash_neither_lose_nor_double_rows(
     inbox.mkdir()
 
     for number, file in enumerate(sorted(Path(table_path(awkward_dir, streamed)).iterdir())):
-        shutil.copy(file, inbox)
-        if number == 1 and name != "stream_score_open_loans":
+        dated = time.time() - number * 90 * 86_400
+        os.utime(shutil.copy(file, inbox), (dated, dated))
+        if number == 1 and name == "stream_score_open_loans":
+            stop_before_the_commit(spark, name, arrived, output)
+        elif number == 1:
             crash_after_a_write()
             with pytest.raises(StreamingQueryException, match="made-up loss"):
                 QUERIES[name](spark, arrived, output)
@@ -80,16 +92,41 @@ def test_a_reopened_loan_leaves_its_month_and_an_older_version_changes_nothing(s
         live.query.stop()
 
 
-def test_a_keyed_table_is_the_same_before_and_after_compaction_and_replay(spark, tmp_path):
-    stored, expected = KeyedTable(str(tmp_path), ["k"], compact_every=3), {}
+def test_a_running_monitor_counts_a_loan_that_was_booked_after_it_started(spark, tmp_path):
+    loans, inbox = str(tmp_path / "loans"), str(tmp_path / "inbox")
+
+    def book_and_score(loan_id):
+        ddl = "loan_id bigint, credit_score int, predicted_proba double, scored_at timestamp_ntz"
+        booked = table(spark, [(loan_id, loan_id % 2)], "loan_id bigint, bad_loan int", 1)
+        booked.write.parquet(loans, mode="append")
+        table(spark, [(loan_id, 700, 0.2, NOON)], ddl, 1).write.parquet(inbox, mode="append")
+
+    book_and_score(1)
+    scores = stream_parquet(spark, inbox)
+    live = jobs.monitor_model(scores, loans, str(tmp_path / "output"), interval="1 second")
+    try:
+        live.query.processAllAvailable()
+        book_and_score(2)
+        live.query.processAllAvailable()
+        assert rows_of(live.read().select("scores", "defaults")) == [(2, 1)]
+    finally:
+        live.query.stop()
+
+
+@pytest.mark.parametrize(("rewrite_share", "full", "gathered"), [(3.5, 2, 0), (100, 1, 1)])
+def test_a_keyed_table_is_the_same_before_and_after_compaction_and_replay(
+    spark, tmp_path, rewrite_share, full, gathered
+):
+    stored, expected = KeyedTable(str(tmp_path), ["k"], rewrite_share, max_layers=3), {}
     with pytest.raises(MissingInputError):
         stored.read(spark)
     for batch_id in (0, 1, 2, 3, 3, 4):
         changes = {0: batch_id, batch_id + 1: None}
-        stored.upsert(table(spark, changes.items(), "k int, v int"), batch_id)
+        stored.upsert(table(spark, changes.items(), "k int, v int", partitions=1), batch_id)
         expected |= changes
         assert rows_of(stored.read(spark)) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-full"))) == 2
+    assert len(list(tmp_path.glob("*-full"))) == full
+    assert len(list(tmp_path.glob("*-gathered"))) == gathered
     assert rows_of(stored.before(spark, 2)) == [(0, 1), (1, None), (2, None)]
     with pytest.raises(MissingInputError, match="5-changes"):
         stored.upsert(table(spark, [], "k int, v int"), 6)
