@@ -13,14 +13,15 @@ from riskloom.operators.bins import FeatureBins
 from riskloom.operators.bucketing import Lookup, look_up
 from riskloom.operators.decisions import classification_report, confusion_counts
 from riskloom.operators.discrimination import class_curve, ranking_metrics
-from riskloom.operators.features import coerce_numbers
-from riskloom.operators.frames import conform, melt_text, name_at, require_columns
+from riskloom.operators.frames import conform, melt_text, name_at
 from riskloom.operators.logistic import count_patterns, fit_logistic
 from riskloom.operators.prebinning import quantile_prebins
 from riskloom.operators.sampling import TEST, TRAIN
-from riskloom.operators.woe import feature_iv
+from riskloom.operators.woe import bin_evidence, with_features
 from riskloom.session import concurrently
 
+LEAST_SHARE = 0.0001
+
 
 def predict_from_train(
     encoded: DataFrame, columns: Sequence[str], label: str = policy.LABEL, keep: Sequence[str] = ()
@@ -135,19 +136,25 @@ def calibration_table(scored: DataFrame, groups: int = 10, label: str = policy.L
 def feature_drift(baseline: DataFrame, recent: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
     """How far each feature's mix of bins among `recent` loans lies from that of `baseline`.
 
-    The Population Stability Index is an Information Value with the two populations for classes.
-    Below 0.10 is customarily read as 'Stable', and above 0.25 as 'Shifted'.
+    The measure is the Population Stability Index. Below 0.10 is customarily read as 'Stable', and
+    above 0.25 as 'Shifted'. A share counts as at least `LEAST_SHARE`, so that a bin which one side
+    has left weighs heavily, but not infinitely. Without loans on either side there is no verdict.
     """
-    features = [own.feature for own in bins]
+    features = dict.fromkeys((own.feature for own in bins), "double")
 
     def population(loans: DataFrame, is_recent: int) -> DataFrame:
-        require_columns(loans, features)
-        numbers = conform(coerce_numbers(loans, features), dict.fromkeys(features, "double"))
+        numbers = conform(with_features(loans, bins), features)
         return numbers.withColumn("is_recent", F.lit(is_recent))
 
+    def floored(share: str) -> Column:
+        return F.when(F.col(share) < LEAST_SHARE, LEAST_SHARE).otherwise(F.col(share))
+
     both = population(baseline, 0).unionByName(population(recent, 1))
-    psi = F.col("iv")
-    verdict = F.when(psi < 0.10, "Stable").when(psi <= 0.25, "Moving").otherwise("Shifted")
-    return feature_iv(both, bins, "is_recent").select(
-        "feature", psi.alias("psi"), verdict.alias("verdict")
+    expected, actual, psi = floored("good_share"), floored("bad_share"), F.col("psi")
+    verdict = F.when(psi < 0.10, "Stable").when(psi <= 0.25, "Moving").when(psi > 0.25, "Shifted")
+    return (
+        bin_evidence(both, bins, "is_recent")
+        .groupBy("feature")
+        .agg(F.sum((actual - expected) * F.log(actual / expected)).alias("psi"))
+        .withColumn("verdict", verdict)
     )

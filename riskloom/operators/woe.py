@@ -12,7 +12,7 @@ from riskloom.functions.numbers import ratio_or_zero
 from riskloom.functions.outcomes import class_counts
 from riskloom.operators.bins import FeatureBins
 from riskloom.operators.bucketing import Lookup, look_up
-from riskloom.operators.features import coerce_numbers
+from riskloom.operators.features import DERIVED_FEATURES, coerce_numbers, derive_features
 from riskloom.operators.frames import (
     local_table,
     melt_text,
@@ -26,10 +26,19 @@ from riskloom.operators.frames import (
 MISSING_SLOT = -1
 
 
+def with_features(loans: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
+    """The loans with each binned feature as a number. One that they lack is derived if possible."""
+    features = [own.feature for own in bins]
+    derivable = [name for name in features if name in DERIVED_FEATURES.keys() - set(loans.columns)]
+    loans = derive_features(loans, derivable)
+    require_columns(loans, features)
+    return coerce_numbers(loans, features)
+
+
 def encode(loans: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
     """Add `<feature>_woe` per feature: the WoE of the value's bin, or 0 for a missing value."""
     lookups = {own.encoded_column: Lookup(own.feature, own.cuts, own.woes, 0) for own in bins}
-    return look_up(_with_numeric_features(loans, bins), lookups, "double")
+    return look_up(with_features(loans, bins), lookups, "double")
 
 
 def melt_bins(loans: DataFrame, bins: Sequence[FeatureBins], keep: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +48,7 @@ def melt_bins(loans: DataFrame, bins: Sequence[FeatureBins], keep: Sequence[str]
         for at, own in enumerate(bins)
     }
     slots = F.posexplode(F.array(*lookups).cast("array<int>")).alias("position", "slot")
-    return look_up(_with_numeric_features(loans, bins), lookups, "int").select(*keep, slots)
+    return look_up(with_features(loans, bins), lookups, "int").select(*keep, slots)
 
 
 def every_bin(counts: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
@@ -154,12 +163,6 @@ def category_woe(loans: DataFrame, features: Sequence[str], label: str = policy.
     )
 
 
-def _with_numeric_features(loans: DataFrame, bins: Sequence[FeatureBins]) -> DataFrame:
-    features = [own.feature for own in bins]
-    require_columns(loans, features)
-    return coerce_numbers(loans, features)
-
-
 def _count_bins(
     loans: DataFrame, bins: Sequence[FeatureBins], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
