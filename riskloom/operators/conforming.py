@@ -1,7 +1,5 @@
 """Fitting raw loans and predictions to the typed tables: converting, rejecting and merging."""
 
-import operator
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +17,8 @@ from riskloom.operators.constraints import (
 )
 from riskloom.operators.frames import lookup_side
 from riskloom.schemas import LOAN_TABLE, LOAN_TEXT_WIDTHS
-from riskloom.session import cut_lineage
+from riskloom.session import cut_lineage, output_folder
+from riskloom.sources.tables import save_parquet
 
 # How text is read for the columns that hold more than a plain number.
 TEXT_READERS = {"term": first_digits, "int_rate": percent_text, "issue_d": issue_month}
@@ -48,30 +47,24 @@ def typed_loans(closed: DataFrame, *also: str) -> DataFrame:
 def screen_loans(closed: DataFrame) -> Screened:
     """Typed loans, one row each, and the raw rows that break a rule or contradict each other.
 
-    Rows that agree once typed count as one. Most ids occur once and pass straight through, so only
-    the few repeated or faulty rows are ever grouped and compared.
+    Rows that agree once typed count as one. Each loan is reduced to its lowest and its highest row,
+    on the map side, so one shuffle settles all and an id with very many rows costs nothing extra.
     """
     key = policy.KEY
     checks = {**key_check(), **size_checks(closed), **_conversion_checks(closed)}
-    repeated = closed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    doubts = reduce(operator.or_, checks.values(), F.col("_rows").isNotNull())
-    marked = closed.join(lookup_side(repeated), key, "left")
-    suspects = cut_lineage(marked.where(doubts).drop("_rows"))
-    suspects = suspects.withColumn("reason", first_broken_rule(checks))
-    suspect_ids = lookup_side(suspects.select(key).distinct())
-    plain = closed.where(F.col(key).isNotNull()).join(suspect_ids, key, "left_anti")
-
-    repeats = suspects.where(F.col("reason").isNull())
+    broken = first_broken_rule(checks)
     lowest, highest = (extreme(F.struct(*LOAN_TABLE)) for extreme in (F.min, F.max))
-    versions = typed_loans(repeats).groupBy(key)
-    verdicts = cut_lineage(versions.agg(lowest.alias("row"), (lowest == highest).alias("same")))
-    agreed = verdicts.where("same").select("row.*")
-    disputed = repeats.join(lookup_side(verdicts.where("NOT same").select(key)), key, "left_semi")
+    versions = typed_loans(closed.where(broken.isNull())).groupBy(key)
+    verdicts = versions.agg(lowest.alias("row"), (lowest != highest).alias("_disputed"))
+    verdicts = verdicts.select("row.*", "_disputed")
+    verdicts = save_parquet(verdicts, output_folder(closed.sparkSession))
+
+    disputed = lookup_side(verdicts.where("_disputed").select(key, "_disputed"))
+    reason = F.coalesce(broken, F.when(F.col("_disputed"), f"{key}: unique"))
+    judged = closed.join(disputed, key, "left").withColumn("reason", reason)
     return Screened(
-        accepted=typed_loans(plain).unionByName(agreed),
-        rejected=suspects.where(F.col("reason").isNotNull()).unionByName(
-            disputed.withColumn("reason", F.lit(f"{key}: unique"))
-        ),
+        accepted=verdicts.where("NOT _disputed").drop("_disputed"),
+        rejected=judged.where(F.col("reason").isNotNull()).drop("_disputed"),
     )
 
 

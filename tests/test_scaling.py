@@ -103,7 +103,7 @@ def test_a_loan_with_a_third_of_all_exported_rows_is_split_among_tasks(spark, sp
     raw = spark.range(ROWS, numPartitions=4).selectExpr(
         f"IF({HOT}, 0, id) AS loan_id", "'Fully Paid' AS loan_status", "id / 7 AS dti"
     )
-    assert splits_hot_keys(conforming.screen_loans(closed_loans(raw)).accepted)
+    assert splits_hot_keys(conforming.screen_loans(closed_loans(raw)).rejected)
 
 
 def test_a_loan_with_a_third_of_all_predictions_is_split_among_tasks(
