@@ -22,6 +22,9 @@ SLICERS = ("risk_tier", "grade", "home_ownership", "term")
 
 SAMPLE_SIZE = 50_000
 
+# The optional columns whose means are reported, with their decimals among the headline figures.
+MEAN_DECIMALS = {"loan_amnt": 0, "int_rate": 2}
+
 # What the detail views show of a loan.
 SAMPLE_COLUMNS = tuple(
     """
@@ -32,29 +35,45 @@ SAMPLE_COLUMNS = tuple(
 )
 
 
+def score_cells(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Loans, defaults and the parts of means, per score and value of each `by` column.
+
+    There are few such cells however many loans there are. `kpi_summary`, `risk_tier_summary`,
+    `score_distribution` and the analyses by grade and ownership accept them in place of the loans,
+    so that one scan can serve them all.
+    """
+    if "cell_loans" in scored.columns:
+        return scored
+    amounts = {name: nan_to_null(name) for name in MEAN_DECIMALS if name in scored.columns}
+    loans, defaults = loans_and_defaults()
+    return scored.groupBy("credit_score", *by).agg(
+        loans.alias("cell_loans"),
+        defaults.alias("cell_defaults"),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in amounts.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in amounts.items()),
+    )
+
+
 def kpi_summary(scored: DataFrame, cutoff: int = policy.APPROVAL_CUTOFF) -> DataFrame:
     """The portfolio's headline figures. The mean of an absent amount or rate column shows as 0.
 
     The scale has only a few hundred scores, so counting loans per score yields the exact median.
     """
-    decimals = {"loan_amnt": 0, "int_rate": 2}
-    present = [name for name in decimals if name in scored.columns]
-    per_score = scored.groupBy("credit_score").agg(
-        *loans_and_defaults(),
-        approved_count(cutoff),
-        *(F.sum(nan_to_null(name)).alias(f"{name}_sum") for name in present),
-        *(F.count(nan_to_null(name)).alias(f"{name}_count") for name in present),
+    cells = score_cells(scored)
+    parts = [name for name in cells.columns if name.endswith(("_sum", "_count"))]
+    per_score = cells.groupBy("credit_score").agg(
+        *_cell_totals(), *(F.sum(name).alias(name) for name in parts)
     )
     up_to_score = F.sum("loans").over(Window.orderBy("credit_score"))
     per_score = per_score.withColumn("past_middle", 2 * up_to_score - report_total("loans"))
 
     def rounded_mean(name: str) -> Column:
-        if name not in present:
+        if f"{name}_sum" not in parts:
             return F.lit(0.0)
-        mean = F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
-        return round_half_even(mean, decimals[name])
+        return round_half_even(_mean_of(cells, name), MEAN_DECIMALS[name])
 
     loans, score = F.sum("loans"), F.col("credit_score")
+    approved = F.sum(F.when(score >= cutoff, F.col("loans")).otherwise(0))
     lower_middle = F.min(F.when(F.col("past_middle") >= 0, score))
     upper_middle = F.min(F.when(F.col("past_middle") > 0, score))
     return per_score.agg(
@@ -63,19 +82,20 @@ def kpi_summary(scored: DataFrame, cutoff: int = policy.APPROVAL_CUTOFF) -> Data
         round_half_even(percent(F.sum("defaults"), loans), 2).alias("default_rate_pct"),
         round_half_even(F.sum(score * F.col("loans")) / loans, 1).alias("avg_score"),
         ((lower_middle + upper_middle) / 2).alias("median_score"),
-        round_half_even(percent(F.sum("approved"), loans), 1).alias("approval_rate_pct"),
-        *(rounded_mean(name).alias(f"avg_{name}") for name in decimals),
+        round_half_even(percent(approved, loans), 1).alias("approval_rate_pct"),
+        *(rounded_mean(name).alias(f"avg_{name}") for name in MEAN_DECIMALS),
     )
 
 
 def risk_tier_summary(scored: DataFrame) -> DataFrame:
     """Size, defaults, scores and amounts of each tier that has loans, safest first."""
-    tiers = scored.groupBy(tier_number(F.col("credit_score")).alias("tier_no")).agg(
-        *loans_and_defaults(),
+    cells = score_cells(scored)
+    tiers = cells.groupBy(tier_number(F.col("credit_score")).alias("tier_no")).agg(
+        *_cell_totals(),
         _rounded_mean_score(),
         F.min("credit_score").alias("min_score"),
         F.max("credit_score").alias("max_score"),
-        _mean_of(scored, "loan_amnt"),
+        _mean_of(cells, "loan_amnt"),
     )
     name = tier_name(F.col("tier_no")).alias("risk_tier")
     return tiers.select(name, "*", _default_rate_pct(), _share_pct()).orderBy("tier_no")
@@ -114,9 +134,10 @@ def score_distribution(scored: DataFrame, width: int = 20, include_max: bool = F
     offset = F.least(score, F.lit(policy.MAX_SCORE - 1)) - policy.MIN_SCORE
     end = F.when(start + width < policy.MAX_SCORE, start + width - 1).otherwise(top)
     return (
-        scored.where(score.between(policy.MIN_SCORE, top))
+        score_cells(scored)
+        .where(score.between(policy.MIN_SCORE, top))
         .groupBy((policy.MIN_SCORE + offset - offset % width).alias("start"))
-        .agg(*loans_and_defaults())
+        .agg(*_cell_totals())
         .orderBy("start")
         .select(
             F.concat_ws("-", start, end).alias("score_range"),
@@ -143,14 +164,15 @@ def score_band_default_rate(scored: DataFrame) -> DataFrame:
 
 def grade_analysis(scored: DataFrame) -> DataFrame:
     """Defaults, scores, rates and amounts per loan grade."""
+    cells = score_cells(scored, ["grade"])
     return (
-        scored.where(F.col("grade").isNotNull())
+        cells.where(F.col("grade").isNotNull())
         .groupBy("grade")
         .agg(
-            *loans_and_defaults(),
+            *_cell_totals(),
             _rounded_mean_score(),
-            _mean_of(scored, "int_rate"),
-            _mean_of(scored, "loan_amnt"),
+            _mean_of(cells, "int_rate"),
+            _mean_of(cells, "loan_amnt"),
         )
         .select("*", _default_rate_pct())
         .orderBy("grade")
@@ -160,9 +182,10 @@ def grade_analysis(scored: DataFrame) -> DataFrame:
 def home_ownership_analysis(scored: DataFrame) -> DataFrame:
     """Size, defaults and scores per kind of home ownership, largest first."""
     return (
-        scored.where(F.col("home_ownership").isNotNull())
+        score_cells(scored, ["home_ownership"])
+        .where(F.col("home_ownership").isNotNull())
         .groupBy("home_ownership")
-        .agg(*loans_and_defaults(), _rounded_mean_score())
+        .agg(*_cell_totals(), _rounded_mean_score())
         .select("*", _default_rate_pct(), _share_pct(), report_rank("loans").alias("sort_rank"))
         .orderBy("sort_rank", "home_ownership")
     )
@@ -225,14 +248,21 @@ def scored_sample(scored: DataFrame, size: int = SAMPLE_SIZE, seed: int = policy
     )
 
 
+def _cell_totals() -> list[Column]:
+    return [F.sum(f"cell_{name}").alias(name) for name in ("loans", "defaults")]
+
+
 def _rounded_mean_score() -> Column:
-    return F.rint(F.avg("credit_score")).alias("avg_score")
+    score, loans = F.col("credit_score"), F.col("cell_loans")
+    mean = F.try_divide(F.sum(score * loans), F.sum(F.when(score.isNotNull(), loans)))
+    return F.rint(mean).alias("avg_score")
 
 
-def _mean_of(scored: DataFrame, name: str) -> Column:
+def _mean_of(cells: DataFrame, name: str) -> Column:
     """The mean of an optional column, skipping null and NaN; null if the column is absent."""
-    value = nan_to_null(name) if name in scored.columns else F.lit(None).cast("double")
-    return F.avg(value).alias(f"avg_{name}")
+    if f"{name}_sum" not in cells.columns:
+        return F.lit(None).cast("double").alias(f"avg_{name}")
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}")
 
 
 def _default_rate_pct() -> Column:

@@ -10,31 +10,41 @@ from riskloom.operators import portfolio
 from riskloom.operators.decisions import decile_table
 from riskloom.operators.frames import local_table, require_columns
 from riskloom.operators.woe import feature_importance
-from riskloom.session import concurrently
+from riskloom.session import concurrently, cut_lineage
+from riskloom.sources import storage
 from riskloom.sources.stages import StageFolder
 
 log = logging.getLogger(__name__)
 
+# What the datasets that may be skipped are made from.
+OPTIONAL_INPUTS = (
+    "feature string, iv double, grade string, home_ownership string, credit_score int, bad_loan int"
+)
+
 
 def publish_dashboard(scored: DataFrame, iv_summary: DataFrame | None, folder: str) -> DataFrame:
     """Write each dataset as one headed CSV file in its own subfolder, replacing the last run's.
 
-    A dataset whose input is absent is skipped with a warning. Returns the manifest: each published
-    dataset with the number of rows found on reading it back.
+    A dataset whose input is absent is skipped with a warning, and what an earlier run left of it is
+    reduced to its header. Returns the manifest: each published dataset with the number of rows
+    found on reading it back.
     """
     require_columns(scored, ["loan_id", "bad_loan", "credit_score"])
     spark = scored.sparkSession
     output = StageFolder(spark, folder, "csv")
-    with_grade = scored if "grade" in scored.columns else None
-    with_ownership = scored if "home_ownership" in scored.columns else None
+    groups = [name for name in ("grade", "home_ownership") if name in scored.columns]
+    cells = cut_lineage(portfolio.score_cells(scored, groups))
     datasets = {
-        "kpi_summary": (portfolio.kpi_summary, scored),
-        "risk_tier_summary": (portfolio.risk_tier_summary, scored),
-        "score_distribution": (portfolio.score_distribution, scored),
+        "kpi_summary": (portfolio.kpi_summary, cells),
+        "risk_tier_summary": (portfolio.risk_tier_summary, cells),
+        "score_distribution": (portfolio.score_distribution, cells),
         "decile_analysis": (decile_table, scored),
         "iv_feature_importance": (feature_importance, iv_summary),
-        "grade_analysis": (portfolio.grade_analysis, with_grade),
-        "home_ownership_analysis": (portfolio.home_ownership_analysis, with_ownership),
+        "grade_analysis": (portfolio.grade_analysis, cells if "grade" in groups else None),
+        "home_ownership_analysis": (
+            portfolio.home_ownership_analysis,
+            cells if "home_ownership" in groups else None,
+        ),
         "scored_sample": (_gathered_sample, scored),
     }
 
@@ -43,10 +53,12 @@ def publish_dashboard(scored: DataFrame, iv_summary: DataFrame | None, folder: s
 
     jobs = []
     for name, (report, source) in datasets.items():
-        if source is None:
-            log.warning("Skipping the %s dataset: its input is absent", name)
-        else:
+        if source is not None:
             jobs.append(partial(publish, name, report, source))
+            continue
+        log.warning("Skipping the %s dataset: its input is absent", name)
+        if storage.exists(spark, output.path(name)):
+            publish(name, report, local_table(spark, [], OPTIONAL_INPUTS))
     return local_table(spark, concurrently(spark, *jobs), "dataset string, row_count bigint")
 
 
