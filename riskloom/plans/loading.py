@@ -12,15 +12,16 @@ from riskloom.errors import OccupiedOutputError
 from riskloom.functions.scores import risk_tier
 from riskloom.operators.cleaning import closed_loans, modelling_columns
 from riskloom.operators.conforming import merge_loans, screen_loans, screen_predictions
-from riskloom.operators.frames import conform, require_columns
+from riskloom.operators.frames import conform, local_table, require_columns
 from riskloom.operators.ordering import with_serial
-from riskloom.operators.scorecard import fit_scale
+from riskloom.operators.scorecard import Scorecard, fit_scale
 from riskloom.schemas import LOAN_TABLE, SCORE_TABLE, ddl
 from riskloom.session import concurrently
 from riskloom.sources import storage
 from riskloom.sources.tables import read_parquet, save_parquet, table_path
 
 LOANS, SCORES = "loan_applications", "scored_results"
+RESERVATIONS = "_score_batches"
 
 
 def load_loans(raw: DataFrame, data_dir: str) -> DataFrame:
@@ -53,24 +54,52 @@ def upsert_loans(loans: DataFrame, raw: DataFrame, data_dir: str) -> DataFrame:
     return save_parquet(merged, table_path(data_dir, LOANS))
 
 
+def copy_scores(history: DataFrame, data_dir: str) -> None:
+    """Start the score table as a copy of `history`, or finish a copy that was interrupted."""
+    spark, marker = history.sparkSession, f"{table_path(data_dir, SCORES)}/_COPIED"
+    if storage.exists(spark, marker):
+        return
+    append_scores(history.join(_stored_scores(spark, data_dir), "score_id", "left_anti"), data_dir)
+    storage.write_text(spark, marker, "")
+
+
 def load_scores(predictions: DataFrame, loans: DataFrame, data_dir: str) -> DataFrame:
-    """Score a batch of predictions, append it to the score table, and return the appended rows.
+    """Score a batch of predictions, append it to the score table, and return its stored rows.
 
-    The batch is scaled by its own range. Its keys continue after the table's highest, so loads
-    into one table must not run at the same time.
+    The batch is scaled by its own range. Before any row is written, its keys are reserved under a
+    fingerprint of its content, so loading it again adds only what an interrupted load left out.
+    Keys continue after the highest, so loads into one table must not run at the same time.
     """
-    spark = predictions.sparkSession
+    spark, reserved = predictions.sparkSession, _reservations(predictions.sparkSession, data_dir)
     accepted, rejected = screen_predictions(predictions, loans)
-    scale, last_key, _ = concurrently(
+    scale, (rows, taken), (_, refused) = concurrently(
         spark,
         lambda: fit_scale(accepted),
-        lambda: _highest_score_id(spark, data_dir),
-        lambda: _set_aside(rejected, table_path(data_dir, "rejected_predictions")),
+        lambda: _fingerprint(accepted),
+        lambda: _fingerprint(rejected),
     )
+    last_key = reserved.get(taken + refused)
+    if last_key is None:
+        last_key = _highest_score_id(spark, data_dir) + rows
+        _set_aside(rejected, table_path(data_dir, "rejected_predictions"))
+        storage.write_text(spark, f"{data_dir}/{RESERVATIONS}/{taken}{refused}={last_key}", "")
+
     batch = accepted.select(policy.KEY, "predicted_proba")
-    keyed = with_serial(batch, "score_id", start=last_key + 1)
-    append_scores(scale.apply(keyed).withColumn("scored_at", F.localtimestamp()), data_dir)
-    return read_scores(spark, data_dir).where(F.col("score_id") > last_key)
+    keyed = with_serial(batch, "score_id", batch.columns, start=last_key - rows + 1)
+    own_keys = F.col("score_id").between(last_key - rows + 1, last_key)
+    lacking = keyed.join(_stored_scores(spark, data_dir).where(own_keys), "score_id", "left_anti")
+    append_scores(scale.apply(lacking).withColumn("scored_at", F.localtimestamp()), data_dir)
+    return read_scores(spark, data_dir).where(own_keys)
+
+
+def score_new_loans(loans: DataFrame, scorecard: Scorecard, data_dir: str) -> DataFrame:
+    """Give each loan that has no stored score one, and return the whole score table."""
+    spark = loans.sparkSession
+    unscored = loans.join(_stored_scores(spark, data_dir), policy.KEY, "left_anti")
+    scored = scorecard.score(unscored).select(policy.KEY, "credit_score", "predicted_proba")
+    keyed = with_serial(scored, "score_id", start=_highest_score_id(spark, data_dir) + 1)
+    append_scores(keyed.withColumn("scored_at", F.localtimestamp()), data_dir)
+    return read_scores(spark, data_dir)
 
 
 def append_scores(scores: DataFrame, data_dir: str) -> None:
@@ -88,10 +117,29 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, SCORES), ddl(SCORE_TABLE)).select(*SCORE_TABLE)
 
 
+def _stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score table, which has no rows if it does not exist yet."""
+    if storage.exists(spark, table_path(data_dir, SCORES)):
+        return read_scores(spark, data_dir)
+    return local_table(spark, [], ddl(SCORE_TABLE))
+
+
+def _reservations(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """The last key of every batch that a load has begun to write, by the batch's fingerprint."""
+    paths = storage.matching(spark, f"{data_dir}/{RESERVATIONS}/*")
+    entries = (path.rpartition("/")[2].split("=") for path in paths)
+    return {fingerprint: int(last_key) for fingerprint, last_key in entries}
+
+
+def _fingerprint(rows: DataFrame) -> tuple[int, str]:
+    """The number of distinct rows, and a digest of them that does not depend on their order."""
+    count, digest = rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    return count, f"{(digest or 0) % 2**64:016x}"
+
+
 def _highest_score_id(spark: SparkSession, data_dir: str) -> int:
-    if not storage.exists(spark, table_path(data_dir, SCORES)):
-        return 0
-    return read_scores(spark, data_dir).agg(F.max("score_id")).first()[0] or 0
+    (stored,) = _stored_scores(spark, data_dir).agg(F.max("score_id")).first()
+    return max([stored or 0, *_reservations(spark, data_dir).values()])
 
 
 def _set_aside(rejected: DataFrame, path: str) -> None:

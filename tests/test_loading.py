@@ -1,5 +1,6 @@
 """Loads, merges and publications: what they store, and that repeating them is safe."""
 
+import itertools
 import logging
 import math
 from datetime import datetime
@@ -108,6 +109,42 @@ def test_valid_predictions_are_appended_under_new_lasting_keys(spark, awkward_di
     assert len(list(tmp_path.glob("scored_results.parquet/risk_tier=*"))) == 5
 
 
+@pytest.fixture
+def interrupt_append(monkeypatch):
+    """Makes the append of that number store only some of its scores, or none, and then fail."""
+
+    def arm(number, stored):
+        calls, append = itertools.count(1), loading.append_scores
+
+        def failing(scores, data_dir):
+            if next(calls) != number:
+                return append(scores, data_dir)
+            append(scores.limit(stored), data_dir)
+            raise ConnectionError("made-up loss of the cluster")
+
+        monkeypatch.setattr(loading, "append_scores", failing)
+
+    return arm
+
+
+@pytest.mark.parametrize(("append", "stored"), [(1, 0), (1, 9), (2, 9)])
+def test_a_score_load_can_be_repeated_after_any_failure(
+    spark, tiny_dir, tmp_path, interrupt_append, append, stored
+):
+    interrupt_append(append, stored)
+    with pytest.raises(ConnectionError):
+        ingest.load_scored_results(spark, tiny_dir, str(tmp_path))
+    batch, again = (ingest.load_scored_results(spark, tiny_dir, str(tmp_path)) for _ in range(2))
+    assert rows_of(batch) == rows_of(again) == rows_of(ingest.load_scored_results(spark, tiny_dir))
+
+    earlier = read_table(spark, tiny_dir, "scored_results").select("score_id", "loan_id")
+    whole = loading.read_scores(spark, str(tmp_path))[earlier.columns]
+    assert rows_of(whole) == rows_of(earlier.union(batch[earlier.columns]))
+    assert min(batch.collect()).score_id > max(earlier.collect()).score_id
+    rejected = read_table(spark, str(tmp_path), "rejected_predictions").drop("rejected_at")
+    assert rejected.count() == rejected.distinct().count()
+
+
 def test_scores_are_not_appended_to_a_table_of_another_layout(spark, tiny_dir, tmp_path):
     scores = read_table(spark, tiny_dir, "scored_results")
     scores.write.parquet(str(tmp_path / "scored_results.parquet"))
@@ -140,13 +177,20 @@ def test_published_files_hold_the_reports_even_after_a_second_run(spark, tiny_di
             pd.testing.assert_frame_equal(*both, check_dtype=False)
 
 
-def test_datasets_without_their_input_are_skipped_and_reported(spark, tiny_dir, tmp_path, caplog):
+@pytest.mark.parametrize("rerun", [False, True])
+def test_datasets_without_their_input_are_skipped_and_leave_no_old_rows(
+    spark, tiny_dir, tmp_path, caplog, rerun
+):
+    if rerun:
+        reports.publish_dashboard_tables(spark, tiny_dir, str(tmp_path))
     scored = read_table(spark, tiny_dir, "scored_loans").drop("grade", "home_ownership")
     with caplog.at_level(logging.WARNING):
         manifest = dict(publish_dashboard(scored, None, str(tmp_path)).collect())
     assert len(manifest) == 5
     for name in ("iv_feature_importance", "grade_analysis", "home_ownership_analysis"):
         assert name in caplog.text and name not in manifest
+        left = [file.read_text() for file in tmp_path.glob(f"{name}/*.csv")]
+        assert left == rerun * [",".join(stated(tiny_dir, name).columns) + "\n"]
 
 
 def test_the_sample_holds_each_drawn_loan_unchanged(spark, awkward_dir):
