@@ -13,6 +13,7 @@ from riskloom import policy
 from riskloom.errors import RiskloomError
 from riskloom.operators.merging import TREND_CHOICES
 from riskloom.operators.selection import PREBINNERS
+from riskloom.plans import model_reports
 from riskloom.plans.dashboard import publish_dashboard
 from riskloom.plans.intake import clean_delivery
 from riskloom.plans.scoring import score_open_loans
@@ -78,6 +79,24 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     return _training_run(spark, args).evaluate()
 
 
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save a run's binning table, WoE correlations and test-side report, and show the last."""
+    run = _training_run(spark, args)
+    model_reports.binning_table(run)
+    model_reports.woe_correlation(run)
+    return model_reports.holdout_report(run)
+
+
+def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit a run's model at several IV floors and compare the results on its test side."""
+    return model_reports.iv_floor_sweep(_training_run(spark, args))
+
+
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make a run's model the saved scorecard of a data folder."""
+    return model_reports.export_scorecard(_training_run(spark, args), args.data_dir)
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish a run's scored loans as the dashboard's CSV datasets."""
     run = TrainingRun(spark, args.run_dir)
@@ -123,8 +142,9 @@ def build_parser() -> ArgumentParser:
 
     for job, source in ((train, "raw"), (clean, "raw"), (intake, "files")):
         _add_settings(add(job, source, "run_dir"))
-    for job in (engineer, encode, fit, evaluate, resume):
+    for job in (engineer, encode, fit, evaluate, resume, report, sweep):
         _add_settings(add(job, "run_dir"))
+    _add_settings(add(export, "run_dir", "data_dir"))
     add(dashboard, "run_dir", "output_dir")
     add(score, "raw", "model", "output_dir")
 

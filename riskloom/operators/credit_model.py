@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import policy
 from riskloom.operators.cleaning import CleaningRules, fit_cleaning
 from riskloom.operators.features import engineer, fit_caps, source_columns
-from riskloom.operators.frames import require_columns
-from riskloom.operators.scorecard import Scorecard, encoded_patterns, fit_scorecard
+from riskloom.operators.frames import local_table, require_columns
+from riskloom.operators.sampling import stratified_split
+from riskloom.operators.scorecard import Scorecard, encoded_columns, encoded_patterns, fit_scorecard
 from riskloom.operators.selection import fit_bins, keep_informative
 from riskloom.operators.woe import encode
 
@@ -31,17 +32,29 @@ class CreditModel:
         require_columns(loans, source_columns(self.information_values))
         return self.scorecard.score(engineer(self.cleaning.apply(loans), self.caps))
 
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """Each kept feature with its coefficient and IV, ascending, and then the intercept."""
+        fitted, ivs = self.scorecard.model, self.information_values
+        rows = [
+            (own.feature, fitted.coefficients[own.encoded_column], ivs[own.feature])
+            for own in self.scorecard.bins
+        ]
+        rows = [*sorted(rows, key=lambda row: row[1]), ("intercept", fitted.intercept, None)]
+        return local_table(spark, rows, "feature string, coefficient double, iv double")
+
 
 def fit_credit_model(
     labelled: DataFrame,
     candidates: Sequence[str] = policy.ORIGINATION_FEATURES,
     label: str = policy.LABEL,
     iv_floor: float = policy.IV_FLOOR,
+    test_share: float = 0.0,
 ) -> CreditModel:
     """Learn a model from labelled loans, and from nothing else.
 
     Pass only the train side to keep a true holdout. By default the candidates are those known
-    when a loan is granted, so the model can score loans whose outcome is still open.
+    when a loan is granted, so the model can score loans whose outcome is still open. With a
+    `test_share`, the coefficients are fitted without that share of the loans, as in a training run.
     """
     cleaning = fit_cleaning(labelled, source_columns(candidates))
     cleaned = cleaning.apply(labelled)
@@ -53,5 +66,8 @@ def fit_credit_model(
     log.info("Kept features with their Information Value: %s", information_values)
 
     bins = [counts.encoding() for counts in kept]
-    scorecard = fit_scorecard(encoded_patterns(encode(features, bins), bins, label), bins, label)
+    encoded = encode(features, bins)
+    if test_share:
+        encoded = stratified_split(encoded, encoded_columns(bins, label), label, test_share)
+    scorecard = fit_scorecard(encoded_patterns(encoded, bins, label), bins, label)
     return CreditModel(cleaning, caps, scorecard, information_values)

@@ -8,6 +8,7 @@ comparison. It is the same however the rows are stored and however often a task
 import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,17 @@ def stratified_split(
 
     If ids can repeat, name enough columns in `key` that rows with equal keys are interchangeable.
     """
+    return fit_split(loans, key, label, test_share, seed)(loans)
+
+
+def fit_split(
+    loans: DataFrame,
+    key: Sequence[str] = (policy.KEY,),
+    label: str = policy.LABEL,
+    test_share: float = policy.TEST_SHARE,
+    seed: int = policy.SEED,
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the sides of `stratified_split` to any table of the same loans."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
 
@@ -43,9 +55,9 @@ def stratified_split(
         return {"goods": test - bads, "bads": bads}
 
     strata = {"goods": F.col(label) == 0, "bads": F.col(label) == 1}
-    marked = _draw(loans, strata, quotas, key, seed)
+    mark = _draw(loans, strata, quotas, key, seed)
     side = F.when(F.col("_drawn"), TEST).otherwise(TRAIN)
-    return marked.withColumn("split", side).drop("_drawn")
+    return lambda rows: mark(rows).withColumn("split", side).drop("_drawn")
 
 
 def split_summary(loans: DataFrame, label: str = policy.LABEL) -> DataFrame:
@@ -61,8 +73,8 @@ def exact_sample(
     df: DataFrame, size: int, key: Sequence[str] = (policy.KEY,), seed: int = policy.SEED
 ) -> DataFrame:
     """Exactly `size` rows drawn with equal chances, or all rows if there are no more."""
-    marked = _draw(df, {"rows": F.lit(True)}, lambda _: {"rows": size}, key, seed)
-    return marked.where("_drawn").drop("_drawn")
+    mark = _draw(df, {"rows": F.lit(True)}, lambda _: {"rows": size}, key, seed)
+    return mark(df).where("_drawn").drop("_drawn")
 
 
 def _draw(
@@ -71,11 +83,9 @@ def _draw(
     quotas: Callable[[Mapping[str, int]], Mapping[str, int]],
     key: Sequence[str],
     seed: int,
-) -> DataFrame:
-    """Mark as `_drawn` as many rows of each stratum as `quotas` asks for, given their sizes."""
-    ticket = F.col("_ticket")
-    hashed = F.xxhash64(F.lit(seed), *key)
-    df = df.withColumn("_ticket", F.shiftrightunsigned(hashed, 64 - TICKET_BITS))
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that marks as `_drawn` as many rows of each stratum as `quotas` asks for."""
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - TICKET_BITS)
     tickets = Distributions(
         df.select(*(F.when(member, ticket).alias(name) for name, member in strata.items())),
         list(strata),
@@ -95,12 +105,14 @@ def _draw(
         surplus = cell["last"].item() - wanted[name]
         if surplus:
             # Copies of one row share the highest drawn ticket, and only some of them fit.
-            tied = (strata[name] & (ticket == highest)).eqNullSafe(True)
-            copies = with_serial(df.where(tied), "_copy")
-            ties.append(copies.withColumn("_drawn", F.col("_copy") > surplus).drop("_copy"))
-            df = df.where(~tied)
-
-    marked = df.withColumn("_drawn", drawn)
-    for copies in ties:
-        marked = marked.unionByName(copies)
-    return marked.drop("_ticket")
+            ties.append(((strata[name] & (ticket == highest)).eqNullSafe(True), surplus))
+
+    def mark(rows: DataFrame) -> DataFrame:
+        settled = []
+        for tied, surplus in ties:
+            copies = with_serial(rows.where(tied), "_copy")
+            settled.append(copies.withColumn("_drawn", F.col("_copy") > surplus).drop("_copy"))
+            rows = rows.where(~tied)
+        return reduce(DataFrame.unionByName, settled, rows.withColumn("_drawn", drawn))
+
+    return mark

@@ -59,6 +59,11 @@ def fit_scale(predictions: DataFrame) -> ScoreScale:
     return ScoreScale(*extremes.first())
 
 
+def encoded_columns(bins: Sequence[FeatureBins], label: str = policy.LABEL) -> list[str]:
+    """The key, the encodings and the label: rows that agree in these are the same to a model."""
+    return [policy.KEY, *(own.encoded_column for own in bins), label]
+
+
 def encoded_patterns(
     encoded: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL
 ) -> DataFrame:

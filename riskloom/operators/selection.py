@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +17,10 @@ from riskloom.operators.prebinning import quantile_prebins, tree_prebins
 
 log = logging.getLogger(__name__)
 
+PREBINNERS = ("quantile", "tree")
+
 # Quantile pre-bins are half the least size of a final bin, which leaves the merge room to choose.
-PREBINNERS = {
-    "quantile": partial(quantile_prebins, max_bins=40, tolerance=0.01),
-    "tree": tree_prebins,
-}
+QUANTILE_PREBINS = 40
 
 
 def variance_screen(
@@ -59,10 +57,20 @@ def fit_bins(
     prebins: str = "quantile",
     trend: str = "auto",
     min_share: float = policy.MIN_BIN_SHARE,
+    cut_tolerance: float = policy.CUT_TOLERANCE,
 ) -> list[BinCounts]:
-    """Supervised bins for every candidate that `loans` has, highest IV first."""
+    """Supervised bins for every candidate that `loans` has, highest IV first.
+
+    A quantile cut may lie `cut_tolerance` of the loans away from its rank. Counts are exact.
+    """
+    if prebins not in PREBINNERS:
+        raise ValueError(f"prebins must be one of {PREBINNERS}, not {prebins!r}")
     present = [name for name in candidates if name in loans.columns]
-    counts = PREBINNERS[prebins](coerce_numbers(loans, present), present, label)
+    numbers = coerce_numbers(loans, present)
+    if prebins == "tree":
+        counts = tree_prebins(numbers, present, label)
+    else:
+        counts = quantile_prebins(numbers, present, label, QUANTILE_PREBINS, cut_tolerance)
     return merge_all(counts, trend, min_share)
 
 

@@ -80,7 +80,10 @@ def bin_evidence(
 def binning_table(
     loans: DataFrame, bins: Sequence[FeatureBins], label: str = policy.LABEL
 ) -> DataFrame:
-    """The table that a model's documentation shows: every bin, then 'Missing' and 'Totals'."""
+    """The table that a model's documentation shows: every bin, then 'Missing' and 'Totals'.
+
+    `lo` and `hi` are null at the outer ends and in those two rows.
+    """
     is_total = F.grouping("bin_no") == 1
     bin_label = F.coalesce(F.col("bin_no").cast("string"), F.lit("Missing"))
     size = F.sum(F.col("goods") + F.col("bads"))
@@ -91,6 +94,7 @@ def binning_table(
         .groupingSets([["feature", "bin_no"], ["feature"]], "feature", "bin_no")
         .agg(
             F.when(is_total, "Totals").otherwise(bin_label).alias("bin_label"),
+            *(F.when(~is_total, F.max(edge)).alias(edge) for edge in ("lo", "hi")),
             size.alias("loans"),
             F.sum("goods").alias("goods"),
             F.sum("bads").alias("bads"),

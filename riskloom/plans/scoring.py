@@ -54,7 +54,7 @@ def refit_scorecard(
 
 def train_origination_model(raw: DataFrame, model_path: str) -> CreditModel:
     """Learn from the closed loans what was known when they were granted, and save the model."""
-    model = fit_credit_model(closed_loans(raw))
+    model = fit_credit_model(closed_loans(raw), test_share=policy.TEST_SHARE)
     save_model(raw.sparkSession, model, model_path)
     return model
 

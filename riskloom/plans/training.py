@@ -20,14 +20,14 @@ from riskloom.operators.cleaning import closed_loans, fit_cleaning, missing_test
 from riskloom.operators.credit_model import CreditModel
 from riskloom.operators.features import engineer, fit_caps
 from riskloom.operators.frames import local_table, name_at
-from riskloom.operators.sampling import TEST, stratified_split
-from riskloom.operators.scorecard import encoded_patterns, fit_scorecard
+from riskloom.operators.sampling import TEST, fit_split
+from riskloom.operators.scorecard import encoded_columns, encoded_patterns, fit_scorecard
 from riskloom.operators.selection import fit_bins, keep_informative
 from riskloom.operators.woe import encode
 from riskloom.plans.evaluation import evaluate
 from riskloom.plans.scoring import save_scored
 from riskloom.session import concurrently
-from riskloom.sources.models import bins_from_json, model_from_json, save_model
+from riskloom.sources.models import bins_from_json, counts_from_json, model_from_json, save_model
 from riskloom.sources.raw_loans import read_raw_loans
 from riskloom.sources.stages import StageFolder
 
@@ -44,6 +44,7 @@ class TrainingSettings:
     max_missing_share: float = policy.MAX_MISSING_SHARE
     cap_quantile: float = policy.DTI_CAP_QUANTILE
     prebins: str = "quantile"
+    cut_tolerance: float = policy.CUT_TOLERANCE
     trend: str = "auto"
     iv_floor: float = policy.IV_FLOOR
     test_share: float = policy.TEST_SHARE
@@ -57,13 +58,13 @@ class TrainingRun:
     def __init__(
         self, spark: SparkSession, folder: str, settings: TrainingSettings | None = None
     ) -> None:
-        self._spark = spark
+        self.spark = spark
         self.settings = settings or TrainingSettings()
         self.folder = StageFolder(spark, folder, self.settings.file_format)
 
     def run(self, raw_path: str, multiline: bool = False) -> DataFrame:
         """Run all five stages, replacing what an earlier run left, and return a summary row."""
-        self.clean(read_raw_loans(self._spark, raw_path, self.folder, multiline))
+        self.clean(read_raw_loans(self.spark, raw_path, self.folder, multiline))
         return self.resume()
 
     def resume(self) -> DataFrame:
@@ -72,26 +73,25 @@ class TrainingRun:
         Finished stages are kept even if they were built with other settings.
         """
         self.complete_stages()
-        save_model(self._spark, self.model(), self.folder.path("model.json"))
+        save_model(self.spark, self.model(), self.folder.path("model.json"))
         scores = self._facts("scored")
         return self.evaluate().select(
             "loans",
             "defaults",
-            F.lit(scores["test_loans"]).cast("bigint").alias("test_loans"),
+            F.lit(self.test_loans()).cast("bigint").alias("test_loans"),
             F.lit(len(self._facts("woe")["bins"])).alias("features_kept"),
             F.lit(scores["summary"]["min_score"]).alias("min_score"),
             F.lit(scores["summary"]["max_score"]).alias("max_score"),
             "ks", "auc", "gini", "approval_rate_pct",
         )
 
-    def complete_stages(self) -> list[str]:
-        """Build the stage tables that follow the finished ones, and name those that were kept."""
+    def complete_stages(self, last: str = STAGES[-1]) -> list[str]:
+        """Build the unfinished stage tables up to `last`, and name those that were kept."""
         self.folder.require("cleaned")
         finished = self.finished_stages()
         builders = {"features": self.engineer, "woe": self.encode, "scored": self.score}
-        for stage, build in builders.items():
-            if stage not in finished:
-                build()
+        for stage in STAGES[len(finished) : STAGES.index(last) + 1]:
+            builders[stage]()
         return finished
 
     def finished_stages(self) -> list[str]:
@@ -134,42 +134,49 @@ class TrainingRun:
         """Stage 3: encode the informative candidates, and return the bins of all candidates."""
         features, source = self.folder.read("features")
         chosen = self.settings
-        binned = fit_bins(features, chosen.candidates, prebins=chosen.prebins, trend=chosen.trend)
+        binned = fit_bins(
+            features,
+            chosen.candidates,
+            prebins=chosen.prebins,
+            trend=chosen.trend,
+            cut_tolerance=chosen.cut_tolerance,
+        )
         kept = keep_informative(binned, chosen.iv_floor)
         ivs = {counts.feature: counts.iv for counts in kept}
         log.info("Kept features with their Information Value: %s", ivs)
 
         bins = [counts.encoding() for counts in kept]
-        columns = [policy.KEY, *(own.encoded_column for own in bins), policy.LABEL]
-        encoded = self.folder.save("woe", encode(features, bins).select(*columns))
+        encoded = self.folder.save("woe", encode(features, bins).select(encoded_columns(bins)))
         self.folder.save("iv_summary", self._iv_table(ivs))
-        self.folder.finish("woe", encoded, source, bins=list(map(asdict, bins)), ivs=ivs)
+        learned = {"bins": list(map(asdict, bins)), "binned": list(map(asdict, binned))}
+        self.folder.finish("woe", encoded, source, **learned, ivs=ivs)
         return binned
 
     def score(self) -> DataFrame:
-        """Stage 4: fit on the train side, and save every loan's score beside its features.
+        """Stage 4: fit on the train side, and save each loan's score and side with its features.
 
         The features are encoded again rather than joined to the WoE rows, which needs no shuffle
         and cannot multiply repeated ids. Without that stage, scores go beside the WoE rows.
         """
         encoded, source = self.folder.read("woe")
-        sides = stratified_split(
+        with_sides = fit_split(
             encoded, encoded.columns, test_share=self.settings.test_share, seed=self.settings.seed
         )
         bins = bins_from_json(source.facts["bins"])
-        patterns = encoded_patterns(sides, bins)
+        patterns = encoded_patterns(with_sides(encoded), bins)
         scorecard, (test_loans,) = concurrently(
-            self._spark,
+            self.spark,
             lambda: fit_scorecard(patterns, bins),
             patterns.agg(count_loans(F.col("split") == TEST, "weight")).first,
         )
 
         features = self.folder.receipt("features")
         if features and features.stamp == source.source:
-            loans = scorecard.score(self.table("features"))
+            sides = with_sides(encode(self.table("features"), bins))
+            loans = scorecard.score_encoded(sides).drop(*scorecard.model.coefficients)
         else:
             log.warning("The features behind the WoE stage are gone; scoring the WoE rows instead")
-            loans = scorecard.score_encoded(encoded)
+            loans = scorecard.score_encoded(with_sides(encoded))
         scored, summary = save_scored(loans, self.folder, "scored")
         facts = {"scorecard": asdict(scorecard), "test_loans": test_loans, "summary": summary}
         self.folder.finish("scored", scored, source, **facts)
@@ -208,6 +215,14 @@ class TrainingRun:
         receipt = self.folder.receipt("woe")
         return self._iv_table(receipt.facts["ivs"]) if receipt else None
 
+    def test_loans(self) -> int:
+        """The number of rows on the test side of the split."""
+        return self._facts("scored")["test_loans"]
+
+    def binned(self) -> list[BinCounts]:
+        """The bins that the WoE stage learned for all candidates, kept or not, highest IV first."""
+        return counts_from_json(self._facts("woe")["binned"])
+
     def model(self) -> CreditModel:
         """What the four stages learned, as a model that scores new raw loans."""
         if unfinished := STAGES[len(self.finished_stages()) :]:
@@ -225,4 +240,4 @@ class TrainingRun:
         return self.folder.require(stage).facts
 
     def _iv_table(self, ivs: dict[str, float]) -> DataFrame:
-        return local_table(self._spark, ivs.items(), "feature string, iv double")
+        return local_table(self.spark, ivs.items(), "feature string, iv double")

@@ -44,6 +44,10 @@ ORIGINATION_FEATURES = tuple(name for name in CANDIDATE_FEATURES if name not in
 MAX_MISSING_SHARE = 0.40
 DTI_CAP_QUANTILE = 0.99
 MIN_BIN_SHARE = 0.05
+
+# The share of the loans by which a candidate cut may miss its quantile, which saves scans.
+CUT_TOLERANCE = 0.01
+
 IV_FLOOR = 0.10
 TEST_SHARE = 0.30
 SEED = 42

@@ -87,7 +87,7 @@ def binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Comparing this WoE with the stored one shows whether the bins still describe the portfolio.
     """
-    return woe.binning_table(*_loans_and_bins(spark, data_dir))
+    return woe.binning_table(*_loans_and_bins(spark, data_dir)).drop("lo", "hi")
 
 
 def top_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from riskloom.operators.scorecard import fit_scale
 from riskloom.operators.woe import encode
 from riskloom.plans import scoring
 from riskloom.session import output_folder
-from riskloom.sources.models import read_bins, read_scorecard
+from riskloom.sources.models import read_bins, read_scorecard, save_model
 from riskloom.sources.stages import StageFolder
 from riskloom.sources.tables import read_table
 
@@ -64,14 +64,20 @@ def build_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def origination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def origination_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Scores from a model that knows no repayment figures and has seen no test loan.
 
     Fills, cap, bins, selection and coefficients all come from the train side, so the test side
-    shows what to expect of new applications. The kept features and their coefficients are logged.
+    shows what to expect of new applications. The model is saved as `model.json`, and its kept
+    features with their IV and coefficients as `coefficients`.
     """
     sides = sampling.stratified_split(_loans(spark, data_dir))
     model = fit_credit_model(sides.where(F.col("split") == sampling.TRAIN))
+    output = StageFolder(spark, output_folder(spark, output_dir))
+    output.save("coefficients", model.coefficient_table(spark))
+    save_model(spark, model, output.path("model.json"))
     scored = model.score(sides)
     return scored.select("loan_id", "bad_loan", "split", "predicted_proba", "credit_score")
 

@@ -1,4 +1,4 @@
-"""The training run on the raw loans, as a whole and up to each of its first stages."""
+"""The training run on the raw loans: as a whole, stage by stage, and reports on its model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.bins import feature_rows
 from riskloom.operators.cleaning import closed_loans, fit_cleaning
 from riskloom.operators.frames import conform
+from riskloom.plans import model_reports
 from riskloom.plans.intake import clean_delivery
 from riskloom.plans.training import TrainingRun
 from riskloom.schemas import CLEANED_LOAN, ENGINEERED_FEATURES
@@ -82,6 +83,61 @@ def woe_encode_and_select(
     return binned.select("feature", "non_null", "cuts", "woes", "iv", kept)
 
 
+def trained_binning_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Range, counts, WoE and IV of every bin that a run learned, with the features ranked by IV.
+
+    Features that missed the IV floor are listed too, which shows what the model leaves out.
+    """
+    return model_reports.binning_table(_saved_run(spark, data_dir, output_dir, "woe"))
+
+
+def trained_woe_correlation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correlations between the encodings that a run kept, which show redundant features."""
+    return model_reports.woe_correlation(_saved_run(spark, data_dir, output_dir, "woe"))
+
+
+def trained_model_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Errors, precision, recall, F1 and AUC of a run's model on that run's own test side."""
+    return model_reports.holdout_report(_saved_run(spark, data_dir, output_dir, "scored"))
+
+
+def iv_floor_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare models at four IV floors, with and without the repayment figures, on one test side.
+
+    The gap between the two kinds is what the model owes to figures that give the outcome away.
+    """
+    return model_reports.iv_floor_sweep(_saved_run(spark, data_dir, output_dir, "scored"))
+
+
+def export_trained_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a run's bins, coefficients and score range as the tables of a saved scorecard.
+
+    They lie in the run's folder as `scorecard_bins` and `scorecard_params`, and every job that
+    takes a saved scorecard can use them.
+    """
+    folder = output_folder(spark, output_dir)
+    return model_reports.export_scorecard(_saved_run(spark, data_dir, folder, "scored"), folder)
+
+
+def _saved_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stage: str
+) -> TrainingRun:
+    """The run in `output_dir`, brought up to `stage`. What it has finished is not done again."""
+    run = TrainingRun(spark, output_folder(spark, output_dir))
+    if not run.finished_stages():
+        run.clean(read_table(spark, data_dir, "raw_loans"))
+    run.complete_stages(stage)
+    return run
+
+
 def _cleaned_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrainingRun:
     run = TrainingRun(spark, output_folder(spark, output_dir))
     run.clean(read_table(spark, data_dir, "raw_loans"))

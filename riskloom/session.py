@@ -61,6 +61,6 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     The tail of one job then overlaps with the others instead of leaving the cluster idle.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -1,23 +1,24 @@
 """Saved models: a whole credit model as one JSON file, or a scorecard kept in two tables."""
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
-from itertools import groupby
+from itertools import count, groupby, pairwise
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import policy
 from riskloom.errors import MissingInputError
-from riskloom.operators.bins import FeatureBins
+from riskloom.operators.bins import BinCounts, FeatureBins
 from riskloom.operators.cleaning import CleaningRules, ColumnRule
 from riskloom.operators.credit_model import CreditModel
-from riskloom.operators.frames import collect_small
+from riskloom.operators.frames import collect_small, local_table
 from riskloom.operators.logistic import LogisticModel
 from riskloom.operators.scorecard import Scorecard, ScoreScale
 from riskloom.sources import storage
-from riskloom.sources.tables import read_parquet, table_path
+from riskloom.sources.tables import read_parquet, save_parquet, table_path
 
 BINS_TABLE = "feature string, bin_no int, lo double, hi double, woe double"
 PARAMS_TABLE = "param string, param_value double"
@@ -58,6 +59,14 @@ def bins_from_json(saved: Iterable[Mapping]) -> tuple[FeatureBins, ...]:
     )
 
 
+def counts_from_json(saved: Iterable[Mapping]) -> list[BinCounts]:
+    """Counted bins from their plain form."""
+    return [
+        BinCounts(**{**own, **{name: tuple(own[name]) for name in ("cuts", "goods", "bads")}})
+        for own in saved
+    ]
+
+
 def bins_from_table(table: DataFrame) -> tuple[FeatureBins, ...]:
     """Bins from a table with one row per bin, whose bins cover all numbers for each feature.
 
@@ -88,3 +97,22 @@ def read_scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
         return Scorecard(bins, model, ScoreScale(params["raw_min"], params["raw_max"]))
     except KeyError as absent:
         raise MissingInputError(f"The saved scorecard lacks the parameter {absent}") from None
+
+
+def save_scorecard(
+    spark: SparkSession, scorecard: Scorecard, data_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the two tables that `read_scorecard` reads, and return them as stored."""
+    bins, params = [], []
+    for own in scorecard.bins:
+        edges = pairwise([-math.inf, *own.cuts, math.inf])
+        numbered = zip(own.numbers or count(1), edges, own.woes)
+        bins += [(own.feature, number, lo, hi, woe) for number, (lo, hi), woe in numbered]
+        params.append((own.feature, scorecard.model.coefficients[own.encoded_column]))
+    params += [("intercept", scorecard.model.intercept), *asdict(scorecard.scale).items()]
+
+    def saved(name: str, rows: list[tuple], ddl: str) -> DataFrame:
+        return save_parquet(local_table(spark, rows, ddl), table_path(data_dir, name))
+
+    bins_table = saved("scorecard_bins", bins, BINS_TABLE)
+    return bins_table, saved("scorecard_params", params, PARAMS_TABLE)

@@ -49,6 +49,8 @@ def test_stages_one_by_one_from_delivered_files(riskloom, tiny_dir, tmp_path):
     assert "last_pymnt_amnt" in riskloom("encode", run, "--trend", "monotone", "--iv-floor", 0.5)
     assert "risk_tier" in riskloom("fit", run, "--format", "csv")
     assert "gini" in riskloom("evaluate", run)
+    assert "macro avg" in riskloom("report", run, "--format", "csv")
+    assert "raw_max" in riskloom("export", run, tmp_path / "data")
 
 
 def test_queries_can_be_listed_printed_and_saved(spark, riskloom, tiny_dir, tmp_path):
