@@ -15,7 +15,7 @@ from riskloom.operators.merging import TREND_CHOICES
 from riskloom.operators.selection import PREBINNERS
 from riskloom.plans import model_reports
 from riskloom.plans.dashboard import publish_dashboard
-from riskloom.plans.intake import clean_delivery
+from riskloom.plans.intake import clean_delivery, publish_profile
 from riskloom.plans.scoring import score_open_loans
 from riskloom.plans.training import TrainingRun, TrainingSettings
 from riskloom.queries.catalog import QUERIES
@@ -57,6 +57,12 @@ def intake(spark: SparkSession, args: Namespace) -> DataFrame:
     return clean_delivery(read_lines(spark, args.files), _training_run(spark, args))
 
 
+def profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile CSV files at full width: their size, first records and the gaps of every column."""
+    columns = publish_profile(read_lines(spark, args.files), StageFolder(spark, args.output_dir))
+    return columns.orderBy(columns["missing_share"].desc(), "file_name", "column_no")
+
+
 def engineer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage 2: parse text fields, cap outliers and derive features."""
     return _training_run(spark, args).engineer()
@@ -145,6 +151,7 @@ def build_parser() -> ArgumentParser:
     for job in (engineer, encode, fit, evaluate, resume, report, sweep):
         _add_settings(add(job, "run_dir"))
     _add_settings(add(export, "run_dir", "data_dir"))
+    add(profile, "files", "output_dir")
     add(dashboard, "run_dir", "output_dir")
     add(score, "raw", "model", "output_dir")
 

@@ -53,6 +53,24 @@ def test_stages_one_by_one_from_delivered_files(riskloom, tiny_dir, tmp_path):
     assert "raw_max" in riskloom("export", run, tmp_path / "data")
 
 
+def test_a_raw_file_is_profiled_at_its_full_width(spark, riskloom, tmp_path):
+    # Made-up columns that no schema names; the one numbered n is missing in the first n records.
+    header = ",".join(f"extra_{n}" for n in range(145))
+    records = [",".join("NA" if row < n else "x" for n in range(145)) for row in range(10)]
+    (tmp_path / "wide.csv").write_text("\n".join([header, '"open', *records]))
+    assert "too_sparse" in riskloom("profile", tmp_path / "wide.csv", tmp_path / "out")
+
+    profile, first = (
+        spark.read.parquet(str(tmp_path / "out" / name)) for name in ("profile", "first_records")
+    )
+    expected = [
+        (f"extra_{n}", n + 1, 145, 10, 1, min(n, 10), min(n, 10) / 10, n > 4) for n in range(145)
+    ]
+    assert profile.drop("file_name").orderBy("column_no").collect() == expected
+    third = first.where("column_name = 'extra_2'").select("line_no", "value").orderBy("line_no")
+    assert third.collect() == [(3, None), (4, None), (5, "x"), (6, "x"), (7, "x")]
+
+
 def test_queries_can_be_listed_printed_and_saved(spark, riskloom, tiny_dir, tmp_path):
     assert len(riskloom("list").splitlines()) == len(QUERIES)
     assert "Near Prime" in riskloom("query", tiny_dir, "tier_outcomes", "--save", tmp_path)

@@ -15,7 +15,9 @@ from riskloom.operators import frames
 from riskloom.plans import loading
 from riskloom.plans.dashboard import publish_dashboard
 from riskloom.queries import ingest, reports
-from riskloom.sources.tables import read_table
+from riskloom.queries.catalog import portable_sql
+from riskloom.sources.models import read_scorecard
+from riskloom.sources.tables import read_table, table_path
 from tests.support import assert_matches_sql, duck, rows_of, scaled_scores, stated, table
 
 RAW = """loan_id bigint, loan_status string, total_pymnt double, grade string,
@@ -145,6 +147,33 @@ def test_a_score_load_can_be_repeated_after_any_failure(
     assert rejected.count() == rejected.distinct().count()
 
 
+def test_the_ledger_is_loaded_scored_and_analysed_once_despite_a_failure(
+    spark, awkward_dir, tmp_path, interrupt_append
+):
+    folder = str(tmp_path)
+    interrupt_append(1, stored=9)
+    with pytest.raises(ConnectionError):
+        ingest.load_score_analyse(spark, awkward_dir, folder)
+    overview = ingest.load_score_analyse(spark, awkward_dir, folder).collect()
+
+    loans, scores = read_table(spark, folder, loading.LOANS), loading.read_scores(spark, folder)
+    assert_matches_sql(loans.drop("created_at"), awkward_dir, "load_loan_applications")
+    shown = ["loan_id", "credit_score", "risk_tier"]
+    assert rows_of(scores[shown]) == rows_of(read_scorecard(spark, awkward_dir).score(loans)[shown])
+    assert scores.dropna().select("score_id").distinct().count() == loans.count()
+
+    flat = str(tmp_path / "flat")
+    loans.write.parquet(table_path(flat, loading.LOANS))
+    scores.write.parquet(table_path(flat, loading.SCORES))
+    names = {row.analysis for row in overview}
+    assert len(names) == 5
+    for name in names:
+        relation = duck(flat, portable_sql(name))
+        (pct,) = (at for at, column in enumerate(relation.columns) if "pct" in column)
+        found = {(row.group_label, row.loans, row.pct) for row in overview if row.analysis == name}
+        assert found == {(*row[:2], row[pct]) for row in relation.fetchall()}
+
+
 def test_scores_are_not_appended_to_a_table_of_another_layout(spark, tiny_dir, tmp_path):
     scores = read_table(spark, tiny_dir, "scored_results")
     scores.write.parquet(str(tmp_path / "scored_results.parquet"))
