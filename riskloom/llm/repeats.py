@@ -12,10 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_lists, offsets, ranges, runs
+from riskloom.llm.arrays import as_lists, offsets, ranges, runs, scramble
 from riskloom.llm.columns import attach, column, spare_name, text_of, with_fields
 from riskloom.llm.text import text_slices
 
@@ -24,6 +24,7 @@ GATHERED_BYTES = 16 * 2**20
 LAST_ID = 2**63 - 1
 
 MARK = [("id", "<i8"), ("variant", "<i8"), ("mark", "<i8")]
+_PARCELS = "bucket int, settled boolean, parcel binary"
 _ANCHOR = np.dtype([*MARK, ("route", "<u4"), ("check", "<u4")])
 
 
@@ -49,8 +50,8 @@ class Corpus:
             F.count("*") == F.count_distinct(rank),
         ).first()
         variant = F.lit(0).cast("long") if unique else F.xxhash64(text)
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(3 * partitions, total // BUCKET_TEXT_BYTES)
+        partitions = _partitions(docs)
+        buckets = partitions * (total // (partitions * BUCKET_TEXT_BYTES) + 1)
         return cls(docs, F.struct(rank.alias("id"), variant.alias("variant")), text, total, buckets)
 
     def texts(self, marked: DataFrame | None = None) -> DataFrame:
@@ -110,8 +111,7 @@ def exchange(
         found = (extract(batch[rows]) for batch in batches for rows in text_slices(batch["text"]))
         for records in _gathered(found):
             marks, unsettled = settle(records)
-            owner = (marks["id"] ^ marks["variant"]) % buckets
-            yield _parcels(_as_marks(marks), owner, pack, settled=True)
+            yield homeward(marks)
             bucket = unsettled["route"] % buckets
             unsettled["route"] = 0
             yield _parcels(unsettled, bucket, encode, settled=False)
@@ -120,19 +120,16 @@ def exchange(
         marks = unpack(bucket["parcel"].filter(bucket["settled"]).to_pylist(), MARK)
         if unsettled := bucket["parcel"].filter(pc.invert(bucket["settled"])).to_pylist():
             marks = np.concatenate([marks, _as_marks(resolve(unsettled))])
-        order = np.lexsort((marks["variant"], marks["id"]))
-        ids, variants, values = (marks[name][order] for name, _ in MARK)
-        starts, counts = runs(ids, variants)
-        lists = as_lists(values, counts)
-        return pa.table({"id": ids[starts], "variant": variants[starts], "marks": lists})
-
-    return (
-        texts.mapInArrow(send, "bucket long, settled boolean, parcel binary")
-        .groupBy("bucket")
-        .applyInArrow(receive, "id long, variant long, marks array<long>")
-        .groupBy(F.struct("id", "variant").alias("key"))
-        .agg(F.flatten(F.collect_list("marks")).alias("marks"))
-    )
+        return pa.table(homeward(marks))
+
+    def homeward(marks: np.ndarray) -> pa.RecordBatch:
+        home = scramble((marks["id"] ^ marks["variant"]).view(np.uint64)) % buckets
+        return _parcels(_as_marks(marks), home, pack, settled=True)
+
+    sent = texts.mapInArrow(send, _PARCELS)
+    resolved = _by_bucket(sent).applyInArrow(receive, _PARCELS)
+    listed = _by_bucket(resolved).applyInArrow(_listed, "id long, variant long, marks array<long>")
+    return listed.select(F.struct("id", "variant").alias("key"), "marks")
 
 
 def shared_anchors(
@@ -184,6 +181,25 @@ def _shared_and_first(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, first
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    """Buckets are dealt to tasks in turn. Hashing so few keys would load the tasks unevenly."""
+    return parcels.repartitionById(_partitions(parcels), "bucket").groupBy("bucket")
+
+
+def _listed(bucket: pa.Table) -> pa.Table:
+    """Parcels of marks as one row per document."""
+    marks = unpack(bucket["parcel"].to_pylist(), MARK)
+    order = np.lexsort((marks["mark"], marks["variant"], marks["id"]))
+    ids, variants, values = (marks[name][order] for name, _ in MARK)
+    starts, counts = runs(ids, variants)
+    lists = as_lists(values, counts)
+    return pa.table({"id": ids[starts], "variant": variants[starts], "marks": lists})
+
+
 def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for piece in pieces:
@@ -208,7 +224,7 @@ def _parcels(
     parcels = [encode(records.take(order[at : at + count])) for at, count in zip(starts, counts)]
     return pa.record_batch(
         {
-            "bucket": bucket[order[starts]].astype(np.int64),
+            "bucket": bucket[order[starts]].astype(np.int32),
             "settled": np.full(len(starts), settled),
             "parcel": pa.array(parcels, pa.binary()),
         }
