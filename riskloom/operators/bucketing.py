@@ -1,7 +1,8 @@
 """Replacing numbers by a value of the bin that they fall into, for many columns at once.
 
-Bins are found by MLlib's binary search inside a projection, so there is no join and streams can
-use it too. A chain of `when` would grow with the bins until the JVM no longer compiles it.
+Bins are found inside a projection, so there is no join and streams can use it too. The few bins of
+a scorecard become plain comparisons. Many bins would make that code too long for the JVM to
+compile, and are left to MLlib's binary search.
 """
 
 import math
@@ -11,10 +12,13 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import double_literal, quoted
 
+MAX_COMPARISONS = 64
+
 
 class Lookup(NamedTuple):
     """A numeric column, ascending `cuts` between left-closed bins, and a value for each bin.
@@ -30,8 +34,20 @@ class Lookup(NamedTuple):
 
 def look_up(df: DataFrame, lookups: Mapping[str, Lookup], kind: str) -> DataFrame:
     """Add one column of SQL type `kind` per lookup, named by its key."""
-    if not lookups:
-        return df
+    if sum(len(lookup.cuts) + 1 for lookup in lookups.values()) > MAX_COMPARISONS:
+        return _searched(df, lookups, kind)
+    return df.withColumns({name: _compared(own).cast(kind) for name, own in lookups.items()})
+
+
+def _compared(lookup: Lookup) -> Column:
+    """Null is below nothing and NaN is above everything, so both fall through to the end."""
+    x = f"double({quoted(lookup.column)})"
+    tests = [*(f"< {double_literal(cut)}" for cut in lookup.cuts), f"<= {double_literal(math.inf)}"]
+    cases = (f"WHEN {x} {test} THEN {double_literal(v)}" for test, v in zip(tests, lookup.values))
+    return F.expr(f"CASE {' '.join(cases)} ELSE {double_literal(lookup.missing)} END")
+
+
+def _searched(df: DataFrame, lookups: Mapping[str, Lookup], kind: str) -> DataFrame:
     inputs, buckets = ([f"_{role}{at}" for at in range(len(lookups))] for role in ("x", "bucket"))
     numbers, splits, outputs = [], [], []
     for (name, lookup), x, bucket in zip(lookups.items(), inputs, buckets):

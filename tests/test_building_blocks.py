@@ -94,7 +94,9 @@ def test_serial_numbers_without_an_order_are_the_same_on_every_read(spark, as_on
     assert dict(numbered.repartition(2).collect()) == first
 
 
-def test_a_value_on_a_cut_belongs_to_the_upper_bin(spark):
+@pytest.mark.parametrize("max_comparisons", [0, 64])
+def test_a_value_on_a_cut_belongs_to_the_upper_bin(spark, monkeypatch, max_comparisons):
+    monkeypatch.setattr("riskloom.operators.bucketing.MAX_COMPARISONS", max_comparisons)
     values = [-math.inf, -1.0, -0.0, 0.0, 4.999, 5.0, math.inf, math.nan, None]
     lookups = {
         "usual": Lookup("x", [0.0, 5.0], [1, 2, 3], missing=0),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import conforming, frames, monitoring, quantiles
 from riskloom.operators.bins import FeatureBins
+from riskloom.operators.bucketing import MAX_COMPARISONS
 from riskloom.operators.cleaning import closed_loans
 from riskloom.operators.prebinning import quantile_prebins
 from riskloom.operators.woe import encode
@@ -46,13 +47,18 @@ def test_loan_level_results_need_no_shuffle_and_no_join(spark, tiny_dir, name):
     assert not re.search("Exchange|Join", plan_of(QUERIES[name](spark, tiny_dir)))
 
 
-def test_generated_code_does_not_grow_with_the_number_of_bins(spark):
+def test_a_scorecard_is_applied_without_calling_a_function_per_row(spark, tiny_dir):
+    assert "bucketizer" not in plan_of(QUERIES["score_with_saved_model"](spark, tiny_dir))
+
+
+def test_generated_code_stays_small_with_any_number_of_bins(spark):
     def code_size(bins):
         numbers = tuple(map(float, range(bins)))
         encoded = encode(spark.range(9), [FeatureBins("id", numbers[1:], numbers)])
-        return re.search(r"maxMethodCodeSize:(\d+)", plan_of(encoded, "codegen"))[1]
+        return int(re.search(r"maxMethodCodeSize:(\d+)", plan_of(encoded, "codegen"))[1])
 
-    assert code_size(3) == code_size(300)
+    assert code_size(MAX_COMPARISONS) < 8000
+    assert code_size(MAX_COMPARISONS + 1) == code_size(300)
 
 
 def test_the_number_of_scans_does_not_grow_with_the_number_of_features(spark, monkeypatch):
