@@ -5,6 +5,7 @@ The folder holds `documents`, `embeddings`, `pages`, `benchmark` and `labels` as
 
 import os
 from collections.abc import Sequence
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,12 @@ CONTEXT_TOKENS = 2048
 SHARDS = 24
 FOLDS = 5
 
+# DuckDB statements of the same results, by plain enumeration of every window.
+BENCHMARK_CONTAMINATION_SQL, REPEATED_WORD_REMOVAL_SQL = (
+    (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    for name in ("benchmark_contamination", "repeated_word_removal")
+)
+
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector, its links at a cosine of 0.95 or more and the component that they form."""
@@ -62,7 +69,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mixture of the corpus's own size takes from each document."""
     planned = plan_mixture(read_table(spark, data_dir, "documents"), rotating_weights)
-    return planned.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
