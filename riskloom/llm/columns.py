@@ -1,7 +1,5 @@
 """Identifying rows, and adding results to them without disturbing their other columns."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +29,15 @@ def row_hash(df: DataFrame, *without: str) -> Column:
     return F.xxhash64(F.lit(0), *others)
 
 
-def spare_name() -> str:
-    """A name for a working column that no input has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(df: DataFrame, name: str) -> str:
+    """A name for a working column, with as many leading underscores as keep it out of `df`."""
+    name = f"_{name}"
+    return spare_name(df, name) if name in map(str.lower, df.columns) else name
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """`df` with each field of `struct` as a column."""
-    held = spare_name()
+    held = spare_name(df, "fields")
     df = df.withColumn(held, struct)
     names = df.schema[held].dataType.names
     return df.withColumns({name: F.col(held)[name] for name in names}).drop(held)
@@ -46,7 +45,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 def attach(df: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
     """`df` with the other columns of the row of `facts` whose column `key` equals its key."""
-    their_key, held = spare_name(), spare_name()
+    their_key, held = spare_name(df, "key"), spare_name(df, "facts")
     others = [name for name in facts.columns if name != "key"]
     packed = facts.select(F.col("key").alias(their_key), F.struct(*others).alias(held))
     joined = df.join(packed, key == F.col(their_key), how)

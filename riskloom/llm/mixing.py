@@ -83,7 +83,7 @@ def plan_mixture(
 
 def repeat_documents(planned: DataFrame) -> DataFrame:
     """Each row of `plan_mixture` as many times as its `copies` say."""
-    copy = spare_name()
+    copy = spare_name(planned, "copy")
     return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), "copies"))).drop(copy)
 
 

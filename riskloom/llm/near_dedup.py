@@ -74,7 +74,7 @@ def label_near_duplicates(
     gives an empty result.
     """
     texts = _text_groups(docs, rule, id_col, text_col)
-    keeper = spare_name()
+    keeper = spare_name(docs, "keeper")
     facts = texts.select(F.col("digest").alias("key"), F.col("keeper").alias(keeper), "group_size")
     kept = F.col(keeper) == _rank(id_col, text_col)
     labelled = attach(docs, text_digest(text_col), facts)
@@ -85,7 +85,7 @@ def drop_near_duplicates(
     docs: DataFrame, rule: NearCopies = NearCopies(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one row of each group of `label_near_duplicates`, also where rows are repeated."""
-    rank, repeat = spare_name(), spare_name()
+    rank, repeat = spare_name(docs, "rank"), spare_name(docs, "repeat")
     texts = _text_groups(docs, rule, id_col, text_col)
     keepers = texts.where("keeper.digest = digest").select(F.col("keeper").alias(rank))
     kept = docs.withColumn(rank, _rank(id_col, text_col)).join(keepers, rank, "left_semi")

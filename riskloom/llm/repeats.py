@@ -59,13 +59,13 @@ class Corpus:
         own = [*(self.key[part].alias(part) for part in ("id", "variant")), self.text.alias("text")]
         if marked is None:
             return self.docs.select(own)
-        held = spare_name()
+        held = spare_name(self.docs, "marks")
         joined = attach(self.docs, self.key, marked.toDF("key", held), "inner")
         return joined.select(*own, F.col(held).alias("marks"))
 
     def rewrite(self, marked: DataFrame, cut: Callable[[Column, Column], Column]) -> DataFrame:
         """All documents, with the fields that `cut` makes of their text and their marks."""
-        held = spare_name()
+        held = spare_name(self.docs, "marks")
         joined = attach(self.docs, self.key, marked.toDF("key", held))
         marks = F.coalesce(F.col(held), F.array().cast("array<long>"))
         return with_fields(joined, cut(self.text, marks)).drop(held)

@@ -61,7 +61,7 @@ def assign_shards(
     ddl = "group binary, salt long, bytes long, rows long, lane long, parcel long, offset long"
     packed = cut_lineage(map_groups(laned, ["lane"], partial(_pack_lane, parcel_bytes), ddl))
 
-    key = spare_name()
+    key = spare_name(docs, "cell")
     placed = packed.join(F.broadcast(_pack_parcels(packed, shards, capacity)), ["lane", "parcel"])
     first_slot = (F.col("first_slot") + F.col("offset")).alias("slot")
     places = placed.select(F.struct("group", "salt").alias("key"), "shard", first_slot)

@@ -10,6 +10,7 @@ LAST = float("inf")
 
 # Names that the operators use while they work, and one that needs quoting.
 CLASHING = ("key", "id", "marks", "node", "bucket", "group", "rank", "digest", "rows", "a.b")
+CLASHING += ("_key", "_Facts", "_fields", "__fields", "_marks", "_rank", "_cell")
 
 
 def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:
