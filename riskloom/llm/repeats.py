@@ -126,7 +126,8 @@ def exchange(
         home = scramble((marks["id"] ^ marks["variant"]).view(np.uint64)) % buckets
         return _parcels(_as_marks(marks), home, pack, settled=True)
 
-    sent = texts.mapInArrow(send, _PARCELS)
+    # What a task settles depends on the order of its rows, and a retried task must settle alike.
+    sent = texts.sortWithinPartitions("id", "variant").mapInArrow(send, _PARCELS)
     resolved = _by_bucket(sent).applyInArrow(receive, _PARCELS)
     listed = _by_bucket(resolved).applyInArrow(_listed, "id long, variant long, marks array<long>")
     return listed.select(F.struct("id", "variant").alias("key"), "marks")
