@@ -50,7 +50,7 @@ def find_contamination(
     """
     items = benchmark.select(
         column(item_id_col).cast("string").alias("id"), text_of(item_text_col).alias("text")
-    )
+    ).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()
     parts = (size or 0) // index_bytes + 1
 
