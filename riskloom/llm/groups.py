@@ -10,7 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import runs
-from riskloom.session import cut_lineage
+from riskloom.session import cut_lineage, output_folder
+from riskloom.sources.tables import save_parquet
 
 RESULT_ROWS = 10_000
 
@@ -87,7 +88,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = links.where(F.col(first) != F.col(second)).select(
             F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
         )
-        edges = cut_lineage(edges)
+        # A checkpoint would keep the plan's size estimate, whose digits triple with every pass.
+        edges = save_parquet(edges, output_folder(links.sparkSession))
         ends = edges.unionByName(edges.selectExpr("parent AS node", "NULL AS parent"))
         has_children = F.count("parent") < F.count("*")
         unsettled = (F.min("parent") < F.max("parent")) | has_children
