@@ -6,6 +6,7 @@ they were given. Every stage turns an empty table into an empty one, and treats
 texts and repeated rows as its operator does.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from riskloom.llm.mixing import plan_mixture, repeat_documents
 from riskloom.llm.near_dedup import drop_near_duplicates
 from riskloom.llm.queries import SHARDS, rotating_weights, toxicity_model
 from riskloom.llm.sharding import assign_shards
-from riskloom.session import output_folder
+from riskloom.session import get_session, output_folder
 from riskloom.sources.tables import read_table, save_parquet
 
 
@@ -73,3 +74,11 @@ def _same_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
     inputs = [name for name in ("doc_id", "text", "lang", "source") if name in docs.columns]
     hidden = [name if name in inputs else f"_{number}" for number, name in enumerate(docs.columns)]
     return choose(docs.toDF(*hidden)).select(hidden).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("out_dir", help="the folder in which each stage is saved")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir, arguments.out_dir)
