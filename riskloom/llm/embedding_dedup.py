@@ -71,7 +71,7 @@ def label_similar_vectors(
 
     members = nodes.select("node", F.explode("filters").alias("bucket"))
     blocks = F.ceil(F.col("size") / block)
-    shared = members.join(shared_buckets(members), "bucket")
+    shared = members.join(shared_buckets(members, F.lit(1)), "bucket")
     tiles = into_tiles(shared.withColumn("block", block_of(blocks)), blocks)
     tiles = tiles.drop("size").join(nodes.select("node", "copies", "vector", "filters"), "node")
     verify = partial(_verify_tile, cosine)

@@ -49,15 +49,17 @@ def map_groups(
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(each_group, ddl)
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """`(bucket, size)` of the buckets in `(bucket, node)` that hold more than one node.
+def shared_buckets(members: DataFrame, size: Column) -> DataFrame:
+    """The buckets of `(bucket, node)` that hold several nodes, with the sum of their `size`.
 
     Close neighbours meet in many buckets. Of buckets with the very same nodes, only the first is
     returned, so every pair keeps the first bucket that it shares.
     """
     content = F.bit_xor(F.xxhash64("node")).alias("content")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), content)
-    alike = buckets.where("size > 1").groupBy("content", "size")
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("nodes"), F.sum(size).alias("size"), content
+    )
+    alike = buckets.where("nodes > 1").groupBy("content", "size")
     return cut_lineage(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "size"))
 
 

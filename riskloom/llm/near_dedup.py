@@ -4,12 +4,13 @@ Equal texts are one node. Nodes whose signatures agree in a whole band share a b
 candidates, and candidates whose exact similarity reaches the threshold are linked. The groups are
 the connected components of all such links, yet no list of pairs is ever made:
 
-- Gathering passes compare nodes only within blocks of their largest bucket, each joined by the
-  bucket's leader. That is linear work, and it unites nearly all of a large group of near copies.
+- A gathering pass compares each node only within one block of each of its two largest buckets.
+  That is linear work, and as the blocks overlap, it unites nearly all of a large group of copies.
 - A last pass compares, tile by tile, all candidates that are still in different groups. It leaves
   out only the pairs within a bucket's largest group, which have nothing to add.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -34,10 +35,14 @@ from riskloom.llm.text import text_slices
 from riskloom.session import cut_lineage
 
 # A node takes one place in a block, and one more for each so many bytes of its text.
-BYTES_PER_PLACE = 16 * 2**10
+BYTES_PER_PLACE = 8 * 2**10
 # Candidates are not verified if their estimate is this many standard errors below the threshold.
 HOPELESS_ERRORS = 7
 ROUNDING = 1e-9
+# Gathering goes on while a bucket has over so many blocks outside its largest group, and helps.
+CROWDED_BLOCKS = 4
+
+LINKS = "group long, joins long"
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class NearCopies:
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 5
-    block: int = 128
+    block: int = 512
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or not 0 < self.bands < 128:
@@ -112,24 +117,23 @@ def _text_groups(docs: DataFrame, rule: NearCopies, id_col: str, text_col: str)
         )
         .select(F.monotonically_increasing_id().alias("node"), "rank", "copies", "signed.*")
     )
-    banded = nodes.where(F.col("signature").isNotNull()).select("node", _buckets(rule))
-    members = cut_lineage(banded.join(shared_buckets(banded), "bucket", "left_semi"))
-    candidates = cut_lineage(
-        ranked.join(nodes.join(members, "node", "left_semi"), "rank")
-        .select("node", "signature", "places", "text")
-        .dropDuplicates(["node"])
-    )
-
-    grouped = nodes.select("node", "rank", "copies").join(
-        _verified_groups(members, candidates, rule).drop("places"), "node", "left"
+    banded = nodes.where(F.col("signature").isNotNull()).select("node", "places", _buckets(rule))
+    # As yet each node is a group of its own, and none is larger than the others.
+    buckets = shared_buckets(banded, F.col("places")).selectExpr(
+        "bucket", "size AS load", "-1L AS major", "0L AS major_load"
     )
-    totals = F.min("rank").alias("least"), F.sum("copies").alias("total")
-    summary = cut_lineage(grouped.where(F.col("group").isNotNull()).groupBy("group").agg(*totals))
-    spread = grouped.withColumn("group", F.coalesce("group", "node"))
-    return spread.join(summary, "group", "left").select(
+    candidates = _with_buckets(banded.drop("places"), buckets).join(nodes, "node")
+    candidates = cut_lineage(candidates.withColumn("group", F.col("node")))
+    texts = ranked.join(candidates, "rank").select("node", "signature", "text")
+    labels = _verified_groups(candidates, cut_lineage(texts.dropDuplicates(["node"])), rule)
+
+    totals = F.min("rank").alias("keeper"), F.sum("copies").alias("group_size")
+    summary = cut_lineage(labels.groupBy("group").agg(*totals))
+    grouped = labels.select("node", "group").join(summary, "group")
+    return nodes.join(grouped, "node", "left").select(
         "rank.digest",
-        F.coalesce("least", "rank").alias("keeper"),
-        F.coalesce("total", "copies").alias("group_size"),
+        F.coalesce("keeper", "rank").alias("keeper"),
+        F.coalesce("group_size", "copies").alias("group_size"),
     )
 
 
@@ -161,65 +165,70 @@ def _buckets(rule: NearCopies) -> Column:
     return F.explode(F.array(*map(F.expr, keys))).alias("bucket")
 
 
-def _verified_groups(members: DataFrame, candidates: DataFrame, rule: NearCopies) -> DataFrame:
-    """`(node, places, group)` for every candidate, given the `(bucket, node)` of shared buckets."""
-    labels = candidates.select("node", "places", F.col("node").alias("group"))
-    crowd_before = None
+def _with_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One row per node of `members`, with those of its buckets that `buckets` lists, largest first.
+
+    A node has at most one bucket per band.
+    """
+    listed = F.collect_list(F.struct("load", "bucket", "major", "major_load"))
+    per_node = members.join(buckets, "bucket").groupBy(*members.drop("bucket").columns)
+    return per_node.agg(F.sort_array(listed, asc=False).alias("buckets"))
+
+
+def _verified_groups(candidates: DataFrame, texts: DataFrame, rule: NearCopies) -> DataFrame:
+    """The candidates with their final `group`, which is the smallest node in it."""
+    labels, undecided, crowd = candidates.drop("signature"), candidates, math.inf
     for attempt in count():
-        labelled = members.join(labels, "node")
-        buckets = cut_lineage(_divided_buckets(labelled, attempt))
-        rest = F.col("load") - F.col("major_load")
-        crowd = buckets.where(rest > rule.block).agg(F.sum(rest)).first()[0] or 0
-        gathering = crowd_before is None or 0 < crowd < crowd_before / 2
-        crowd_before = crowd
-
-        tiles = (_led_blocks if gathering else _all_tiles)(labelled.join(buckets, "bucket"), rule)
-        tiles = tiles.select(*TILE, "block", "node", "group").join(candidates, "node")
-        link = partial(_link_tile, rule, not gathering)
-        links = map_groups(tiles, TILE, link, "group long, joins long")
-        merged = connected_components(links).toDF("group", "root")
-        labels = labels.join(merged, "group", "left")
-        labels = labels.select("node", "places", F.coalesce("root", "group").alias("group"))
-        labels = cut_lineage(labels)
+        gathering = crowd > 0
+        placed = undecided.select("node", "group", "buckets").join(texts, "node")
+        tiles = _two_blocks(placed, rule, attempt) if gathering else _all_tiles(placed, rule)
+        tiles = tiles.select(*TILE, "block", "group", "signature", "text")
+        links = map_groups(tiles, TILE, partial(_link_tile, rule, not gathering), LINKS)
+        labels = labels.join(connected_components(links).toDF("group", "root"), "group", "left")
+        labels = cut_lineage(labels.withColumn("group", F.coalesce("root", "group")).drop("root"))
         if not gathering:
             return labels
 
+        members = labels.selectExpr("node", "group", "places", "explode(buckets.bucket) AS bucket")
+        buckets = cut_lineage(_divided_buckets(members))
+        undecided = _with_buckets(members, buckets)
+        rest = F.col("load") - F.col("major_load")
+        left = buckets.where(rest > CROWDED_BLOCKS * rule.block).agg(F.sum(rest)).first()[0] or 0
+        crowd = left if left < crowd / 2 else 0
 
-def _divided_buckets(labelled: DataFrame, attempt: int) -> DataFrame:
-    """The buckets with several groups: their load, their largest group and a random leader."""
-    parts = labelled.groupBy("bucket", "group").agg(
-        F.sum("places").alias("load"), F.min("node").alias("node")
-    )
+
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with their load and their largest group."""
+    parts = members.groupBy("bucket", "group").agg(F.sum("places").alias("load"))
     buckets = parts.groupBy("bucket").agg(
         F.sum("load").alias("load"),
-        F.max("load").alias("major_load"),
         F.max_by("group", "load").alias("major"),
-        F.min_by("node", F.xxhash64("node", F.lit(attempt))).alias("leader"),
+        F.max("load").alias("major_load"),
     )
     return buckets.where("major_load < load")
 
 
-def _led_blocks(members: DataFrame, rule: NearCopies) -> DataFrame:
-    """Each node in one block of its largest bucket, and that bucket's leader in all its blocks."""
-    largest = F.max(F.struct("load", "bucket", "leader")).alias("largest")
-    chosen = members.groupBy("node", "group").agg(largest).select("node", "group", "largest.*")
-    blocks = F.ceil(F.col("load") / rule.block)
-    followers = chosen.where("node != leader").withColumn("block", block_of(blocks))
-    leaders = members.where("node = leader").select("bucket", "node", "group")
-    leaders = followers.select("bucket", "block").distinct().join(leaders, "bucket")
-    placed = leaders.unionByName(followers.select(leaders.columns))
+def _two_blocks(nodes: DataFrame, rule: NearCopies, attempt: int) -> DataFrame:
+    """Each node in a random block of its two largest buckets, or in two blocks of its only one."""
+    choices = []
+    for choice in (0, 1):
+        bucket = F.coalesce(F.get("buckets", choice), F.get("buckets", 0))
+        draw = F.xxhash64("node", F.lit(attempt), F.lit(choice))
+        block = F.pmod(draw, F.ceil(bucket["load"] / rule.block))
+        choices.append(F.struct(bucket["bucket"].alias("bucket"), block.alias("block")))
+    placed = nodes.select("*", F.inline(F.array_distinct(F.array(*choices))))
     return placed.withColumns({"low": F.col("block"), "high": F.col("block")})
 
 
-def _all_tiles(members: DataFrame, rule: NearCopies) -> DataFrame:
+def _all_tiles(nodes: DataFrame, rule: NearCopies) -> DataFrame:
     """Tiles that pair every node outside a bucket's largest group with all of the bucket."""
     minor = F.ceil((F.col("load") - F.col("major_load")) / rule.block)
     large = F.col("load") > rule.block
     major = F.when(large, F.ceil(F.col("major_load") / rule.block)).otherwise(0)
-    apart = (F.col("group") == F.col("major")) & (major > 0)
+    apart = (F.col("group") == F.col("major")) & large
     block = F.when(apart, minor + block_of(major)).otherwise(block_of(minor))
     partners = F.when(apart, minor).otherwise(minor + major)
-    return into_tiles(members.withColumn("block", block), partners)
+    return into_tiles(nodes.select("*", F.inline("buckets")).withColumn("block", block), partners)
 
 
 def _link_tile(rule: NearCopies, first_band_only: bool, tile: pa.RecordBatch) -> dict:

@@ -63,7 +63,8 @@ def test_odd_rows(spark, as_on_a_cluster):
     assert {row.doc_id for row in rows if not row.kept} == {41, 42, 51, 55, None}
 
 
-def test_large_groups_chains_and_near_misses_in_small_blocks(spark):
+@pytest.mark.parametrize("block", [3, 16])
+def test_large_groups_chains_and_near_misses_in_small_blocks(spark, block):
     rng = random.Random(2)
     base, template, chain = prose(rng, 200), prose(rng, 90), [prose(rng, 100)]
     for _ in range(25):
@@ -71,7 +72,7 @@ def test_large_groups_chains_and_near_misses_in_small_blocks(spark):
     texts = [edited(rng, base, rng.randrange(6)) for _ in range(90)] + chain
     texts += [f"{template} {prose(rng, rng.randrange(8, 25))}" for _ in range(60)]
     rows = list(zip(rng.sample(range(10_000), len(texts)), texts))
-    labelled = label_near_duplicates(documents(spark, rows), NearCopies(block=8))
+    labelled = label_near_duplicates(documents(spark, rows), NearCopies(block=block))
     assert found_groups(labelled.collect()) == expected_groups(rows)
 
 
