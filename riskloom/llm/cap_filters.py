@@ -1,7 +1,7 @@
 """Spherical-cap filters whose directions form random product codes.
 
 A filter passes the unit vectors whose inner product with its direction exceeds a height. Close
-vectors often pass the same filter and others almost never do, provided that there are millions of
+vectors often pass the same filter and others rarely do, provided that there are very many narrow
 filters. In a product code, a direction is one codeword from each of a few small codebooks, which
 cover separate coordinates. The inner product is then a sum over the codebooks, and all the filters
 that a vector passes can be listed without looking at the others.
@@ -14,12 +14,16 @@ import numpy as np
 
 from riskloom.llm.arrays import GOLDEN, scramble
 
-CODEBOOKS = 4
+# Fewer codebooks make the directions more nearly independent, and larger ones cost more to decode.
+MAX_CODEWORDS = 512
 LEAST_WIDTH = 16
-FILTERS_PER_CODE = 2
 # The number of unrelated vectors that a vector should meet in a filter, if they are evenly spread.
-STRANGERS_PER_FILTER = 0.02
+STRANGERS_PER_FILTER = 200
+WIDEST_SHARE = 0.02
 TRIAL_PAIRS = 2000
+SKETCH_BITS = 128
+# The part of the allowed misses that the sketches may cause; the filters may cause the rest.
+SKETCH_MISSES = 0.05
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,8 @@ class CapFilters:
 
     A vector enters the frame of a code by `rotation` and that code's `signs`, twice over, which is
     as good as a random rotation of its own. `codewords` then gives its inner product with each.
+    A sketch tells on which side of the `planes` a vector lies, and the sketches of two neighbours
+    differ in at most `near_bits`.
     """
 
     dimension: int
@@ -35,6 +41,8 @@ class CapFilters:
     signs: np.ndarray
     codewords: np.ndarray
     height: float
+    planes: np.ndarray | None = None
+    near_bits: int = SKETCH_BITS
 
     @classmethod
     def design(cls, dimension: int, vectors: int, cosine: float, recall: float, seed: int):
@@ -44,32 +52,39 @@ class CapFilters:
         randomly rotated, that holds for any pair, whatever the data.
         """
         random = np.random.default_rng([seed, dimension])
-        width = max(LEAST_WIDTH, math.ceil(dimension / CODEBOOKS) * CODEBOOKS)
+        width = max(LEAST_WIDTH, dimension)
         angles = np.linspace(0, np.pi, 20_001)
         shares = np.cumsum(np.sin(angles) ** (width - 2))
         shares /= shares[-1]
         # A cap much narrower than the angle between two neighbours would rarely hold both.
         narrowest = np.interp(min(max(2.4 * math.acos(cosine), 0.7), 1.3), angles, shares)
-        share = max(STRANGERS_PER_FILTER / max(vectors, 100), narrowest)
-        size = max(4, round((FILTERS_PER_CODE / share) ** (1 / CODEBOOKS)))
+        share = max(min(STRANGERS_PER_FILTER / vectors, WIDEST_SHARE), narrowest)
         height = math.cos(np.interp(share, shares, angles))
 
-        books = _unit(random.standard_normal((CODEBOOKS, size, width // CODEBOOKS)))
-        frame = _orthogonal(random, width).reshape(width, CODEBOOKS, -1)
-        codewords = np.einsum("wbc,bsc->wbs", frame, books).reshape(width, -1) / CODEBOOKS**0.5
+        # A code has as many directions as make a vector pass one of its filters on average.
+        codewords = _codewords(random, width, directions=1 / share)
         trial = cls(width, _orthogonal(random, width), np.ones((1, 2, width)), codewords, height)
 
         found = trial._found_share(random, cosine)
-        codes = max(1, math.ceil(math.log(1 - recall) / math.log(1 - found)))
-        signs = random.choice([-1.0, 1.0], (codes, 2, width))
-        return replace(trial, dimension=dimension, signs=signs)
+        codes = math.ceil(math.log((1 - recall) * (1 - SKETCH_MISSES)) / math.log(1 - found))
+        return replace(
+            trial,
+            dimension=dimension,
+            signs=random.choice([-1.0, 1.0], (codes, 2, width)),
+            planes=random.standard_normal((dimension, SKETCH_BITS)),
+            near_bits=_most_bits(math.acos(cosine) / math.pi, (1 - recall) * SKETCH_MISSES),
+        )
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """The sketch of each vector, as a row of bytes."""
+        return np.packbits(units @ self.planes > 0, axis=1)
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the 64-bit name of every filter that a unit vector passes, by row."""
         rotated, rows, names = units @ self.rotation[: self.dimension], [], []
         for code, (first, second) in enumerate(self.signs):
-            scores = (((rotated * first) @ self.rotation) * second) @ self.codewords
-            passing, words = list_decode(scores.reshape(len(units), CODEBOOKS, -1), self.height)
+            framed = ((rotated * first) @ self.rotation) * second
+            passing, words = list_decode(np.tensordot(framed, self.codewords, 1), self.height)
             family = np.uint64(code << 32 | self.dimension)
             rows.append(passing)
             names.append(scramble(scramble(words.view(np.uint64) + GOLDEN) + family))
@@ -105,6 +120,26 @@ def list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarr
     return rows, words
 
 
+def _codewords(random: np.random.Generator, width: int, directions: float) -> np.ndarray:
+    """`[coordinate, book, word]`, where any choice of one word per book sums to a unit vector."""
+    books = max(2, math.ceil(math.log(directions, MAX_CODEWORDS)))
+    size, words = round(directions ** (1 / books)), []
+    for axes in np.array_split(_orthogonal(random, width), books):
+        book = _unit(random.standard_normal((size, len(axes)))) * math.sqrt(len(axes) / width)
+        words.append((book @ axes).T)
+    return np.stack(words, axis=1)
+
+
+def _most_bits(chance: float, risk: float) -> int:
+    """How many bits of a sketch differ at most, but for `risk`, if each differs by that chance."""
+    beyond = 0.0
+    for bits in range(SKETCH_BITS, 0, -1):
+        beyond += math.comb(SKETCH_BITS, bits) * chance**bits * (1 - chance) ** (SKETCH_BITS - bits)
+        if beyond > risk:
+            return bits
+    return 0
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 

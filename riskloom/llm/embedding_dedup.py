@@ -1,9 +1,9 @@
 """Linking near-duplicate embeddings through spherical-cap filters.
 
 Equal vectors are one node. Each node is decoded to all the filters that it passes, and nodes are
-joined on these filters by their numbers alone. Only the filters that hold several nodes get their
-vectors, in tiles of bounded size, where cosines are verified by matrix products. A tile returns
-counts and a spanning forest, never pairs.
+joined on these filters with no more than a short sketch. Only a node that meets a similar sketch in
+a filter sends its vector there, into tiles of bounded size where cosines are verified by matrix
+products. A tile returns counts and a spanning forest, never pairs.
 """
 
 from collections.abc import Mapping
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_lists, owners
-from riskloom.llm.cap_filters import CapFilters
-from riskloom.llm.columns import attach, column
+from riskloom.llm.cap_filters import SKETCH_BITS, CapFilters
+from riskloom.llm.columns import attach, column, with_fields
 from riskloom.llm.groups import (
     TILE,
     block_of,
@@ -25,11 +25,12 @@ from riskloom.llm.groups import (
     map_groups,
     shared_buckets,
 )
-from riskloom.operators.frames import collect_small
+from riskloom.operators.frames import collect_small, lookup_side
 from riskloom.session import cut_lineage
 
-MAX_DIMENSIONS = 256
+MAX_DISTINCT_LENGTHS = 256
 DECODED_ROWS = 512
+MAX_SKETCHES_TOGETHER = 2048
 
 
 def label_similar_vectors(
@@ -60,16 +61,17 @@ def label_similar_vectors(
     digest = F.struct(*(F.xxhash64(F.lit(lane), vector).alias(lane) for lane in ("a", "b")))
 
     valid = vectors.where(usable).select(digest.alias("key"), own_id.alias("id"), vector.alias("v"))
-    lengths = collect_small(valid.groupBy(F.size("v")).count(), "vector lengths", MAX_DIMENSIONS)
+    lengths = collect_small(valid.groupBy(F.size("v")).count(), "lengths", MAX_DISTINCT_LENGTHS)
     filters = {size: CapFilters.design(size, rows, cosine, recall, seed) for size, rows in lengths}
     nodes = cut_lineage(
         valid.groupBy("key")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("vector"))
         .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("filters", _decoder(filters)("vector"))
+        .transform(with_fields, _decoder(filters)("vector"))
     )
 
-    members = nodes.select("node", F.explode("filters").alias("bucket"))
+    near_bits = max((own.near_bits for own in filters.values()), default=0)
+    members = cut_lineage(_with_a_neighbour(nodes, near_bits))
     blocks = F.ceil(F.col("size") / block)
     shared = members.join(shared_buckets(members, F.lit(1)), "bucket")
     tiles = into_tiles(shared.withColumn("block", block_of(blocks)), blocks)
@@ -88,6 +90,27 @@ def label_similar_vectors(
     )
 
 
+def _with_a_neighbour(nodes: DataFrame, near_bits: int) -> DataFrame:
+    """`(bucket, node)` for the filters in which a node meets a similar sketch.
+
+    A filter too crowded for one task keeps all its nodes.
+    """
+    members = nodes.select(F.explode("filters").alias("bucket"), "node", "sketch")
+    sizes = members.groupBy("bucket").count()
+    crowded = lookup_side(sizes.where(F.col("count") > MAX_SKETCHES_TOGETHER))
+    calm = members.join(crowded, "bucket", "left_anti")
+    near = map_groups(calm, ["bucket"], partial(_near_nodes, near_bits), "bucket long, node long")
+    return near.union(members.join(crowded, "bucket", "left_semi").drop("sketch"))
+
+
+def _near_nodes(near_bits: int, members: pa.RecordBatch) -> dict:
+    sketches = np.frombuffer(b"".join(members["sketch"].to_numpy(zero_copy_only=False)), np.uint64)
+    parts = sketches.reshape(members.num_rows, -1).T
+    differing = sum(np.bitwise_count(part[:, None] ^ part) for part in parts)
+    near = np.count_nonzero(differing <= near_bits, axis=1) > 1
+    return {name: members[name].to_numpy()[near] for name in ("bucket", "node")}
+
+
 def _summarise(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """`(key, n_links, component_id)` for each node, from what the tiles found."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -108,21 +131,25 @@ def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _decoder(filters: Mapping[int, CapFilters]):
-    """A function that lists the filters that each vector passes."""
+    """A function that lists the filters that each vector passes, and gives its sketch."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("filters array<long>, sketch binary")
     def passed_filters(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        sketches = np.empty((len(vectors), SKETCH_BITS // 8), np.uint8)
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
             for rows in np.split(alike, range(DECODED_ROWS, len(alike), DECODED_ROWS)):
                 matrix, norms = _scaled(vectors.take(rows))
                 passing, names = filters[length].passed(matrix / norms[:, None])
                 found.append((rows[passing], names))
+                sketches[rows] = filters[length].sketches(matrix)
         rows, names = map(np.concatenate, zip(*found))
         counts = np.bincount(rows, minlength=len(vectors))
-        return as_lists(names[np.argsort(rows, kind="stable")], counts)
+        passed = as_lists(names[np.argsort(rows, kind="stable")], counts)
+        fields = [passed, pa.array(map(bytes, sketches), pa.binary())]
+        return pa.StructArray.from_arrays(fields, ["filters", "sketch"])
 
     return passed_filters
 

@@ -44,7 +44,8 @@ def expected(rows):
     )
 
 
-def test_clusters_chains_copies_and_odd_rows(spark, as_on_a_cluster):
+def test_clusters_chains_copies_and_odd_rows(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.embedding_dedup.MAX_SKETCHES_TOGETHER", 40)
     rng = np.random.default_rng(0)
     lone = unit(rng.standard_normal((120, 48)))
     chain = [lone[1]]
@@ -93,5 +94,7 @@ def test_recall_at_the_threshold(dimension, vectors):
     rng = np.random.default_rng(2)
     filters = CapFilters.design(dimension, vectors, cosine=0.95, recall=0.99, seed=0)
     first = unit(rng.standard_normal((1000, dimension)) ** 3)
-    ours, theirs = (set(zip(*filters.passed(x))) for x in (first, at_cosine(rng, first, 0.95)))
-    assert len({row for row, _ in ours & theirs}) >= 980
+    second = at_cosine(rng, first, 0.95)
+    ours, theirs = (set(zip(*filters.passed(units))) for units in (first, second))
+    differing = np.bitwise_count(filters.sketches(first) ^ filters.sketches(second)).sum(axis=1)
+    assert len({row for row, _ in ours & theirs if differing[row] <= filters.near_bits}) >= 980
