@@ -43,10 +43,16 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
-def attach(df: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
-    """`df` with the other columns of the row of `facts` whose column `key` equals its key."""
+def attach(df: DataFrame, key: Column | str, facts: DataFrame, how: str = "left") -> DataFrame:
+    """`df` with the other columns of the row of `facts` whose column `key` equals its key.
+
+    A computed key becomes a column first, so that its inputs are not shuffled for its sake.
+    """
+    if isinstance(key, Column):
+        own_key = spare_name(df, "own_key")
+        return attach(df.withColumn(own_key, key), own_key, facts, how).drop(own_key)
     their_key, held = spare_name(df, "key"), spare_name(df, "facts")
     others = [name for name in facts.columns if name != "key"]
     packed = facts.select(F.col("key").alias(their_key), F.struct(*others).alias(held))
-    joined = df.join(packed, key == F.col(their_key), how)
+    joined = df.join(packed, column(key) == F.col(their_key), how)
     return with_fields(joined, F.col(held)).drop(their_key, held)

@@ -68,7 +68,7 @@ def assign_shards(
     keyed = docs.withColumns({key: cell, "size": size})
     within = Window.partitionBy(key).orderBy(column(id_col), _tie(docs, group_col or text_col))
     slot = F.col("slot") + F.row_number().over(within) - 1
-    return attach(keyed, F.col(key), places).withColumn("slot", slot).drop(key)
+    return attach(keyed, key, places).withColumn("slot", slot).drop(key)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
