@@ -71,8 +71,10 @@ def export_scorecard(run: TrainingRun, data_dir: str) -> DataFrame:
     run.folder.save("coefficients", model.coefficient_table(run.spark))
     bins, params = save_scorecard(run.spark, model.scorecard, data_dir)
     edges = (F.when(F.abs(edge) < float("inf"), F.col(edge)).alias(edge) for edge in ("lo", "hi"))
-    return params.join(bins.withColumnRenamed("feature", "param"), "param", "left").select(
-        "param", F.zeroifnull("bin_no").alias("bin_no"), "param_value", *edges, "woe"
+    return (
+        params.join(bins.withColumnRenamed("feature", "param"), "param", "left")
+        .select("param", F.zeroifnull("bin_no").alias("bin_no"), "param_value", *edges, "woe")
+        .orderBy(F.col("bin_no") > 0, "param", "bin_no")
     )
 
 
