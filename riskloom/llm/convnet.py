@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,17 @@ class Training:
     seed: int = 0
 
 
+class WordFeatures(NamedTuple):
+    """The 32-bit `hashes[feature, word]` of some texts' distinct words, and where these stand.
+
+    `words` lists the texts' words by their number, `counts[i]` of them for text `i`.
+    """
+
+    hashes: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass
 class ConvNet:
     """The trained weights.
@@ -53,8 +65,7 @@ class ConvNet:
         """The probability of label 1 for each whole text."""
         scores = np.empty(len(texts))
         for rows in text_slices(texts):
-            features, counts = word_features(texts[rows])
-            *_, activations, firsts = self.convolve(self.slots(features), counts)
+            *_, activations, firsts = self.convolve(word_features(texts[rows]))
             scores[rows] = self.probabilities(self.pool(activations, firsts))
         return scores
 
@@ -63,18 +74,17 @@ class ConvNet:
         slots = (features & np.uint32(len(self.tenants) - 1)).view(np.int32)
         return np.where(self.tenants.take(slots) == features, slots, np.int32(len(self.tenants)))
 
-    def convolve(self, slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Padded slots, their vectors, `activations[filter, place]`, and each text's first place.
+    def convolve(self, texts: WordFeatures) -> tuple[np.ndarray, ...]:
+        """Each place's word and vector, `activations[filter, place]`, and each text's first place.
 
-        Blank words around each text keep filters from reaching into the next one.
+        Blank words, numbered -1, keep filters from reaching from one text into the next.
         """
         gap = len(self.kernels)
-        firsts = offsets(counts + 2 * gap)
-        padded = np.full((FEATURES, firsts[-1] + gap), len(self.tenants), np.int32)
-        padded[:, ranges(firsts[:-1] + gap, counts)] = slots
-        vectors = self.embeddings.take(padded[0], axis=0)
-        for feature in padded[1:]:
-            vectors += self.embeddings.take(feature, axis=0)
+        firsts = offsets(texts.counts + 2 * gap)
+        padded = np.full(firsts[-1] + gap, -1, np.int32)
+        padded[ranges(firsts[:-1] + gap, texts.counts)] = texts.words
+        embedded = sum(self.embeddings.take(slots, axis=0) for slots in self.slots(texts.hashes))
+        vectors = np.vstack([embedded, np.zeros_like(self.embeddings[0])]).take(padded, axis=0)
         spans = np.hstack([vectors[offset : offset + firsts[-1]] for offset in range(gap)])
         activations = self.kernels.reshape(spans.shape[1], -1).T @ spans.T
         return padded, vectors, activations, firsts[:-1]
@@ -88,8 +98,8 @@ class ConvNet:
         return 0.5 + 0.5 * np.tanh((pooled @ self.output + self.intercept).astype(float) / 2)
 
 
-def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes `[feature, word]` of all words, and the number of words in each text."""
+def word_features(texts: pa.Array) -> WordFeatures:
+    """The features of all words: runs of letters and digits, with A-Z folded."""
     block = TextBytes.of(texts, ALPHANUMERIC_WORDS)
     starts, lengths, counts = block.word_ranges()
     coded = pa.array(block.hash_ranges(starts, lengths)).dictionary_encode()
@@ -103,7 +113,7 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stems = (np.minimum(characters[initial + count] - starts, lengths) for count in STEM_LENGTHS)
     hashes = np.array([words, *(block.hash_ranges(starts, stem) for stem in stems)])
     hashes += np.arange(FEATURES, dtype=np.uint64)[:, None] * GOLDEN
-    return hashes.astype(np.uint32).take(which, axis=1), counts
+    return WordFeatures(hashes.astype(np.uint32), which, counts)
 
 
 def train_network(texts: pa.Array, labels: np.ndarray, settings: Training = Training()) -> ConvNet:
@@ -120,17 +130,13 @@ def train_network(texts: pa.Array, labels: np.ndarray, settings: Training = Trai
 
     parts = [word_features(texts[rows]) for rows in text_slices(texts)]
     _seed_embeddings(net, parts, labels)
-    counts = np.concatenate([counts for _, counts in parts])
-    slots = np.empty((FEATURES, counts.sum()), np.int32)
-    for first in offsets([features.shape[1] for features, _ in parts])[:-1]:
-        features, _ = parts.pop(0)
-        slots[:, first : first + features.shape[1]] = net.slots(features)
-
+    hashes, words, counts = _joined(parts)
     firsts = offsets(counts)[:-1]
     adam = _Adam([net.kernels, net.biases, net.output, net.intercept], settings.learning_rate)
     for batch in _batches(counts, settings, random):
-        words = slots[:, ranges(firsts[batch], counts[batch])]
-        dense, (rows, by_row) = gradients(net, words, counts[batch], labels[batch])
+        chosen = words[ranges(firsts[batch], counts[batch])]
+        features = WordFeatures(hashes.take(chosen, axis=1), np.arange(len(chosen)), counts[batch])
+        dense, (rows, by_row) = gradients(net, features, labels[batch])
         dense[0] *= reach
         adam.step(dense)
         np.subtract.at(net.embeddings, rows, settings.embedding_rate * by_row)
@@ -138,9 +144,9 @@ def train_network(texts: pa.Array, labels: np.ndarray, settings: Training = Trai
     return net
 
 
-def gradients(net: ConvNet, slots: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple:
+def gradients(net: ConvNet, texts: WordFeatures, labels: np.ndarray) -> tuple:
     """Of the mean log loss: by kernels, biases, output and intercept, and by embedding rows."""
-    padded, vectors, activations, firsts = net.convolve(slots, counts)
+    padded, vectors, activations, firsts = net.convolve(texts)
     pooled = net.pool(activations, firsts)
     peaks = [part.argmax(axis=1) for part in np.split(activations, firsts[1:], axis=1)]
     # The places that each filter saw at its peak, as [offset, text, filter].
@@ -151,7 +157,18 @@ def gradients(net: ConvNet, slots: np.ndarray, counts: np.ndarray, labels: np.nd
     by_kernel = np.einsum("otfd,tf->odf", vectors[seen], by_peak)
     by_vector = np.einsum("odf,tf->otfd", net.kernels, by_peak).reshape(seen.size, -1)
     dense = [by_kernel, by_peak.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
-    return dense, (padded[:, seen.ravel()].ravel(), np.tile(by_vector, (FEATURES, 1)))
+    words = padded[seen.ravel()]
+    rows = net.slots(texts.hashes[:, words[words >= 0]])
+    return dense, (rows.ravel(), np.tile(by_vector[words >= 0], (FEATURES, 1)))
+
+
+def _joined(parts: Sequence[WordFeatures]) -> WordFeatures:
+    earlier = offsets([part.hashes.shape[1] for part in parts]).tolist()
+    return WordFeatures(
+        np.hstack([part.hashes for part in parts]),
+        np.concatenate([part.words + shift for part, shift in zip(parts, earlier)]),
+        np.concatenate([part.counts for part in parts]),
+    )
 
 
 def _initial_network(settings: Training, random: np.random.Generator) -> tuple[ConvNet, np.ndarray]:
@@ -173,7 +190,7 @@ def _initial_network(settings: Training, random: np.random.Generator) -> tuple[C
     return ConvNet(tenants, *(part.astype(np.float32) for part in weights)), reach
 
 
-def _seed_embeddings(net: ConvNet, parts: list[tuple], labels: np.ndarray) -> None:
+def _seed_embeddings(net: ConvNet, parts: Sequence[WordFeatures], labels: np.ndarray) -> None:
     """Give slots to the features seen in several texts, and seed their first dimension.
 
     Max pooling passes a gradient to one place per filter, so from random weights a few telling
@@ -181,21 +198,16 @@ def _seed_embeddings(net: ConvNet, parts: list[tuple], labels: np.ndarray) -> No
     label 1, by expectation maximisation for a noisy OR. Features that merely accompany a telling
     one are explained away, and the prior of a few harmless texts starves those seen only once.
     """
-    positives, pending = [], []
-    first_texts = offsets([len(counts) for _, counts in parts])
-    for (hashes, counts), first in zip(parts, first_texts):
-        pairs = np.sort((owners(counts) + first) << 32 | hashes, axis=None)
+    features, frequency, positives = np.empty(0, np.uint32), np.empty(0, np.int32), []
+    for (hashes, words, counts), first in zip(parts, offsets([len(own.counts) for own in parts])):
+        pairs = np.sort((owners(counts) + first) << 32 | hashes.take(words, axis=1), axis=None)
         pairs = pairs[runs(pairs)[0]]
-        positives.append(pairs[labels[pairs >> 32] == 1])
-        pending.append(np.unique_counts(pairs.astype(np.uint32)))
-    found, found_in = map(np.concatenate, zip(*pending))
-    features, which = np.unique_inverse(found)
-    frequency = np.bincount(which, found_in)
-
-    positives = [
-        (np.searchsorted(features, pairs.astype(np.uint32)).astype(np.int32), runs(pairs >> 32))
-        for pairs in positives
-    ]
+        features, frequency = _counted_on(features, frequency, pairs.astype(np.uint32))
+        pairs = pairs[labels[pairs >> 32] == 1]
+        positives.append((pairs.astype(np.uint32), runs(pairs >> 32)))
+    for held, _ in positives:
+        held[:] = np.searchsorted(features, held)
+
     chance = np.full(len(features), 0.001)
     for _ in range(40):
         spared, credit = np.log1p(-chance), np.zeros(len(features))
@@ -211,6 +223,16 @@ def _seed_embeddings(net: ConvNet, parts: list[tuple], labels: np.ndarray) -> No
     net.tenants[slots], net.embeddings[slots, 0] = features[ranked], chance[ranked]
 
 
+def _counted_on(known: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct values and their counts, with `more` values counted in."""
+    fresh, fresh_counts = np.unique_counts(more)
+    values = np.concatenate([known, fresh])
+    order = np.argsort(values, kind="stable")
+    starts, _ = runs(values[order])
+    counts = np.concatenate([counts, fresh_counts], dtype=counts.dtype)
+    return values[order[starts]], np.add.reduceat(counts[order], starts, dtype=counts.dtype)
+
+
 def _batches(counts: np.ndarray, settings: Training, random) -> Iterator[np.ndarray]:
     """The texts of each training step. Long texts make a batch smaller rather than larger."""
     cost = np.maximum(counts, MAX_BATCH_WORDS // settings.batch_texts)

@@ -32,8 +32,7 @@ def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     tenants, *weights = vars(start).values()
     net = ConvNet(tenants, *(rng.normal(0, 0.15, part.shape) for part in weights))
-    features, counts = word_features(pa.array(texts))
-    dense, (rows, by_row) = gradients(net, net.slots(features), counts, labels)
+    dense, (rows, by_row) = gradients(net, word_features(pa.array(texts)), labels)
     by_embedding = np.zeros_like(net.embeddings)
     np.add.at(by_embedding, rows, by_row)
 
@@ -97,10 +96,9 @@ def test_each_language_gets_its_own_threshold(spark):
     assert {row.lang for row in found if not row.rejected} == {"loud"}
 
 
-def test_query_on_held_out_sample_rows(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    scores = queries.toxicity_scores(spark, larger).toPandas()
+def test_query_on_held_out_sample_rows(spark, large_dir):
+    scores = queries.toxicity_scores(spark, large_dir).toPandas()
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % i) % 5 == 0 for i in scores.doc_id]
     assert (scores.predicted == (scores.score >= 0.5)).all()
-    held = scores[scores.held_out].merge(read_table(spark, larger, "labels").toPandas())
+    held = scores[scores.held_out].merge(read_table(spark, large_dir, "labels").toPandas())
     assert 2 * (held.predicted & held.toxic).sum() / (held.predicted + held.toxic).sum() > 0.9
