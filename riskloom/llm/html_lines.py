@@ -38,7 +38,8 @@ FURNITURE_NAMES = frozenset(
     "reply share sharing sidebar social sponsor sponsored subscribe topbar widget".split()
 )
 LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
-HEADER_NAMES = frozenset(["header"])
+# Names that are also given to a wrapper around the whole layout.
+WRAPPER_NAMES = frozenset("form sidebar widget".split())
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -57,14 +58,17 @@ class Region:
 
 @dataclass(slots=True)
 class Line:
-    """One block's text, the tags since the block before it, and where it stands."""
+    """One block's text, the tags since the block before it, and where it stands.
+
+    `furniture` has the names of each enclosing element that declares itself as such.
+    """
 
     text: str
     link_chars: int
     tags: int
     block: str
     region: Region
-    furniture: bool
+    furniture: tuple[frozenset[str], ...]
 
 
 @dataclass(slots=True)
@@ -74,7 +78,7 @@ class _Element:
     region: Region
     unseen: bool = False
     link: bool = False
-    furniture: frozenset[str] = frozenset()
+    furniture: tuple[frozenset[str], ...] = ()
 
 
 def page_lines(html: str) -> list[Line]:
@@ -84,9 +88,26 @@ def page_lines(html: str) -> list[Line]:
         parser.feed(html[start : start + FEED_CHARS])
     parser.close()
     parser.end_line()
+    _spare_the_article(parser.lines)
     return parser.lines
 
 
+def _spare_the_article(lines: list[Line]) -> None:
+    """Clear the names that mark no furniture: a wrapper's, and that of an article's own header.
+
+    A form or sidebar that holds the page's only headline is a wrapper.
+    """
+    for line in lines:
+        if line.block in HEADINGS and line.region.article and line.furniture[-1:] == ({"header"},):
+            line.furniture = line.furniture[:-1]
+    headlines = [line.furniture for line in lines if line.block == "h1"]
+    if len(headlines) == 1 and all(names <= WRAPPER_NAMES for names in headlines[0]):
+        (wrappers,) = headlines
+        for line in lines:
+            if line.furniture[: len(wrappers)] == wrappers:
+                line.furniture = line.furniture[len(wrappers) :]
+
+
 class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -134,10 +155,8 @@ class _LineParser(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             at = self._open[-1]
-            is_title = at.furniture == HEADER_NAMES and at.block in HEADINGS and at.region.article
-            furniture = bool(at.furniture) and not is_title
             links = min(self._link_chars, len(text))
-            self.lines.append(Line(text, links, self._tags, at.block, at.region, furniture))
+            self.lines.append(Line(text, links, self._tags, at.block, at.region, at.furniture))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
@@ -155,10 +174,7 @@ class _LineParser(HTMLParser):
         if tag in CONTAINERS:
             region = Region((tag, attributes.get("class", "")), region, len(self.lines))
             region.article = region if tag == "article" else outer.region.article
-        furniture = frozenset() if is_main else outer.furniture | names
-        if tag == "article":
-            # Some frameworks wrap a whole page in one form.
-            furniture -= {"form"}
+        furniture = () if is_main else (*outer.furniture, names) if names else outer.furniture
         return _Element(tag, tag, region, unseen, outer.link, furniture)
 
     def _end_element(self, tag: str) -> None:

@@ -39,6 +39,8 @@ LAYOUTS = {
     "furnished article": f"<form><article><header><h1>{BLOCKS[0]}</h1>by someone</header>"
     f"{STORY.partition('</h1>')[2]}{LINKS}<form><label>Mail</label></form><p hidden>{CHATTER}</p>"
     '<script>document.write("</p><p>no")</script><style>p{}</style><!-- no --></article></form>',
+    "wrapped": f'<nav>{LINKS}</nav><form><div class="content-sidebar-wrap"><div>{STORY}</div>'
+    f'<div class="sidebar"><p>{CHATTER * 20}</p></div></div></form>',
     "bare": f"<title>Other words</title>{STORY}",
 }
 
@@ -53,7 +55,7 @@ def test_layouts(layout):
     [
         ("<p> a &amp;\n\tb&#233; &lt;i&gt; <b>c</b>d </p>", "a & bé <i> cd"),
         ("<p><b>one<br><p>two", "one\ntwo"),
-        ('<p>Read <a href="/x">this</a> first.<p><a href="/y">Or so</a>', "Read this first.\nOr so"),
+        ('<p>Read <a href="/x">this</a> first.<p><a href="/y">More</a>', "Read this first.\nMore"),
         (f'<div class="x">{CHATTER}</div><article><h1>Of all.</h1></article>', "Of all."),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav>", ""),
