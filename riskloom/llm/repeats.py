@@ -108,7 +108,8 @@ def exchange(
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (extract(batch[rows]) for batch in batches for rows in text_slices(batch["text"]))
+        distinct = map(_without_repeated_rows, batches)
+        found = (extract(batch[rows]) for batch in distinct for rows in text_slices(batch["text"]))
         for records in _gathered(found):
             marks, unsettled = settle(records)
             yield homeward(marks)
@@ -201,6 +202,12 @@ def _listed(bucket: pa.Table) -> pa.Table:
     return pa.table({"id": ids[starts], "variant": variants[starts], "marks": lists})
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document of a sorted batch once. Its marks reach all its rows through their key."""
+    firsts, _ = runs(batch["id"].to_numpy(), batch["variant"].to_numpy())
+    return batch if len(firsts) == batch.num_rows else batch.take(firsts)
+
+
 def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for piece in pieces:
