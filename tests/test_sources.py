@@ -11,7 +11,12 @@ from unittest.mock import Mock
 import pytest
 
 from riskloom import session
-from riskloom.errors import MalformedInputError, MissingInputError, OccupiedOutputError, RiskloomError
+from riskloom.errors import (
+    MalformedInputError,
+    MissingInputError,
+    OccupiedOutputError,
+    RiskloomError,
+)
 from riskloom.sources import deliveries
 from riskloom.sources.csv_files import read_csv, save_csv
 from riskloom.sources.raw_loans import read_raw_loans
