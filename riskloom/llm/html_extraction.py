@@ -3,11 +3,13 @@
 Each line gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel, so
 that a short line amid prose rises and a lone notice amid markup sinks, and a threshold divides them
 into two clusters. The dense cluster votes for the region of the page that holds the content. That
-region is then taken whole, because an article's shortest lines are as thin as any menu.
+region is then taken whole, because an article's shortest lines are as thin as any menu. Text counts
+for less away from the headline, so that a long comment or notice does not outvote a short article.
 """
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from riskloom.llm.html_lines import HEADINGS, Line, Region, page_lines
 
 # How much a character counts outside the article, on a page that declares one.
 OUTSIDE_ARTICLE_WEIGHT = 0.02
+# How much it counts outside the region that the headline opens, on a page that declares none.
+OUTSIDE_STORY_WEIGHT = 0.1
 # The share of a line's vote that reaches its own region and the two around it.
 VOTE_SHARES = (1.0, 0.5, 0.25)
 # A sibling of the chosen region is a further part of the article from this share of its votes on.
@@ -28,6 +32,13 @@ MENU_LINK_SHARE = 0.7
 PROSE_BLOCKS = HEADINGS | {"p", "pre", "blockquote"}
 
 
+class _Story(NamedTuple):
+    """The line of a page's headline, and the smallest region with it and the prose that follows."""
+
+    headline: int
+    region: Region
+
+
 def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = 1.0) -> DataFrame:
     """Add `text`, the page's article with one block per line, and `n_chars`, its code points.
 
@@ -51,24 +62,16 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = 1
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines = page_lines(html)
-    chars = content_chars(lines)
+    story = _story(lines)
+    chars = _content_chars(lines, story)
     if not chars.any():
         return ""
     ratios = chars / np.array([max(line.tags, 1) for line in lines])
     smoothed = gaussian_smooth(np.log1p(ratios), sigma)
     dense = (smoothed >= cluster_threshold(smoothed)) & (chars > 0)
     dense[ratios.argmax()] = True
-    chosen = (lines[index] for index in _content_lines(lines, chars * dense))
-    return "\n".join(line.text for line in chosen if not line.furniture and not _is_menu(line))
-
-
-def content_chars(lines: Sequence[Line]) -> np.ndarray:
-    """The text of each line that speaks for content. Links and declared furniture are markup."""
-    chars = np.array([0 if line.furniture else len(line.text) - line.link_chars for line in lines])
-    in_article = np.array([line.region.article is not None for line in lines], bool)
-    if chars[in_article].any():
-        return np.where(in_article, chars, chars * OUTSIDE_ARTICLE_WEIGHT)
-    return chars
+    chosen = (lines[index] for index in _content_lines(lines, chars * dense, story))
+    return "\n".join(line.text for line in chosen if _may_be_content(line))
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -89,8 +92,56 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(deviation**2 / (below * (len(ordered) - below)))]
 
 
-def _content_lines(lines: Sequence[Line], votes: np.ndarray) -> list[int]:
-    """The lines of the region with the most dense text and of its dense siblings of one kind."""
+def _story(lines: Sequence[Line]) -> _Story | None:
+    headline = next((index for index, line in enumerate(lines) if _is_headline(line)), None)
+    if headline is None:
+        return None
+    later = range(headline, len(lines))
+    prose = (at for at in later if lines[at].block not in HEADINGS and _may_be_content(lines[at]))
+    first_prose, region = next(prose, headline), lines[headline].region
+    while region.stop is not None and region.stop <= first_prose:
+        region = region.parent
+    return _Story(headline, region)
+
+
+def _content_chars(lines: Sequence[Line], story: _Story | None) -> np.ndarray:
+    """The text of each line that speaks for content. Links and declared furniture are markup."""
+    chars = np.array([0 if line.furniture else len(line.text) - line.link_chars for line in lines])
+    titled = {line.region.article for line in lines if _is_headline(line)} - {None}
+    articles = titled or {line.region.article for line in lines} - {None}
+    in_article = np.array([line.region.article in articles for line in lines], bool)
+    in_story = np.full(len(lines), story is None)
+    if story:
+        in_story[story.headline : story.region.stop] = True
+    if not chars[in_article].any():
+        return np.where(in_story, chars, chars * OUTSIDE_STORY_WEIGHT)
+    # Where the headline leads to no article, the articles may be mere teasers.
+    favoured = in_article if titled or chars[in_article & in_story].any() else in_article | in_story
+    return np.where(favoured, chars, chars * OUTSIDE_ARTICLE_WEIGHT)
+
+
+def _content_lines(lines: Sequence[Line], votes: np.ndarray, story: _Story | None) -> list[int]:
+    """The lines of the region with the most dense text and of its dense siblings of one kind.
+
+    Where they share an element with the headline, the content runs on from that headline.
+    """
+    tally = _tally(lines, votes)
+    ((best, most),) = tally.most_common(1)
+    best = best.article or best
+    strong = {part.article or part for part, got in tally.items() if got >= SIBLING_SHARE * most}
+    framed = story and story.region is best.parent and story.region.kind[0] not in ("", "body")
+    if framed:
+        strong.update(line.region for line in lines if _is_set_as_paragraph(line))
+    parts = [part for part in strong if (part.parent, part.kind) == (best.parent, best.kind)]
+    chosen = sorted(index for part in parts for index in range(len(lines))[part.first : part.stop])
+    if any(_is_headline(lines[index]) for index in chosen):
+        return chosen
+    if framed and story.headline < chosen[0]:
+        return list(range(story.headline, chosen[-1] + 1))
+    return [chosen[0] - 1, *chosen] if chosen[0] and _is_headline(lines[chosen[0] - 1]) else chosen
+
+
+def _tally(lines: Sequence[Line], votes: np.ndarray) -> Counter[Region]:
     tally: Counter[Region] = Counter()
     for line, vote in zip(lines, votes.tolist()):
         region = line.region if vote else None
@@ -98,17 +149,17 @@ def _content_lines(lines: Sequence[Line], votes: np.ndarray) -> list[int]:
             if region is not None:
                 tally[region] += share * vote
                 region = region.parent
+    return tally
 
-    ((best, most),) = tally.most_common(1)
-    best = best.article or best
-    strong = {part.article or part for part, got in tally.items() if got >= SIBLING_SHARE * most}
-    parts = [part for part in strong if (part.parent, part.kind) == (best.parent, best.kind)]
-    chosen = sorted(index for part in parts for index in range(len(lines))[part.first : part.stop])
-    titled = any(lines[index].block == "h1" for index in chosen)
-    if not titled and chosen[0] and lines[chosen[0] - 1].block == "h1":
-        return [chosen[0] - 1, *chosen]
-    return chosen
+
+def _is_headline(line: Line) -> bool:
+    return line.block == "h1" and not line.furniture
+
+
+def _is_set_as_paragraph(line: Line) -> bool:
+    return line.block == "div" and line.region.stop == line.region.first + 1
 
 
-def _is_menu(line: Line) -> bool:
-    return line.link_chars >= MENU_LINK_SHARE * len(line.text) and line.block not in PROSE_BLOCKS
+def _may_be_content(line: Line) -> bool:
+    is_menu = line.link_chars >= MENU_LINK_SHARE * len(line.text) and line.block not in PROSE_BLOCKS
+    return not line.furniture and not is_menu

@@ -32,15 +32,24 @@ IMPLIED_ENDS = {
 # What authors call page furniture in a class, id or role, and how they say that a page merely
 # has some.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog foot footer header masthead menu "
-    "menubar modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sharing sidebar social sponsor sponsored subscribe topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "dialog foot footer gdpr header masthead menu menubar modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply search share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
-# Names that are also given to a wrapper around the whole layout.
-WRAPPER_NAMES = frozenset("form sidebar widget".split())
+# Words that say only where furniture stands or what holds it.
+PLACE_NAMES = frozenset(
+    "area articles block bottom box container left links list main page panel posts reader right "
+    "section site slot title top user wrap wrapper".split()
+)
+ARTICLE_NAMES = frozenset("article entry post story".split())
+# Furniture that may hold a headline, such as the site's name, without holding the article.
+BANNER_NAMES = frozenset("aside banner dialog footer header masthead modal nav popup".split())
 
+_ARTICLE_HEADER = frozenset({"article header"})
+_COMMENT = frozenset({"comment"})
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,6 +88,7 @@ class _Element:
     unseen: bool = False
     link: bool = False
     furniture: tuple[frozenset[str], ...] = ()
+    in_main: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -88,24 +98,52 @@ def page_lines(html: str) -> list[Line]:
         parser.feed(html[start : start + FEED_CHARS])
     parser.close()
     parser.end_line()
-    _spare_the_article(parser.lines)
+    _spare_wrappers(parser.lines)
+    _mark_nested_articles(parser.lines)
+    _mark_headings_of_furniture(parser.lines)
     return parser.lines
 
 
-def _spare_the_article(lines: list[Line]) -> None:
-    """Clear the names that mark no furniture: a wrapper's, and that of an article's own header.
+def _spare_wrappers(lines: list[Line]) -> None:
+    """Clear the names of what merely wraps the page, like a form or the class `menu-closed`.
 
-    A form or sidebar that holds the page's only headline is a wrapper.
+    A wrapper holds a headline, and more text of its own than stands outside all furniture.
     """
+    around_headlines = [line.furniture for line in lines if line.block == "h1"]
+    if () in around_headlines:
+        return
+    chars = Counter()
+    for line in lines:
+        chars[line.furniture] += len(line.text) - line.link_chars
+    possible = [own for own in around_headlines if not any(names & BANNER_NAMES for names in own)]
+    wrappers = max([(), *possible], key=chars.__getitem__)
     for line in lines:
-        if line.block in HEADINGS and line.region.article and line.furniture[-1:] == ({"header"},):
-            line.furniture = line.furniture[:-1]
-    headlines = [line.furniture for line in lines if line.block == "h1"]
-    if len(headlines) == 1 and all(names <= WRAPPER_NAMES for names in headlines[0]):
-        (wrappers,) = headlines
-        for line in lines:
-            if line.furniture[: len(wrappers)] == wrappers:
-                line.furniture = line.furniture[len(wrappers) :]
+        if line.furniture[: len(wrappers)] == wrappers:
+            line.furniture = line.furniture[len(wrappers) :]
+
+
+def _mark_nested_articles(lines: list[Line]) -> None:
+    """An article without a headline, inside one with paragraphs of its own, comments on that."""
+    told = {line.region.article for line in lines if line.block == "p" and not line.furniture}
+    titled = {line.region.article for line in lines if line.block == "h1"}
+    for line in lines:
+        article = line.region.article
+        outer = article and article.parent.article
+        if outer and outer in told and article not in titled:
+            line.furniture += (_COMMENT,)
+
+
+def _mark_headings_of_furniture(lines: list[Line]) -> None:
+    """A lesser heading that opens a region of nothing but furniture belongs to it."""
+    next_content = len(lines)
+    for index in reversed(range(len(lines))):
+        line = lines[index]
+        stop = line.region.stop or len(lines)
+        opens = line.block in HEADINGS and line.block != "h1" and line.region.first == index
+        if opens and index + 1 < stop <= next_content:
+            line.furniture = lines[index + 1].furniture
+        if not line.furniture:
+            next_content = index
 
 
 class _LineParser(HTMLParser):
@@ -156,7 +194,9 @@ class _LineParser(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             at = self._open[-1]
             links = min(self._link_chars, len(text))
-            self.lines.append(Line(text, links, self._tags, at.block, at.region, at.furniture))
+            is_title = at.block in HEADINGS and at.furniture[-1:] == (_ARTICLE_HEADER,)
+            furniture = at.furniture[:-1] if is_title else at.furniture
+            self.lines.append(Line(text, links, self._tags, at.block, at.region, furniture))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
@@ -167,15 +207,21 @@ class _LineParser(HTMLParser):
         if tag not in BLOCKS:
             link = outer.link or (tag == "a" and "href" in attributes)
             unseen = unseen or (bool(names) and outer.block != "pre")
-            return _Element(tag, outer.block, outer.region, unseen, link, outer.furniture)
+            return _Element(
+                tag, outer.block, outer.region, unseen, link, outer.furniture, outer.in_main
+            )
 
         region = outer.region
         is_main = tag == "main" or attributes.get("role") == "main"
+        classes = attributes.get("class", "")
+        if names == {"header"}:
+            if region.article or outer.in_main or ARTICLE_NAMES & _name_parts(classes):
+                names = _ARTICLE_HEADER
         if tag in CONTAINERS:
-            region = Region((tag, attributes.get("class", "")), region, len(self.lines))
+            region = Region((tag, "" if tag == "section" else classes), region, len(self.lines))
             region.article = region if tag == "article" else outer.region.article
         furniture = () if is_main else (*outer.furniture, names) if names else outer.furniture
-        return _Element(tag, tag, region, unseen, outer.link, furniture)
+        return _Element(tag, tag, region, unseen, outer.link, furniture, is_main or outer.in_main)
 
     def _end_element(self, tag: str) -> None:
         """Close the innermost open `tag`, and whatever was left open inside it."""
@@ -194,9 +240,19 @@ def _furniture_names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     names = FURNITURE & {tag}
     if not attributes or tag in ("html", "body"):
         return names
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    own = " ".join(label for label in labels if not label.startswith(LAYOUT_PREFIXES))
-    return names | FURNITURE_NAMES.intersection(map(str.lower, _NAME_PARTS.findall(own)))
+    if attributes.get("aria-hidden") == "true":
+        names |= {"decoration"}
+    in_id = _name_parts(attributes.get("id", ""))
+    # The id of a heading or a section is often made from its title, as in "related-work".
+    if (tag in HEADINGS or tag == "section") and in_id - FURNITURE_NAMES - PLACE_NAMES:
+        in_id = set()
+    in_class = _name_parts(f"{attributes.get('class', '')} {attributes.get('role', '')}")
+    return names | FURNITURE_NAMES & (in_id | in_class)
+
+
+def _name_parts(labels: str) -> set[str]:
+    own = " ".join(label for label in labels.split() if not label.startswith(LAYOUT_PREFIXES))
+    return set(map(str.lower, _NAME_PARTS.findall(own)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -21,9 +21,11 @@ from tests.llm import support
 
 RNG = random.Random(0)
 BLOCKS = ["A title", support.prose(RNG, 60), "Short.", support.prose(RNG, 80), "The end."]
-STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+STORY = TITLE + BODY
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 CHATTER = support.prose(RNG, 25)
+RANT = support.prose(RNG, 300)
 REMARKS = f'<div><a href="/u">reader</a><span>today</span><div><p>{CHATTER}</p></div></div>' * 4
 
 LAYOUTS = {
@@ -42,6 +44,30 @@ LAYOUTS = {
     "wrapped": f'<nav>{LINKS}</nav><form><div class="content-sidebar-wrap"><div>{STORY}</div>'
     f'<div class="sidebar"><p>{CHATTER * 20}</p></div></div></form>',
     "bare": f"<title>Other words</title>{STORY}",
+    "state of the article": f'<nav>{LINKS}</nav><article class="comments-open">{STORY}</article>',
+    "state of the page": f'<div class="menu-closed cookie-accepted"><nav>{LINKS}</nav><div>{STORY}'
+    f"</div><footer>{CHATTER}</footer></div>",
+    "site name as a headline": f"<form><header><h1>Site</h1></header><div>{STORY}</div></form>",
+    "advert with a headline": f'<div class="promo"><h1>Sale</h1>{CHATTER}</div>'
+    f"<article><h2>{BLOCKS[0]}</h2>{BODY}</article>",
+    "comments as nested articles": f"<article>{STORY}<section><h2>What readers say</h2>"
+    f"<article><p>{RANT}</p><article><p>{CHATTER}</p></article></article></section></article>",
+    "comment as a later article": f"<main><article>{STORY}</article><article><p>{RANT}</article>",
+    "teaser as the only article": f'<div class="x">{STORY}</div><div class="y"><article>'
+    f'<h3><a href="/x">Other</a></h3><p>{CHATTER}</p></article></div>',
+    "long unnamed comment": f'<div class="a">{STORY}</div><div class="b"><div><p>{RANT}</p></div>',
+    "long unnamed notice": f'<div class="a"><p>{RANT}</p></div><div class="b">{STORY}</div>',
+    "header of a post": f'<div><div class="post-header">{TITLE}by me</div><div>{BODY}</div></div>',
+    "header in main": f"<nav>{LINKS}</nav><main><header>{TITLE}</header>{BODY}</main>",
+    "links under the title": f'<div>{TITLE}<div class="share">{LINKS}</div><div>{BODY}</div></div>',
+    "paragraphs as divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint",
+    "sections": f'<main>{TITLE}<section class="a"><p>{BLOCKS[1]}</section><section class="b"><p>'
+    f"{BLOCKS[2]}</section><section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section></main><div>{CHATTER}",
+    "ids made from titles": f'<article>{TITLE}<p>{BLOCKS[1]}<section id="social-history">'
+    f'<h2 id="related-work">{BLOCKS[2]}</h2><p>{BLOCKS[3]}</section><p>{BLOCKS[4]}'
+    f'<section id="related-posts">{CHATTER}</section></article>',
+    "furniture by role": f'<article>{STORY}<div aria-hidden="true">{CHATTER}</div>'
+    f'<div role="search">{CHATTER}</div><div role="alertdialog">{CHATTER}</div></article>',
 }
 
 
@@ -65,7 +91,11 @@ def test_blocks_and_characters(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <![ <!-- < & <a href <li> x".split())))
+PIECES = "<p> </p> <div> </div> <td> <![ <!-- < & <a href <li> x".split()
+PIECES += "<h1> </h1> <h2> <article> </article> <section> <main> <form> <header> </header>".split()
+
+
+@given(st.lists(st.sampled_from(PIECES)))
 def test_broken_markup_never_fails(pieces):
     text = main_text(" ".join(pieces))
     assert all(line == " ".join(line.split()) for line in text.split("\n"))
