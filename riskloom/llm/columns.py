@@ -1,5 +1,7 @@
 """Identifying rows, and adding results to them without disturbing their other columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,14 @@ def text_digest(name: str) -> Column:
 
 def row_hash(df: DataFrame, *without: str) -> Column:
     """A hash of all other columns, which breaks ties between rows alike in every run."""
-    others = (column(name).cast("string") for name in df.columns if name not in without)
-    return F.xxhash64(F.lit(0), *others)
+    others = [column(name) for name in df.columns if name not in without]
+    return F.xxhash64(F.lit(0), *hash_inputs(others))
+
+
+def hash_inputs(parts: Sequence[Column]) -> list[Column]:
+    """Values of any type as text, and the places of the nulls, which Spark's hashes would skip."""
+    gaps = (F.when(part.isNull(), place) for place, part in enumerate(parts))
+    return [*(part.cast("string") for part in parts), *gaps]
 
 
 def spare_name(df: DataFrame, name: str) -> str:

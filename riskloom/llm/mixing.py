@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import RiskloomError
-from riskloom.llm.columns import attach, column, spare_name, text_of
+from riskloom.llm.columns import attach, column, hash_inputs, spare_name, text_of
 from riskloom.llm.groups import map_groups
 from riskloom.operators.frames import collect_small, local_table
 from riskloom.session import cut_lineage
@@ -56,8 +56,8 @@ def plan_mixture(
     repeated rows get equal copies. Reruns agree, and an empty table gives an empty result.
     """
     text, source = text_of(text_col), column(source_col).cast("string")
-    parts = {"id": column(id_col), "source": source, "text": text, "size": size}
-    identity = [F.lit(seed), *(part.cast("string") for part in parts.values() if part is not None)]
+    parts = [column(id_col), source, text, *([] if size is None else [size])]
+    identity = [F.lit(seed), *hash_inputs(parts)]
     key = F.struct(F.xxhash64(*identity).alias("draw"), F.hash(*identity[::-1]).alias("check"))
     tokens = F.regexp_count(text, F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))
     units = docs.select(key.alias("key"), source.alias("source"), tokens.cast("long").alias("size"))

@@ -77,3 +77,9 @@ def test_query_on_the_sample(spark, data_dir):
     assert plan.doc_id.is_unique and (plan.taken <= 3 * plan["size"]).all()
     for (_, target), rows in plan.groupby(["source_size", "target"]):
         assert rows.taken.sum() == pytest.approx(target, rel=0.01)
+
+
+def test_a_null_id_is_not_mistaken_for_a_null_source(spark):
+    rows = [(None, "one same text", "en", "7"), (7, "one same text", "en", None)]
+    found = plan_mixture(documents(spark, rows), {"7": 1, None: 0}).collect()
+    assert support.bag(found, "doc_id", "source", "copies") == {(None, "7", 2): 1, (7, None, 0): 1}
