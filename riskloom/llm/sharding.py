@@ -48,7 +48,9 @@ def assign_shards(
     if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
         raise ValueError("Give either a positive number of shards or a positive capacity.")
     size = (F.octet_length(text_of(text_col)) + RECORD_HEADER_BYTES).cast("long")
-    salt = F.pmod(F.xxhash64(column(id_col)), F.lit(CELLS_PER_GROUP))
+    # The texts of a named group differ, and so divide it even where its ids are null or all alike.
+    dividers = [column(id_col), *([text_of(text_col)] if group_col else [])]
+    salt = F.pmod(F.xxhash64(*dividers), F.lit(CELLS_PER_GROUP))
     cell = F.struct(text_digest(group_col or text_col).alias("group"), salt.alias("salt"))
     cells = docs.select(cell.alias("key"), size.alias("bytes")).groupBy("key")
     cells = cut_lineage(cells.agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")))

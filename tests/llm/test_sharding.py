@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskloom.llm import queries
 from riskloom.llm.bin_packing import best_fit_decreasing, even_capacity
@@ -92,6 +93,21 @@ def test_groups_by_another_column_are_written_in_slot_order(spark, tmp_path):
     assert len(saved) == 300 and checked_loads(saved, "source")
 
 
+def test_a_hot_source_without_ids_is_numbered_by_many_tasks(spark, as_on_a_cluster):
+    rows = [(None, text, "en", "hot") for _, text in corpus(800)]
+    sharded = assign_shards(documents(spark, rows), 2, group_col="source")
+    found = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 800 and len(checked_loads(found, "source")) == 1
+    assert max(support.bag(found, "task").values()) < 200
+
+
+def test_rows_that_differ_only_in_the_place_of_a_null_keep_their_slots(spark):
+    rows = [(1, "one text", None, "en"), (1, "one text", "en", None)]
+    tables = (spark.createDataFrame(own, support.DOCUMENTS) for own in (rows, rows[::-1]))
+    found, again = (support.bag(assign_shards(own, 1).collect(), "lang", "slot") for own in tables)
+    assert found == again
+
+
 def test_query_on_the_sample(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
     found = queries.document_shards(spark, data_dir).join(docs, "doc_id").collect()
