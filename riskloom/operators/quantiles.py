@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.errors import TooManyRowsError
 from riskloom.operators.frames import local_table, melt_numbers
 from riskloom.operators.ordering import running_totals
 
@@ -22,6 +23,9 @@ from riskloom.operators.ordering import running_totals
 CELLS_PER_SCAN = 2**18
 MIN_PARTS_PER_CELL = 16
 
+# No scan may return more cells, at 40 bytes each. Any one column fits at a resolution of 1024.
+MAX_CELLS = 2**22
+
 # The natural logarithms of all positive doubles lie between these two.
 LOG_FLOOR, LOG_CEILING = -745, 710
 MISSING_BAND = -(2**31)
@@ -209,7 +213,11 @@ def grouped_quantiles(
 def _count_cells(values: DataFrame, *finer: Column | str) -> pd.DataFrame:
     measures = ("min(value) AS lo", "max(value) AS hi", "count(*) AS rows", "sum(_bad) AS bads")
     cells = values.groupBy("position", "band", *finer).agg(*map(F.expr, measures))
-    return cells.selectExpr("position", "band", "lo", "hi", "rows", "bads").toArrow().to_pandas()
+    found = cells.select("position", "band", "lo", "hi", "rows", "bads").limit(MAX_CELLS + 1)
+    table = found.toArrow()
+    if table.num_rows > MAX_CELLS:
+        raise TooManyRowsError(f"Over {MAX_CELLS:,} cells of values; take fewer columns at a time.")
+    return table.to_pandas()
 
 
 def _interpolate(spot: float, low: float, high: float) -> float:
