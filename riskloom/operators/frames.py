@@ -98,16 +98,35 @@ def zero_filled(slots: DataFrame, measured: DataFrame, keys: Sequence[str]) -> D
     return slots.join(F.broadcast(measured), list(keys), "left").fillna(0, counts)
 
 
-def report_total(measure: str, *within: str) -> Column:
-    """The sum of a measure over a report's rows. Meant for aggregated rows, never for loans."""
+def report_total(measure: Column | str, *within: str) -> Column:
+    """The sum of a measure over a report's rows, which must be few enough for one task."""
     return F.sum(measure).over(Window.partitionBy(*within))
 
 
 def report_rank(measure: str, *within: str) -> Column:
-    """1 plus the number of a report's rows with a higher measure. Meant for aggregated rows."""
+    """1 plus the number of a report's rows with a higher measure. They too must be few."""
     return F.rank().over(Window.partitionBy(*within).orderBy(F.desc(measure)))
 
 
+def rank_categories(
+    categories: DataFrame, measure: str, within: Sequence[str] = (), total: str | None = None
+) -> DataFrame:
+    """Add `sort_rank` as `report_rank` gives it, to one row per value of a column of any variety.
+
+    If `total` is given, a column of that name has the sum of the measure. Only the measure's
+    distinct values pass through a window, and these stay few: `n` rows make under `sqrt(2n)`
+    different counts, even if nearly every row is a category of its own.
+    """
+    categories, level = cut_lineage(categories), F.struct(*within, measure).alias("_level")
+    ties = categories.groupBy(*within, measure).agg(F.count("*").alias("_ties"))
+    highest_first = Window.partitionBy(*within).orderBy(F.desc(measure))
+    higher = F.sum("_ties").over(highest_first) - F.col("_ties")
+    added = [(higher + 1).cast("int").alias("sort_rank")]
+    if total:
+        added.append(report_total(F.col(measure) * F.col("_ties"), *within).alias(total))
+    return categories.select("*", level).join(ties.select(level, *added), "_level").drop("_level")
+
+
 def _melt(df: DataFrame, values: Sequence[str], kind: str, keep: Sequence[str]) -> DataFrame:
     array = f"CAST(array({', '.join(values)}) AS array<{kind}>)"
     return df.selectExpr(*map(quoted, keep), f"posexplode({array}) AS (position, value)")

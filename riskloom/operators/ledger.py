@@ -12,7 +12,7 @@ from riskloom.functions.loans import income_band, ledger_income_band, month_labe
 from riskloom.functions.numbers import exact_quotient
 from riskloom.functions.outcomes import loans_and_defaults
 from riskloom.functions.scores import tier_name, tier_number
-from riskloom.operators.frames import report_rank, report_total
+from riskloom.operators.frames import rank_categories, report_total
 
 
 def default_rate_pct() -> Column:
@@ -38,11 +38,8 @@ def default_by_income_band(loans: DataFrame, contiguous: bool = False) -> DataFr
 
 def default_by_purpose(loans: DataFrame) -> DataFrame:
     """Volume and default rate per purpose, largest first."""
-    return (
-        _default_rates(loans, F.col("purpose"))
-        .withColumn("sort_rank", report_rank("total_loans"))
-        .orderBy("sort_rank", "purpose")
-    )
+    purposes = _default_rates(loans, F.col("purpose"))
+    return rank_categories(purposes, "total_loans").orderBy("sort_rank", "purpose")
 
 
 def monthly_default_trend(loans: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def score_by_employment(scores: DataFrame, loans: DataFrame) -> DataFrame:
     matched = F.sum("scores")
     mean_score = exact_quotient(F.sum("score_sum"), matched, places=1)
     mean_percent = exact_quotient(F.sum("proba_sum") * 100, matched, places=2)
-    return (
+    lengths = (
         per_loan.join(loans.select(policy.KEY, "emp_length"), policy.KEY)
         .groupBy("emp_length")
         .agg(
@@ -76,9 +73,8 @@ def score_by_employment(scores: DataFrame, loans: DataFrame) -> DataFrame:
             mean_score.alias("avg_credit_score"),
             mean_percent.alias("avg_default_prob_pct"),
         )
-        .withColumn("sort_rank", report_rank("avg_credit_score"))
-        .orderBy("sort_rank", "emp_length")
     )
+    return rank_categories(lengths, "avg_credit_score").orderBy("sort_rank", "emp_length")
 
 
 def tier_concentration(scores: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from riskloom.functions.loans import income_band
 from riskloom.functions.numbers import nan_to_null, percent, ratio_or_zero, round_half_even
 from riskloom.functions.outcomes import approved_count, loans_and_defaults
 from riskloom.functions.scores import risk_tier, score_band, tier_name, tier_number
-from riskloom.operators.frames import local_table, report_rank, report_total, zero_filled
+from riskloom.operators.frames import local_table, rank_categories, report_total, zero_filled
 from riskloom.operators.sampling import exact_sample
 
 SLICERS = ("risk_tier", "grade", "home_ownership", "term")
@@ -98,7 +98,8 @@ def risk_tier_summary(scored: DataFrame) -> DataFrame:
         _mean_of(cells, "loan_amnt"),
     )
     name = tier_name(F.col("tier_no")).alias("risk_tier")
-    return tiers.select(name, "*", _default_rate_pct(), _share_pct()).orderBy("tier_no")
+    share = _share_pct(report_total("loans"))
+    return tiers.select(name, "*", _default_rate_pct(), share).orderBy("tier_no")
 
 
 def tier_outcomes(scored: DataFrame) -> DataFrame:
@@ -181,12 +182,15 @@ def grade_analysis(scored: DataFrame) -> DataFrame:
 
 def home_ownership_analysis(scored: DataFrame) -> DataFrame:
     """Size, defaults and scores per kind of home ownership, largest first."""
-    return (
+    kinds = (
         score_cells(scored, ["home_ownership"])
         .where(F.col("home_ownership").isNotNull())
         .groupBy("home_ownership")
         .agg(*_cell_totals(), _rounded_mean_score())
-        .select("*", _default_rate_pct(), _share_pct(), report_rank("loans").alias("sort_rank"))
+    )
+    return (
+        rank_categories(kinds, "loans", total="all_loans")
+        .select(*kinds.columns, _default_rate_pct(), _share_pct("all_loans"), "sort_rank")
         .orderBy("sort_rank", "home_ownership")
     )
 
@@ -269,5 +273,5 @@ def _default_rate_pct() -> Column:
     return round_half_even(percent("defaults", "loans"), 2).alias("default_rate_pct")
 
 
-def _share_pct() -> Column:
-    return round_half_even(percent("loans", report_total("loans")), 1).alias("share_pct")
+def _share_pct(all_loans: Column | str) -> Column:
+    return round_half_even(percent("loans", all_loans), 1).alias("share_pct")

@@ -15,8 +15,8 @@ from riskloom.operators.frames import (
     melt_numbers,
     melt_text,
     name_at,
+    rank_categories,
     report_rank,
-    report_total,
     zero_filled,
 )
 from riskloom.operators.quantiles import exact_quantiles, grouped_quantiles
@@ -58,30 +58,24 @@ def missing_profile(df: DataFrame, max_share: float = policy.MAX_MISSING_SHARE)
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Count, share and rank of each non-null value of a column, within each `by` group."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(*by, column)
-        .agg(F.count("*").alias("loans"))
-        .withColumn("share", F.col("loans") / report_total("loans", *by))
-        .withColumn("sort_rank", report_rank("loans", *by))
-    )
+    present = df.where(F.col(column).isNotNull())
+    counts = present.groupBy(*by, column).agg(F.count("*").alias("loans"))
+    share = (F.col("loans") / F.col("_all")).alias("share")
+    return rank_categories(counts, "loans", by, "_all").select(*counts.columns, share, "sort_rank")
 
 
 def default_rate_by_category(
     loans: DataFrame, features: Sequence[str], label: str = policy.LABEL
 ) -> DataFrame:
     """The default rate of each non-null value of each feature, ranked riskiest first."""
-    return (
+    rates = (
         melt_text(loans, features, [label])
         .where("value IS NOT NULL")
         .groupBy("position", F.col("value").alias("category"))
         .agg(*loans_and_defaults(label), F.avg(label).alias("default_rate"))
-        .select(
-            name_at(features).alias("feature"),
-            "category", "loans", "defaults", "default_rate",
-            report_rank("default_rate", "position").alias("sort_rank"),
-        )
     )
+    ranked = rank_categories(rates, "default_rate", ["position"])
+    return ranked.select(name_at(features).alias("feature"), "*").drop("position")
 
 
 def conversion_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

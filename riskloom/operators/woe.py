@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import count, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
@@ -22,6 +22,7 @@ from riskloom.operators.frames import (
     require_columns,
     zero_filled,
 )
+from riskloom.session import cut_lineage
 
 MISSING_SLOT = -1
 
@@ -155,15 +156,25 @@ def iv_by_group(
 
 
 def category_woe(loans: DataFrame, features: Sequence[str], label: str = policy.LABEL) -> DataFrame:
-    """WoE and IV of categorical columns, where each value, null included, is a bin of its own."""
-    counts = (
+    """WoE and IV of categorical columns, where each value, null included, is a bin of its own.
+
+    A column may have any number of values: sums return to them as one broadcast row per feature.
+    """
+    counts = cut_lineage(
         melt_text(loans, features, [label])
         .groupBy("position", F.col("value").alias("category"))
         .agg(*class_counts(label))
-        .withColumn("feature", name_at(features))
     )
-    return _with_evidence(counts, "feature").select(
-        "feature", "category", "goods", "bads", "woe", "iv_term", "feature_iv"
+
+    def with_sums(rows: DataFrame, **measures: str) -> DataFrame:
+        sums = (F.sum(measure).alias(name) for name, measure in measures.items())
+        return rows.join(F.broadcast(rows.groupBy("position").agg(*sums)), "position")
+
+    totalled = with_sums(counts, all_goods="goods", all_bads="bads")
+    measured = _evidence_against(totalled, F.col("all_goods"), F.col("all_bads"))
+    return with_sums(measured, feature_iv="iv_term").select(
+        name_at(features).alias("feature"),
+        "category", "goods", "bads", "woe", "iv_term", "feature_iv",
     )
 
 
@@ -177,15 +188,20 @@ def _count_bins(
 
 def _with_evidence(counts: DataFrame, *within: str) -> DataFrame:
     """Add the evidence of each bin, relative to the bins that share its `within` columns."""
+    totals = (report_total(name, *within) for name in ("goods", "bads"))
+    measured = _evidence_against(counts, *totals)
+    return measured.withColumn("feature_iv", report_total("iv_term", *within))
+
+
+def _evidence_against(counts: DataFrame, all_goods: Column, all_bads: Column) -> DataFrame:
     good, bad = F.col("good_share"), F.col("bad_share")
     shares = {
-        "good_share": F.try_divide("goods", report_total("goods", *within)),
-        "bad_share": F.try_divide("bads", report_total("bads", *within)),
+        "good_share": F.try_divide("goods", all_goods),
+        "bad_share": F.try_divide("bads", all_bads),
     }
     evidence = {
         "woe": weight_of_evidence(good, bad),
         "iv_term": information_value(good, bad),
         "js_term": jensen_shannon(good, bad),
     }
-    measured = counts.withColumns(shares).withColumns(evidence)
-    return measured.withColumn("feature_iv", report_total("iv_term", *within))
+    return counts.withColumns(shares).withColumns(evidence)

@@ -46,6 +46,12 @@ def test_quantiles_of_no_values_are_none_and_infinities_are_ordinary(spark):
     assert found == {"a": [None, None], "b": [1.0, math.inf]}
 
 
+def test_too_many_cells_are_refused_and_not_cut_short(hard, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_CELLS", 100)
+    with pytest.raises(TooManyRowsError, match="fewer columns"):
+        quantiles.exact_quantiles(hard, ["wide"], [0.5])
+
+
 def test_approximate_percentiles_stay_within_their_rank_error(hard):
     estimates = quantiles.approximate_percentiles(hard, list(HARD_COLUMNS), [25, 50, 75, 99], 0.01)
     for name, own in estimates.toPandas().groupby("column_name"):
@@ -81,6 +87,15 @@ def test_running_totals_carry_over_blocks_and_partitions(spark, as_on_a_cluster,
     assert_same_rows(found.collect(), expected)
 
 
+def test_categories_share_a_rank_on_a_tie_and_nulls_rank_last(spark, as_on_a_cluster):
+    expected = [
+        *[("a", "x", 5, 1, 12), ("a", "y", 5, 1, 12), ("a", None, 2, 3, 12)],
+        *[("a", "z", None, 4, 12), (None, "x", 1, 2, 10), (None, "y", 9, 1, 10)],
+    ]
+    counts = table(spark, [row[:3] for row in expected], "g string, name string, n bigint")
+    assert_same_rows(frames.rank_categories(counts, "n", ["g"], "all_n").collect(), expected)
+
+
 def test_serial_numbers_follow_the_order_without_gaps(spark, as_on_a_cluster):
     names = [f"{prefix}{n:03}" for prefix in ("Z", "a", "é", "￮", "𝒜") for n in range(40)]
     numbered = ordering.with_serial(table(spark, names, "name string"), "serial", ["name"], start=7)

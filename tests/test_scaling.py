@@ -1,16 +1,17 @@
 """Properties of the plans that decide whether a job still works on a very large table."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import conforming, frames, monitoring, quantiles
+from riskloom.operators import conforming, frames, monitoring, profiling, quantiles
 from riskloom.operators.bins import FeatureBins
 from riskloom.operators.bucketing import MAX_COMPARISONS
 from riskloom.operators.cleaning import closed_loans
 from riskloom.operators.prebinning import quantile_prebins
-from riskloom.operators.woe import encode
+from riskloom.operators.woe import category_woe, encode
 from riskloom.queries.catalog import QUERIES
 from riskloom.sources.deliveries import parse_delivery
 from riskloom.streaming import sink
@@ -20,6 +21,12 @@ ROWS = 6000
 HOT = "id % 3 = 0"
 
 
+@pytest.fixture
+def whole_plans(monkeypatch):
+    """Keeps in the plan of a ranked report the scan that its checkpoint would hide."""
+    monkeypatch.setattr(frames, "cut_lineage", lambda df: df)
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -30,12 +37,12 @@ HOT = "id % 3 = 0"
         ("default_rate_by_bureau_band", "loan_status fico_range_low fico_range_high"),
     ],
 )
-def test_scans_read_only_the_columns_that_are_needed(spark, tiny_dir, name, columns):
+def test_scans_read_only_the_columns_that_are_needed(spark, tiny_dir, whole_plans, name, columns):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(QUERIES[name](spark, tiny_dir), "formatted"))
     assert set(re.findall(r"(\w+):", " ".join(schemas))) == set(columns.split())
 
 
-def test_the_status_filter_reaches_the_scan(spark, tiny_dir):
+def test_the_status_filter_reaches_the_scan(spark, tiny_dir, whole_plans):
     plan = plan_of(QUERIES["default_rate_by_category"](spark, tiny_dir), "formatted")
     assert "PushedFilters: [In(loan_status" in plan
 
@@ -47,6 +54,23 @@ def test_loan_level_results_need_no_shuffle_and_no_join(spark, tiny_dir, name):
     assert not re.search("Exchange|Join", plan_of(QUERIES[name](spark, tiny_dir)))
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda loans: profiling.value_counts(loans, "title"),
+        lambda loans: profiling.default_rate_by_category(loans, ["title"]),
+        lambda loans: category_woe(loans, ["title"]),
+    ],
+    ids=["counts", "default rates", "evidence"],
+)
+def test_a_column_of_free_text_is_reported_by_many_tasks(spark, configure, report):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    loans = spark.range(ROWS).selectExpr("string(id) AS title", f"int({HOT}) AS bad_loan")
+    found = report(loans).withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in found)
+    assert sum(per_task.values()) == ROWS and max(per_task.values()) < ROWS / 4
+
+
 def test_a_scorecard_is_applied_without_calling_a_function_per_row(spark, tiny_dir):
     assert "bucketizer" not in plan_of(QUERIES["score_with_saved_model"](spark, tiny_dir))
 
