@@ -93,9 +93,10 @@ def drop_near_duplicates(
     rank, repeat = spare_name(docs, "rank"), spare_name(docs, "repeat")
     texts = _text_groups(docs, rule, id_col, text_col)
     keepers = texts.where("keeper.digest = digest").select(F.col("keeper").alias(rank))
-    kept = docs.withColumn(rank, _rank(id_col, text_col)).join(keepers, rank, "left_semi")
+    # Repeats go first, which Spark does on the map side too. The join then reuses that shuffle.
     number = F.row_number().over(Window.partitionBy(rank).orderBy(row_hash(docs, text_col)))
-    return kept.withColumn(repeat, number).where(F.col(repeat) == 1).drop(rank, repeat)
+    ranked = docs.withColumn(rank, _rank(id_col, text_col)).withColumn(repeat, number)
+    return ranked.where(F.col(repeat) == 1).join(keepers, rank).drop(rank, repeat)
 
 
 def _rank(id_col: str, text_col: str) -> Column:

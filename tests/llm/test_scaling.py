@@ -79,6 +79,14 @@ def test_a_passage_in_every_document_reaches_its_bucket_once_per_task(spark):
     assert arrivals.count() == 3
 
 
+def test_repeated_rows_are_dropped_before_their_only_shuffle(spark, as_on_a_cluster, tmp_path):
+    documents(spark, [(1, "one row again and again")] * 900).write.parquet(str(tmp_path / "docs"))
+    kept = near_dedup.drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    steps = re.findall("Exchange|WindowGroupLimit|FileScan", final_plan(kept))
+    assert steps[:4] == ["WindowGroupLimit", "Exchange", "WindowGroupLimit", "FileScan"]
+    assert len(kept.collect()) == 1
+
+
 def test_tiles_stay_bounded_and_skip_the_pairs_of_the_largest_group(spark):
     bucket = "named_struct('load', 9100, 'bucket', 7, 'major', 0, 'major_load', 9000)"
     nodes = spark.range(9100).selectExpr(
