@@ -16,7 +16,8 @@ from riskloom.llm.arrays import offsets, runs
 from riskloom.llm.bin_packing import best_fit_decreasing, even_capacity
 from riskloom.llm.columns import attach, column, row_hash, spare_name, text_digest, text_of
 from riskloom.llm.groups import map_groups
-from riskloom.operators.frames import collect_small, local_table
+from riskloom.operators.frames import collect_small, local_table, lookup_side
+from riskloom.operators.ordering import running_totals
 from riskloom.session import cut_lineage
 
 RECORD_HEADER_BYTES = 8
@@ -34,6 +35,7 @@ def assign_shards(
     id_col: str = "doc_id",
     text_col: str = "text",
     lane_groups: int = 20_000,
+    cell_rows: int = 50_000,
 ) -> DataFrame:
     """Add `size` (UTF-8 bytes plus 8), `shard`, and `slot`, which counts from 0 within a shard.
 
@@ -43,7 +45,8 @@ def assign_shards(
 
     A null text or group reads as empty. Ids only order the rows of a group, so they may be null or
     repeated, and repeated rows get a slot each. Reruns agree. With fewer groups than shards, the
-    last shards stay empty, and an empty table gives an empty result.
+    last shards stay empty, and an empty table gives an empty result. `cell_rows` bounds the rows
+    of a group that are numbered together, not the result.
     """
     if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
         raise ValueError("Give either a positive number of shards or a positive capacity.")
@@ -55,7 +58,8 @@ def assign_shards(
     cells = docs.select(cell.alias("key"), size.alias("bytes")).groupBy("key")
     cells = cut_lineage(cells.agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")))
 
-    count, total = cells.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    measured = cells.agg(F.count("*"), F.sum("bytes"), F.max("rows")).first()
+    count, total, fullest = (value or 0 for value in measured)
     parcel_bytes = capacity or total // min(shards * PARCELS_PER_SHARD, MAX_PARCELS // 4) + 1
     lanes = min(count // lane_groups + 1, MAX_PARCELS // 4)
     laned = cells.select("key.*", "bytes", "rows")
@@ -66,11 +70,18 @@ def assign_shards(
     key = spare_name(docs, "cell")
     placed = packed.join(F.broadcast(_pack_parcels(packed, shards, capacity)), ["lane", "parcel"])
     first_slot = (F.col("first_slot") + F.col("offset")).alias("slot")
-    places = placed.select(F.struct("group", "salt").alias("key"), "shard", first_slot)
+    place = F.struct("group", "salt").alias("key"), "shard", first_slot
     keyed = docs.withColumns({key: cell, "size": size})
-    within = Window.partitionBy(key).orderBy(column(id_col), _tie(docs, group_col or text_col))
-    slot = F.col("slot") + F.row_number().over(within) - 1
-    return attach(keyed, key, places).withColumn("slot", slot).drop(key)
+    tie = row_hash(docs, group_col or text_col, "size", "shard", "slot")
+    order = F.struct(column(id_col).alias("id"), tie.alias("tie"))
+    if fullest <= cell_rows:
+        return _number_cells(attach(keyed, key, placed.select(*place)), key, order)
+
+    crowded = lookup_side(placed.where(F.col("rows") > cell_rows).select(*place))
+    calm = keyed.join(crowded.select(F.col("key").alias(key)), key, "left_anti")
+    numbered = _number_cells(attach(calm, key, placed.select(*place)), key, order)
+    crowds = attach(keyed, key, crowded, "inner")
+    return numbered.union(_number_crowded_cells(crowds, key, order, cell_rows))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -79,8 +90,28 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _tie(docs: DataFrame, group_col: str) -> Column:
-    return row_hash(docs, group_col, "size", "shard", "slot")
+def _number_cells(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    """The rows without their cell's `key`, and with `slot` counted on from the cell's first."""
+    before = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+    return rows.withColumn("slot", F.col("slot") + before).drop(key)
+
+
+def _number_crowded_cells(rows: DataFrame, key: str, order: Column, piece_rows: int) -> DataFrame:
+    """What `_number_cells` gives, for cells that are too large for a task.
+
+    No hash divides rows that are all alike. So they are counted on the map side, given a range of
+    slots, and written out again piece by piece.
+    """
+    row = F.struct(*map(column, rows.drop(key).columns)).alias("row")
+    packed = rows.select(F.col(key).alias("cell"), order.alias("order"), row)
+    ranged = running_totals(packed.groupBy(packed.columns).count(), ["order"], ["count"], ["cell"])
+    starts = f"explode(sequence(cum_count - count, cum_count - 1, {piece_rows}L)) AS start"
+    # A stated number of tasks keeps adaptive execution from merging these few, small rows again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = ranged.selectExpr("*", starts).repartition(tasks, "cell", "start")
+    places = f"explode(sequence(start, least(start + {piece_rows}, cum_count) - 1)) AS before"
+    slotted = F.col("row").withField("slot", F.col("row.slot") + F.col("before"))
+    return pieces.selectExpr("row", places).withColumn("row", slotted).select("row.*")
 
 
 def _pack_lane(parcel_bytes: int, lane: pa.RecordBatch) -> dict:

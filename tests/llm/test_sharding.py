@@ -101,6 +101,22 @@ def test_a_hot_source_without_ids_is_numbered_by_many_tasks(spark, as_on_a_clust
     assert max(support.bag(found, "task").values()) < 200
 
 
+def test_one_row_repeated_throughout_is_numbered_by_many_tasks(spark):
+    docs = documents(spark, corpus(200) + [(None, None)] * 4000)
+    sharded = assign_shards(docs, 3, cell_rows=70)
+    found = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 4200 and len(checked_loads(found)) == 3
+    assert max(support.bag(found, "task").values()) < 1200
+
+
+def test_crowded_cells_get_the_same_slots_as_calm_ones(spark, as_on_a_cluster):
+    rows = odd_texts() + [(7, "one id and text", f"l{n % 9}", None) for n in range(50)]
+    docs = support.with_clashes(documents(spark, rows), "slot", "row", "order", "count", "_id")
+    calm, crowded = (assign_shards(docs, 4, cell_rows=limit) for limit in (1000, 1))
+    assert crowded.dtypes == calm.dtypes
+    assert Counter(crowded.collect()) == Counter(calm.collect())
+
+
 def test_rows_that_differ_only_in_the_place_of_a_null_keep_their_slots(spark):
     rows = [(1, "one text", None, "en"), (1, "one text", "en", None)]
     tables = (spark.createDataFrame(own, support.DOCUMENTS) for own in (rows, rows[::-1]))
