@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.outcomes import class_counts
+from riskloom.operators.bucketing import Lookup, look_up
 from riskloom.operators.frames import local_table, report_total, zero_filled
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.quantiles import Distribution, Distributions
@@ -20,6 +21,10 @@ from riskloom.operators.quantiles import Distribution, Distributions
 # The reported KS is taken at 200 evenly spaced thresholds from 0 to 1.
 KS_GRID_STEPS = 199
 
+# A table's curve is summed in blocks of about so many loans, and in larger ones beyond so many.
+BLOCK_LOANS = 2**17
+MAX_BLOCKS = 2**14
+
 # Where each metric becomes 'Acceptable' and 'Good', and above which it is 'Excellent'.
 METRIC_GRADES = {
     "ks": (0.30, 0.40, 0.50),
@@ -50,6 +55,44 @@ def class_curve(
     return running_totals(counts, ["threshold"], classes, by, previous=classes)
 
 
+def table_curve(
+    scored: DataFrame,
+    probability: str = "predicted_proba",
+    label: str = policy.LABEL,
+    block_loans: int = BLOCK_LOANS,
+) -> DataFrame:
+    """The `class_curve` of all labelled loans of a saved table, with no sampling or checkpoint.
+
+    A counting scan cuts the probabilities into blocks at fixed values, and knows how many goods
+    and bads lie below each. Crowded ranges are cut finer by further scans, so `scored` must be
+    cheap to read and give the same rows every time. Each use of the result computes it anew;
+    for several uses, `class_curve` is cheaper.
+    """
+    rated = scored.select(F.col(probability).cast("double").alias("threshold"), label)
+    rated = rated.where(F.col(label).isin(0, 1)).dropna(subset="threshold")
+    blocks = _blocks(rated, label, block_loans)
+    cuts = blocks["lo"].tolist()[1:]
+    number = Lookup("threshold", cuts, range(len(cuts) + 1), missing=-1)
+    ddl = "block int, hi double, goods_below bigint, bads_below bigint"
+    facts = blocks[["hi", "goods_below", "bads_below"]].itertuples()
+    counts = look_up(rated.groupBy("threshold").agg(*class_counts(label)), {"block": number}, "int")
+    counts = counts.join(F.broadcast(local_table(scored.sparkSession, facts, ddl)), "block")
+
+    # A block's highest value also visits the next block, as the row before its first.
+    visits = "explode(IF(threshold = hi, array(block, block + 1), array(block))) AS host"
+    at_home, in_block = F.col("host") == F.col("block"), Window.partitionBy("host")
+    in_order, classes = in_block.orderBy("threshold"), ("goods", "bads")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.sum(F.when(at_home, F.col(name))).over(so_far) for name in classes}
+    added = {
+        **{f"cum_{name}": F.col(f"{name}_below") + running[name] for name in classes},
+        **{f"total_{name}": F.lit(int(blocks[name].sum())).cast("bigint") for name in classes},
+        **{f"previous_{name}": F.lag(name).over(in_order) for name in classes},
+    }
+    summed = counts.selectExpr("*", visits).withColumns(added)
+    return summed.where(at_home).select("threshold", *classes, *added)
+
+
 def ranking_metrics(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """AUC, Gini and KS of each group of a class curve; null for a group that lacks a class.
 
@@ -181,6 +224,18 @@ def approximate_ranking_metrics(
     return ranking_metrics(_cumulate(counts)).select("loans", "defaults", "auc", "gini", "ks")
 
 
+def _blocks(rated: DataFrame, label: str, block_loans: int) -> pd.DataFrame:
+    """Ascending ranges of `threshold`, with the goods and bads in and below each."""
+    found = Distributions(rated, ["threshold"], label)
+    limit = max(block_loans, found["threshold"].count // MAX_BLOCKS)
+    found.refine(lambda _, own: own.cells[own.cells["rows"] > limit])
+    cells = found["threshold"].cells.assign(goods=lambda own: own["rows"] - own["bads"])
+    together = cells.groupby((cells["rows"].cumsum() - cells["rows"]) // limit)
+    blocks = together.agg({"lo": "min", "hi": "max", "goods": "sum", "bads": "sum"})
+    below = {f"{name}_below": blocks[name].cumsum() - blocks[name] for name in ("goods", "bads")}
+    return blocks.assign(**below).reset_index(drop=True)
+
+
 def _cumulate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The class curve of groups that are known to have few thresholds."""
     so_far = Window.partitionBy(*by).orderBy("threshold")

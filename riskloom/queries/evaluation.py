@@ -26,7 +26,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def ks_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov distance over every distinct probability, and where it is reached."""
-    metrics = discrimination.ranking_metrics(discrimination.class_curve(_scored(spark, data_dir)))
+    metrics = discrimination.ranking_metrics(discrimination.table_curve(_scored(spark, data_dir)))
     return metrics.selectExpr("loans - defaults AS goods", "defaults AS bads", "ks", "threshold")
 
 
@@ -37,13 +37,13 @@ def ks_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve over every distinct probability, without redundant points."""
-    return discrimination.roc_curve(discrimination.class_curve(_scored(spark, data_dir)))
+    return discrimination.roc_curve(discrimination.table_curve(_scored(spark, data_dir)))
 
 
 def metric_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS, Gini and AUC, each rated from 'Poor' to 'Excellent'."""
     scored = _scored(spark, data_dir)
-    curve, ks_table = discrimination.class_curve(scored), discrimination.ks_curve(scored)
+    curve, ks_table = discrimination.table_curve(scored), discrimination.ks_curve(scored)
     return discrimination.grade_metrics(discrimination.headline_metrics(curve, ks_table))
 
 

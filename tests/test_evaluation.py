@@ -10,7 +10,7 @@ from riskloom.operators import decisions, discrimination, ledger, portfolio
 from riskloom.plans.evaluation import evaluate
 from riskloom.sources.stages import StageFolder
 from riskloom.sources.tables import read_table
-from tests.support import assert_matches_sql, exact_ks, rank_sum_auc, rows_of, table
+from tests.support import assert_matches_sql, exact_ks, plan_of, rank_sum_auc, rows_of, table
 
 PREDICTIONS = "predicted_proba double, bad_loan int"
 SCORES = "loan_id bigint, credit_score int, bad_loan int"
@@ -34,6 +34,27 @@ def test_the_area_under_the_thinned_roc_curve_is_the_exact_auc(spark, as_on_a_cl
     assert np.trapezoid(points.tpr, points.fpr) == pytest.approx(rank_sum_auc(risks, bads))
 
 
+@pytest.mark.parametrize("loans", [0, 3000])
+def test_a_curve_in_fixed_blocks_equals_the_sorted_one(spark, as_on_a_cluster, loans):
+    chance = np.random.default_rng(3)
+    spread = chance.random(loans // 3)
+    risks = np.concatenate([spread, spread.round(1), 0.2 + spread * 1e-12])
+    rows = [*zip(risks, (chance.random(loans) < risks).astype(int)), (None, 1), (math.nan, 0)]
+    scored = table(spark, rows, PREDICTIONS)
+    found = discrimination.table_curve(scored, block_loans=30)
+    wanted = discrimination.class_curve(scored)
+    assert found.dtypes == wanted.dtypes and rows_of(found) == rows_of(wanted)
+
+
+def test_crowded_probabilities_are_summed_by_many_tasks_in_two_shuffles(spark, as_on_a_cluster):
+    columns = "0.2 + id * 1e-15 AS predicted_proba", "int(id % 2) AS bad_loan"
+    curve = discrimination.table_curve(spark.range(4000).selectExpr(*columns), block_loans=50)
+    assert plan_of(curve).count("Exchange hashpartitioning") == 2
+    assert "rangepartitioning" not in plan_of(curve) and "ExistingRDD" not in plan_of(curve)
+    tasks = curve.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+    assert len(tasks) == 4000 and tasks.value_counts().max() < 1200
+
+
 def test_a_probability_on_a_grid_point_counts_there_and_the_next_double_does_not(spark):
     rows = [(k / 199, 0) for k in range(200)]
     rows += [(math.nextafter(k / 199, 2), 1) for k in range(199)]
