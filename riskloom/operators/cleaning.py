@@ -1,6 +1,6 @@
 """Closed loans, their label, and the rules that drop sparse columns and fill gaps."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,17 +111,31 @@ def fit_cleaning(
     filled with their exact median and anything else with its most frequent value. Listed columns
     that `loans` lacks are skipped. The number of scans does not depend on the number of columns.
     """
+    return fit_cleaning_and_caps(loans, {}, columns, max_missing_share)[0]
+
+
+def fit_cleaning_and_caps(
+    loans: DataFrame,
+    cap_levels: Mapping[str, float],
+    columns: Sequence[str] = policy.LOAN_COLUMNS,
+    max_missing_share: float = policy.MAX_MISSING_SHARE,
+) -> tuple[CleaningRules, dict[str, float]]:
+    """The rules of `fit_cleaning`, and from the same scans the caps of the cleaned loans.
+
+    A cap is the exact quantile at its level in `cap_levels`, with the filled gaps counted in. A
+    column that is dropped, empty or not a number has none.
+    """
     present = [name for name in columns if name in loans.columns]
     numeric = set(numeric_columns(loans))
     numbers = [name for name in present if name in numeric]
     others = [name for name in present if name not in numeric]
-    medians, modes = concurrently(
+    (medians, caps), modes = concurrently(
         loans.sparkSession,
-        lambda: _median_rules(loans, numbers, max_missing_share),
+        lambda: _median_rules(loans, numbers, max_missing_share, cap_levels),
         lambda: _mode_rules(loans, others, max_missing_share),
     )
     ordered = sorted(medians + modes, key=lambda rule: present.index(rule.column))
-    return CleaningRules(tuple(ordered))
+    return CleaningRules(tuple(ordered)), caps
 
 
 def most_frequent(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -134,17 +148,21 @@ def most_frequent(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {columns[position]: value for position, value in winners.collect()}
 
 
-def _median_rules(df: DataFrame, columns: Sequence[str], limit: float) -> list[ColumnRule]:
+def _median_rules(
+    df: DataFrame, columns: Sequence[str], limit: float, cap_levels: Mapping[str, float]
+) -> tuple[list[ColumnRule], dict[str, float]]:
     if not columns:
-        return []
+        return [], {}
     found = Distributions(df, columns)
     rows = found[columns[0]].count + found[columns[0]].missing
     kept = [name for name in columns if not _too_sparse(found[name].missing, rows, limit)]
-    medians = {name: median for name, (median,) in found.quantiles(kept, [0.5]).items()}
-    return [
-        ColumnRule(name, found[name].missing, rows, name not in kept, medians.get(name))
-        for name in columns
+    gaps = {name: found[name].missing for name in columns}
+    medians = found.fill_with_medians(kept, cap_levels)
+    rules = [
+        ColumnRule(name, gaps[name], rows, name not in kept, medians.get(name)) for name in columns
     ]
+    capped = [name for name in cap_levels if medians.get(name) is not None]
+    return rules, {name: found.quantiles([name], [cap_levels[name]])[name][0] for name in capped}
 
 
 def _mode_rules(df: DataFrame, columns: Sequence[str], limit: float) -> list[ColumnRule]:

@@ -49,6 +49,14 @@ class Distribution:
         last = self.cells["rows"].cumsum()
         return self.cells.assign(last=last).iloc[np.searchsorted(last, list(ranks))]
 
+    def filled(self, value: float) -> "Distribution":
+        """The column with `value` in its gaps. No cell of several values may span that value."""
+        if not self.missing or math.isnan(value):
+            return self
+        gaps = {"lo": value, "hi": value, "rows": self.missing, "bads": self.missing_bads}
+        cells = pd.concat([self.cells, self.cells.head(1).assign(**gaps)])
+        return Distribution(cells.sort_values("lo", ignore_index=True), 0, 0)
+
 
 class Distributions:
     """The distributions of several numeric columns, which are scanned and refined together.
@@ -112,7 +120,7 @@ class Distributions:
         """Exact quantiles, interpolated at `level * (n - 1)`; None for a column without values."""
         spots = {name: [q * (self[name].count - 1) for q in levels] for name in columns}
         neighbours = {
-            name: [side(spot) + 1 for spot in own for side in (math.floor, math.ceil)]
+            name: [rank for spot in own for rank in _ranks_around(spot)]
             for name, own in spots.items()
             if self[name].count
         }
@@ -122,6 +130,26 @@ class Distributions:
             result[name] = list(map(_interpolate, spots[name], values[::2], values[1::2]))
         return result
 
+    def fill_with_medians(
+        self, columns: Sequence[str], next_levels: Mapping[str, float]
+    ) -> dict[str, float | None]:
+        """Return the exact medians, and from now on count each column's gaps as its median.
+
+        `next_levels` names a quantile of some filled columns that `quantiles` is going to be asked
+        for. It is narrowed down along with the medians, and then takes no scans of its own.
+        """
+        ranks = {c: _ranks_around((self[c].count - 1) / 2) for c in columns if self[c].count}
+        for name in ranks.keys() & next_levels.keys():
+            count, gaps = self[name].count, self[name].missing
+            # Filling moves the values above the median up by one rank for each gap.
+            for rank in _ranks_around(next_levels[name] * (count + gaps - 1)):
+                ranks[name] += [min(rank, count), max(rank - gaps, 1)]
+        self.locate(ranks)
+
+        medians = {name: median for name, (median,) in self.quantiles(columns, [0.5]).items()}
+        self._columns |= {name: self[name].filled(medians[name]) for name in ranks}
+        return medians
+
     def _values(self, columns: Sequence[str]) -> DataFrame:
         # The logarithm of 0 is null and `least` skips it, so zero gets band 0 from its sign.
         size = f"(least(ln(abs(value)), {LOG_CEILING}) - ({LOG_FLOOR})) * {self._resolution}"
@@ -220,6 +248,10 @@ def _count_cells(values: DataFrame, *finer: Column | str) -> pd.DataFrame:
     return table.to_pandas()
 
 
+def _ranks_around(spot: float) -> list[int]:
+    return [math.floor(spot) + 1, math.ceil(spot) + 1]
+
+
 def _interpolate(spot: float, low: float, high: float) -> float:
     fraction = spot % 1
     if low == high:

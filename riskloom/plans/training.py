@@ -16,7 +16,12 @@ from riskloom import policy
 from riskloom.errors import MissingInputError
 from riskloom.functions.outcomes import count_loans, loans_and_defaults
 from riskloom.operators.bins import BinCounts
-from riskloom.operators.cleaning import closed_loans, fit_cleaning, missing_tests, modelling_columns
+from riskloom.operators.cleaning import (
+    closed_loans,
+    fit_cleaning_and_caps,
+    missing_tests,
+    modelling_columns,
+)
 from riskloom.operators.credit_model import CreditModel
 from riskloom.operators.features import engineer, fit_caps
 from riskloom.operators.frames import local_table, name_at
@@ -107,8 +112,10 @@ class TrainingRun:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Stage 1: keep and label the closed loans, drop sparse columns and fill gaps."""
-        loans = modelling_columns(closed_loans(raw))
-        rules = fit_cleaning(loans, max_missing_share=self.settings.max_missing_share)
+        loans, level = modelling_columns(closed_loans(raw)), self.settings.cap_quantile
+        rules, caps = fit_cleaning_and_caps(
+            loans, {"dti": level}, max_missing_share=self.settings.max_missing_share
+        )
         filled = rules.apply(loans)
 
         seen = Observation()
@@ -118,13 +125,20 @@ class TrainingRun:
         )
         cleaned = self.folder.save("cleaned", counted.drop("_gaps"))
         log.info("Cleaned %s; dropped columns: %s", seen.get, rules.dropped)
-        self.folder.finish("cleaned", cleaned, None, cleaning=asdict(rules), summary=seen.get)
+        learned = {"cleaning": asdict(rules), "cap_quantile": level, "caps": caps}
+        self.folder.finish("cleaned", cleaned, None, **learned, summary=seen.get)
         return cleaned
 
     def engineer(self) -> DataFrame:
-        """Stage 2: parse text fields, cap debt-to-income and derive features."""
+        """Stage 2: parse text fields, cap debt-to-income and derive features.
+
+        The cap is the one that stage 1 found, unless that stage ran with another quantile.
+        """
         cleaned, source = self.folder.read("cleaned")
-        caps = fit_caps(cleaned, level=self.settings.cap_quantile)
+        if source.facts.get("cap_quantile") == self.settings.cap_quantile:
+            caps = source.facts["caps"]
+        else:
+            caps = fit_caps(cleaned, level=self.settings.cap_quantile)
         features = self.folder.save("features", engineer(cleaned, caps))
         log.info("Capped at %s; the features stage has %d columns", caps, len(features.columns))
         self.folder.finish("features", features, source, caps=caps)

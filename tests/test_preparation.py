@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom.errors import MissingInputError
-from riskloom.operators import cleaning, features
+from riskloom.operators import cleaning, features, quantiles
 from riskloom.operators.correlation import correlation_matrix
 from riskloom.operators.histograms import default_rate_by_band, histograms
 from riskloom.queries import profiling
@@ -146,3 +146,16 @@ def test_approximate_quantiles_of_the_raw_loans_keep_their_promise(spark, data_d
         assert n == len(values)
         assert (values < estimate).sum() <= rank + slack
         assert (values <= estimate).sum() >= rank - slack
+
+
+@pytest.mark.parametrize("level", [0.0, 0.2, 0.5, 0.69, 0.99, 1.0])
+def test_caps_count_the_filled_gaps_and_take_no_scans_of_their_own(spark, monkeypatch, level):
+    values = [1 + n / 9973 for n in range(200)]
+    rows = [(value, None, "A") for value in [*values, *[None] * 120]]
+    loans = table(spark, rows, "dti double, revol_util double, grade string")
+    scans, scan = [], quantiles._count_cells
+    monkeypatch.setattr(quantiles, "_count_cells", lambda *how: scans.append(how) or scan(*how))
+    _, caps = cleaning.fit_cleaning_and_caps(loans, dict.fromkeys(loans.columns, level))
+    filled = [*values, *[np.median(values)] * 120]
+    assert caps == {"dti": pytest.approx(np.quantile(filled, level), rel=1e-14)}
+    assert len(scans) == 2

@@ -176,3 +176,11 @@ def test_a_run_can_start_from_delivered_files(spark, data_dir, tmp_path):
     assert sorted(scored.loan_id) == sorted(cleaned.loan_id)
     assert summary.auc == pytest.approx(rank_sum_auc(scored.predicted_proba, scored.bad_loan))
     assert summary.auc > rank_sum_auc(-cleaned.last_pymnt_amnt, cleaned.bad_loan) - 0.02
+
+
+@pytest.mark.parametrize("level", [policy.DTI_CAP_QUANTILE, 0.8])
+def test_the_cap_follows_the_settings_of_the_run_that_applies_it(spark, partial_run, level):
+    stopped = partial_run("cleaned")
+    resumed = TrainingRun(spark, stopped.folder.path(""), TrainingSettings(cap_quantile=level))
+    before, after = (df.toPandas().dti for df in (stopped.table("cleaned"), resumed.engineer()))
+    assert after.max() == pytest.approx(before.quantile(level))
