metrics_by_segment: shuffle each loan at most once

Symptom: metrics_by_segment wrote 53 MB and read 80 MB of shuffle for a 17 MB table of 600,000 loans.
Evidence: Loans were copied into their four segments first, so 1.4 million rows crossed three shuffles (27, 16 and 10 MB), and range sampling read the first one twice.
Fix: Take the class curve over blocks of probability, which collapses on the map side, then shuffle each loan to its block and fill in the exact curve of its segments there. Blocks follow the row count, heavy ties are only counted, and nothing is broadcast.
Effect: at 1 GB of input CPU 280 -> 264 s, shuffle 0.51 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.15 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 168 -> 38 MB; at 6 GB of input CPU 806 -> 616 s, shuffle 3.03 -> 0.43 GB, spill 0.44 -> 0.00 GB, read 0.33 -> 0.89 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 873 -> 134 MB; with hot keys, at 1 GB of input CPU 280 -> 241 s, shuffle 0.51 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.15 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 168 -> 38 MB.

@@ -11,6 +11,7 @@ from riskloom.errors import NothingToFitError
 from riskloom.functions.outcomes import loans_and_defaults
 from riskloom.operators.bins import FeatureBins
 from riskloom.operators.bucketing import Lookup, look_up
+from riskloom.operators.curve_blocks import BLOCK, RANGE, CurveBlocks
 from riskloom.operators.decisions import classification_report, confusion_counts
 from riskloom.operators.discrimination import class_curve, ranking_metrics
 from riskloom.operators.frames import conform, melt_text, name_at
@@ -98,10 +99,21 @@ def out_of_time_validation(
 def metrics_by_segment(
     scored: DataFrame, dimensions: Sequence[str], label: str = policy.LABEL
 ) -> DataFrame:
-    """Exact AUC, Gini and KS within each non-null value of each dimension, from one scan."""
-    by = ["position", "value"]
-    segments = melt_text(scored, dimensions, ["predicted_proba", label]).where("value IS NOT NULL")
-    return ranking_metrics(class_curve(segments, by, label=label), by).select(
+    """Exact AUC, Gini and KS within each non-null value of each dimension.
+
+    A loan is shuffled at most once, however many dimensions there are. `scored` is scanned several
+    times for that, so it must be cheap to read and give the same rows every time.
+    """
+
+    def segments(loans: DataFrame, *keep: str) -> DataFrame:
+        return melt_text(loans, dimensions, [*keep, label]).where("value IS NOT NULL")
+
+    # Rows sort faster when the more varied column comes first.
+    by = ["value", "position"]
+    blocks = CurveBlocks(scored, copies=len(dimensions))
+    outline = class_curve(segments(blocks.loans, BLOCK), by, probability=BLOCK, label=label)
+    curve = blocks.refine(outline, segments(blocks.gathered(), RANGE, "predicted_proba"), by, label)
+    return ranking_metrics(curve, by).select(
         name_at(dimensions).alias("dimension"),
         F.col("value").alias("segment"),
         "loans", "defaults", "auc", "gini", "ks",

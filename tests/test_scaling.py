@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import conforming, frames, monitoring, profiling, quantiles
+from riskloom.operators import conforming, frames, monitoring, profiling, quantiles, validation
 from riskloom.operators.bins import FeatureBins
 from riskloom.operators.bucketing import MAX_COMPARISONS
 from riskloom.operators.cleaning import closed_loans
@@ -94,7 +94,21 @@ def test_the_number_of_scans_does_not_grow_with_the_number_of_features(spark, mo
     assert len(scans) == 2
 
 
-@pytest.mark.parametrize("name", ["roc_curve", "state_risk_profile", "read_loan_csv"])
+def test_a_loan_is_shuffled_once_for_all_its_segments(spark, as_on_a_cluster):
+    size, dimensions = 100_000, {f"of_{n}": F.col("id") % n for n in (2, 5, 7, 11)}
+    loans = spark.range(size, numPartitions=4).withColumns(
+        {**dimensions, "predicted_proba": F.col("id") / size, "bad_loan": F.expr(f"int({HOT})")}
+    )
+    found = validation.metrics_by_segment(loans, list(dimensions))
+    assert len(found.collect()) == 25
+    plan = plan_of(found, "formatted")
+    shuffled = sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)))
+    assert 0 < shuffled < 1.1 * size and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["roc_curve", "state_risk_profile", "read_loan_csv", "metrics_by_segment"]
+)
 def test_results_outlive_what_executors_hold(spark, awkward_dir, as_on_a_cluster, name):
     result = QUERIES[name](spark, awkward_dir)
     result.collect()
